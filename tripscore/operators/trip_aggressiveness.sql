@@ -1,0 +1,36 @@
+-- Per summary row: duration in hours, hourly brake rates, their NTILE(100)
+-- buckets over all rows (ties broken by vehicle and trip) and the score.
+WITH pairs AS (
+  SELECT t.vehicle_id, t.trip_id, t.datetime, t.velocity
+  FROM trip t
+  JOIN drive d
+    ON t.vehicle_id = d.vehicle_id AND t.trip_id = d.trip_id AND t.datetime = d.datetime
+), per_trip AS (
+  SELECT vehicle_id, trip_id, min(datetime) AS min_time, max(datetime) AS max_time
+  FROM pairs
+  GROUP BY vehicle_id, trip_id
+  HAVING max(velocity) > 0
+), summary AS (
+  SELECT b.vehicle_id, b.trip_id,
+         (epoch_us(b.max_time) - epoch_us(b.min_time)) / 3600000000.0::DOUBLE AS duration_h,
+         a.ft_sum_hard_brakes_10_flg_val AS c10, a.ft_sum_hard_brakes_3_flg_val AS c3
+  FROM per_trip b
+  JOIN accel a ON a.trip_id = b.trip_id
+), rated AS (
+  SELECT vehicle_id, trip_id, duration_h,
+         CASE WHEN duration_h > 0 THEN c10 / duration_h END AS rate10,
+         CASE WHEN duration_h > 0 THEN c3 / duration_h END AS rate3
+  FROM summary
+), b10 AS (
+  SELECT *, CASE WHEN rate10 IS NOT NULL THEN
+           ntile(100) OVER (PARTITION BY rate10 IS NULL ORDER BY rate10, vehicle_id, trip_id) END AS bucket10
+  FROM rated
+), b3 AS (
+  SELECT *, CASE WHEN rate3 IS NOT NULL THEN
+           ntile(100) OVER (PARTITION BY rate3 IS NULL ORDER BY rate3, vehicle_id, trip_id) END AS bucket3
+  FROM b10
+)
+SELECT vehicle_id, trip_id, duration_h, rate10, rate3,
+       CAST(bucket10 AS INTEGER) AS bucket10, CAST(bucket3 AS INTEGER) AS bucket3,
+       CAST(bucket10 + bucket3 AS INTEGER) AS aggressiveness_score
+FROM b3

@@ -1,0 +1,25 @@
+-- Trip summary over exact-time pairs of speed and engine samples, joined to
+-- the brake counts on trip_id (DuckDB dialect, over views trip, drive, accel).
+WITH pairs AS (
+  SELECT t.vehicle_id, t.trip_id, t.datetime, t.velocity,
+         d.engine_coolant_temp, d.eng_load, d.fuel_level, d.iat, d.rpm
+  FROM trip t
+  JOIN drive d
+    ON t.vehicle_id = d.vehicle_id AND t.trip_id = d.trip_id AND t.datetime = d.datetime
+), per_trip AS (
+  SELECT vehicle_id, trip_id,
+         min(datetime) AS min_time, max(datetime) AS max_time,
+         max(velocity) AS max_velocity, avg(velocity) AS avg_velocity,
+         max(engine_coolant_temp) AS max_coolant_temp, max(eng_load) AS max_eng_load,
+         max(fuel_level) AS max_fuel_level, min(fuel_level) AS min_fuel_level,
+         max(iat) AS max_iat, min(iat) AS min_iat, max(rpm) AS max_rpm
+  FROM pairs
+  GROUP BY vehicle_id, trip_id
+  HAVING max(velocity) > 0
+)
+SELECT b.vehicle_id, b.trip_id, b.min_time, b.max_time, b.max_velocity, b.avg_velocity,
+       b.max_coolant_temp, b.max_eng_load, b.max_fuel_level, b.min_fuel_level,
+       b.max_iat, b.min_iat, b.max_rpm,
+       a.ft_sum_hard_brakes_10_flg_val, a.ft_sum_hard_brakes_3_flg_val
+FROM per_trip b
+JOIN accel a ON a.trip_id = b.trip_id
