@@ -96,9 +96,11 @@ def approx_percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list
     bucket boundaries on the full ordering key (value, *keys); each row's
     bucket is one plus the number of boundaries at or below its key.  With
     N non-NULL rows and a uniform sample of s rows, a boundary's rank error
-    is about N / sqrt(s), far inside one bucket (N / k) for s in the
-    hundreds of thousands; when N <= sample_rows every row is used and the
-    boundaries are exact.  Buckets never decrease as the key grows.
+    has a standard deviation of at most N / (2 sqrt(s)); in buckets that is
+    k / (2 sqrt(s)), 0.05 of a bucket for the default s = 10^6 and k = 100,
+    so every bucket stays within one of the exact one.  When N <= s every
+    row is used and the boundaries are exact.  Buckets never decrease as the
+    key grows.
     """
     nonnull = df.where(F.col(value).isNotNull()).select(value, *keys)
     n = nonnull.count()

@@ -20,6 +20,7 @@ the summary never drops out of it.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tripscore.operators.telemetry import trip_summary
 from tripscore.plans.registry import load
-from tripscore.plans.scoring import score_summary
+from tripscore.operators.features import scoring_features
 from tripscore.plans.tables import Sources
 from tripscore.schemas import DRIVE_SCHEMA, SUMMARY_COLUMNS, TRIP_KEYS, TRIP_SCHEMA
 from tripscore.session import work_path
@@ -174,7 +175,12 @@ class ScoreStore:
     def upsert(self, changed_summary: DataFrame) -> None:
         """Re-score changed trips and replace their rows in their buckets."""
         b = bucket_of(self.buckets)
-        fresh = score_summary(self.model, changed_summary).withColumn("bucket", b).checkpoint(eager=True)
+        feats = scoring_features(changed_summary).withColumn("bucket", b)
+        stage = f"{self.path}-staging/{uuid.uuid4().hex}"
+        (self.model.transform(feats)
+             .select(*TRIP_KEYS, F.col("prediction").cast("double"), "bucket")
+             .write.parquet(stage))
+        fresh = self.spark.read.parquet(stage)
         touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]  # at most `buckets`
         if not touched:
             return
