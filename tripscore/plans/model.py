@@ -169,11 +169,18 @@ def truncate(model: TrainedModel, rounds: int) -> TrainedModel:
     booster = model.booster
     if rounds >= booster.getNumTrees:
         return model
-    jvm = model.pipeline._sc._jvm  # the ensemble is rebuilt from its own first trees
-    arrays = jvm.java.util.Arrays
+    from pyspark import SparkContext
+
+    # The ensemble is rebuilt in the JVM from its own first trees and weights.
+    gateway = SparkContext._gateway
+    jvm = SparkContext._active_spark_context._jvm
     java_booster = booster._java_obj
-    trees = arrays.copyOfRange(java_booster.trees(), 0, rounds)
-    weights = arrays.copyOfRange(java_booster.treeWeights(), 0, rounds)
+    all_trees, all_weights = java_booster.trees(), java_booster.treeWeights()
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(jvm.double, rounds)
+    for i in range(rounds):
+        trees[i] = all_trees[i]
+        weights[i] = all_weights[i]
     cut = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
         java_booster.uid(), trees, weights, java_booster.numFeatures())
     cut_model = GBTRegressionModel(cut)
