@@ -89,3 +89,18 @@ def test_approx_quantiles_rank_bound(spark):
 def test_approx_quantiles_all_null(spark):
     q = approx_quantiles(frame(spark, [None, None]), "value").toPandas()
     assert len(q) == 99 and q["value"].isna().all()
+
+
+def test_hot_group_of_copies(spark):
+    # One made-up row copied 5000 times among 2000 other rows; small chunks
+    # force the spread-out expansion path.
+    hot = [(1.0, 3, "t-hot")] * 5000
+    rest = [(float(i % 40), i % 7, f"t{i:05d}") for i in range(2000)]
+    df = spark.createDataFrame(hot + rest, "value DOUBLE, vehicle_id BIGINT, trip_id STRING").repartition(6)
+    ranked = global_rank(df, ["value", "vehicle_id", "trip_id"], rank_col="r", chunk_rows=700)
+    assert sorted(r["r"] for r in ranked.select("r").collect()) == list(range(1, 7001))
+    got = percentile_buckets(window_ntile(df), "value", "bucket", ["vehicle_id", "trip_id"])
+    # Copies are interchangeable: compare bucket counts per distinct row.
+    per_row = got.groupBy("value", "vehicle_id", "trip_id", "bucket").count()
+    expected = window_ntile(df).groupBy("value", "vehicle_id", "trip_id", F.col("expected").alias("bucket")).count()
+    assert per_row.exceptAll(expected).count() == 0 and expected.exceptAll(per_row).count() == 0

@@ -73,6 +73,6 @@ def test_filters_reach_the_parquet_scan(spark, sf0001):
         .executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "vehicle_id" in line]
     assert len(scans) == 2 and all("EqualTo(vehicle_id,42)" in line for line in scans)
-    # The raw samples are shuffled once, by trip_id; the aggregations reuse it.
-    assert plan.count("hashpartitioning(trip_id") == 1
+    # Samples are combined map-side per exact key before they are shuffled.
+    assert "partial_sum" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

@@ -87,7 +87,7 @@ def unpaired_samples(trip: DataFrame, drive: DataFrame) -> DataFrame:
     """
     speed = trip.select(*SAMPLE_KEYS, F.lit(1).alias("_s"), F.lit(0).alias("_e"))
     engine = drive.select(*SAMPLE_KEYS, F.lit(0).alias("_s"), F.lit(1).alias("_e"))
-    samples = speed.unionByName(engine).where(F.col("trip_id").isNotNull()).repartition("trip_id")
+    samples = speed.unionByName(engine).where(F.col("trip_id").isNotNull())
     per_key = samples.groupBy(*SAMPLE_KEYS).agg(F.sum("_s").alias("ns"), F.sum("_e").alias("ne"))
     timed = F.col("datetime").isNotNull() & F.col("vehicle_id").isNotNull()
     return per_key.groupBy(*TRIP_KEYS).agg(

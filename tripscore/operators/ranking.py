@@ -1,15 +1,16 @@
 """Global ranking and percentile buckets without a single-partition window.
 
 A window with no PARTITION BY sorts the whole table in one task.  Here the
-rows are range-partitioned on the full ordering key instead, sorted inside
-each partition, and numbered with ``monotonically_increasing_id`` (partition
-index in the upper bits, position in the partition in the lower 33 bits).
-The numbered rows are checkpointed so the partition sizes and the positions
-come from one fixed materialisation; the sizes (one row per partition, a
-bound set by the partition count) give each partition's offset, which is
-broadcast back.  The sort key includes the tie-breaking trip keys, so a
-heavily repeated value (for example a brake rate of 0 held by a large share
-of trips) still spreads over many partitions.
+distinct rows are range-partitioned on the full ordering key instead, sorted
+inside each partition, and numbered with ``monotonically_increasing_id``
+(partition index in the upper bits, position in the partition in the lower
+33 bits).  The numbered rows are checkpointed so the partition sizes and the
+positions come from one fixed materialisation; the sizes (one row per
+partition, a bound set by the partition count) give each partition's
+offset, which is broadcast back.  The sort key includes the tie-breaking
+trip keys, so a heavily repeated value (for example a brake rate of 0 held
+by a large share of trips) still spreads over many partitions, and repeated
+identical rows are ranked once with a copy count.
 """
 
 from __future__ import annotations
@@ -27,37 +28,65 @@ def _col(c) -> Column:
 
 
 def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
-                count_col: str = "_n", count_of: str | None = None) -> DataFrame:
+                count_col: str = "_n", count_of: str | None = None,
+                chunk_rows: int = 100_000) -> DataFrame:
     """Add the 1-based position of each row in ascending ``order``.
 
     NULLs of the leading column sort last.  ``count_col`` holds the total
     number of rows, or of non-NULL ``count_of`` values when given.  Rows tied
     on every ordering column take consecutive positions in arbitrary order.
+
+    Identical rows are first collapsed into one row with a copy count (with
+    map-side combining, so even a group of copies holding a large share of
+    the input shrinks before any shuffle).  The distinct rows are ranked by
+    the sizes of their range partitions; within a partition a running sum of
+    copy counts gives each row its first position.  Copies are re-emitted in
+    chunks of at most ``chunk_rows``; the chunks of large groups are spread
+    over tasks before they are expanded.
     """
     checkpoint_dir(df.sparkSession)
-    sort_cols = [F.col(order[0]).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in order[1:]]
-    staged = (df.repartitionByRange(*sort_cols)
-                .sortWithinPartitions(*sort_cols)
-                .withColumn("_mid", F.monotonically_increasing_id()))
+    columns = df.columns
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    sort_cols = [F.col(c).asc_nulls_last() for c in order]
+    staged = (distinct.repartitionByRange(*sort_cols)
+                      .sortWithinPartitions(*sort_cols)
+                      .withColumn("_mid", F.monotonically_increasing_id()))
     staged = staged.checkpoint(eager=True)
     staged = staged.select(
         "*",
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
     ).drop("_mid")
-    counted = F.count(F.col(count_of)) if count_of else F.count(F.lit(1))
-    sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), counted.alias("_counted"))
+    counted = F.col("_copies") if count_of is None else F.when(F.col(count_of).isNotNull(), F.col("_copies"))
+    sizes = staged.groupBy("_part").agg(F.sum("_copies").alias("_size"), F.sum(counted).alias("_counted"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
     offsets = sizes.select(
         "_part",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_counted").over(everything).alias(count_col),
+        F.coalesce(F.sum("_counted").over(everything), F.lit(0)).alias(count_col),
     )
+    # Each range partition holds a bounded share of the distinct rows.
+    prior = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the ranked data: a bounded broadcast.
-    ranked = staged.join(F.broadcast(offsets), on="_part", how="inner")
-    return ranked.withColumn(rank_col, F.col("_offset") + F.col("_local") + F.lit(1)) \
-                 .drop("_part", "_local", "_offset")
+    placed = (staged.withColumn("_prior", F.coalesce(F.sum("_copies").over(prior), F.lit(0)))
+                    .join(F.broadcast(offsets), on="_part", how="inner")
+                    .withColumn("_start", F.col("_offset") + F.col("_prior") + F.lit(1))
+                    .select(*columns, count_col, "_start", "_copies"))
+    chunk = F.lit(int(chunk_rows))
+    small = placed.where(F.col("_copies") <= chunk).select(
+        *columns, count_col, F.col("_start").alias("_first"), F.col("_copies").alias("_len"))
+    large = (placed.where(F.col("_copies") > chunk)
+                   .select(*columns, count_col, "_start", "_copies",
+                           F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk).cast("long")))
+                           .alias("_chunk"))
+                   .repartition(F.col("_start"), F.col("_chunk"))
+                   .select(*columns, count_col,
+                           (F.col("_start") + F.col("_chunk") * chunk).alias("_first"),
+                           F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk).alias("_len")))
+    expanded = small.unionByName(large).select(
+        *columns, count_col, "_first", F.explode(F.sequence(F.lit(0), F.col("_len") - 1)).alias("_i"))
+    return expanded.select(*columns, count_col, (F.col("_first") + F.col("_i")).alias(rank_col))
 
 
 def ntile_of_rank(rank, n, k) -> Column:
@@ -79,9 +108,12 @@ def percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list[str],
     """Exact equal-count buckets of ``value`` over all rows of ``df``.
 
     Rows with a non-NULL value are ordered by (value, *keys); NULL values get
-    a NULL bucket and are not counted.  Every input row is kept.
+    a NULL bucket and are not counted.  Every input row is kept.  Rows still
+    tied are ordered by their remaining columns, so the result is the same
+    on every run; identical copies take consecutive buckets.
     """
-    ranked = global_rank(df, [value, *keys], rank_col="_r", count_col="_nn", count_of=value)
+    rest = [c for c in df.columns if c not in (value, *keys)]
+    ranked = global_rank(df, [value, *keys, *rest], rank_col="_r", count_col="_nn", count_of=value)
     return (ranked.withColumn(bucket, F.when(F.col(value).isNotNull(),
                                              ntile_of_rank("_r", "_nn", k)))
                   .drop("_r", "_nn"))
@@ -130,19 +162,25 @@ def approx_percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list
     return df.withColumn(bucket, F.when(F.col(value).isNotNull(), (position + 1).cast("int")))
 
 
-def approx_quantiles(df: DataFrame, value: str, percents: list[int] | None = None,
+def approx_quantiles(df: DataFrame, values: str | list[str], percents: list[int] | None = None,
                      accuracy: int = 10_000) -> DataFrame:
-    """Approximate cut points of ``value`` at whole percents (default 1..99).
+    """Approximate cut points of each column in ``values`` at whole percents.
 
-    ``percentile_approx`` with accuracy A keeps the rank error within N / A,
-    so the default meets a 0.01 N bound with a wide margin; values are taken
-    from the data and never decrease with the percent.
+    Output rows (rate, pct, value), one per column and percent (default
+    1..99), all from one aggregation pass.  ``percentile_approx`` with
+    accuracy A keeps the rank error within N / A, so the default meets a
+    0.01 N bound with a wide margin; values are taken from the data and never
+    decrease with the percent.  A column without non-NULL values gives NULLs.
     """
+    cols = [values] if isinstance(values, str) else list(values)
     pcts = percents or list(range(1, 100))
     probs = F.array(*[F.lit(p / 100.0) for p in pcts])
-    cuts = df.agg(F.percentile_approx(F.col(value), probs, accuracy).alias("_cuts"))
+    cuts = df.agg(*[F.percentile_approx(F.col(c), probs, accuracy).alias(f"_cuts{i}") for i, c in enumerate(cols)])
     pct_array = F.array(*[F.lit(p) for p in pcts])
-    return cuts.select(F.posexplode(pct_array).alias("_i", "pct"), "_cuts").select(
+    rows = F.array(*[F.struct(F.lit(c).alias("rate"), F.col(f"_cuts{i}").alias("cuts")) for i, c in enumerate(cols)])
+    per_col = cuts.select(F.explode(rows).alias("_c")).select("_c.rate", "_c.cuts")
+    return per_col.select("rate", F.posexplode(pct_array).alias("_i", "pct"), "cuts").select(
+        "rate",
         F.col("pct").cast("int").alias("pct"),
-        F.element_at(F.col("_cuts"), F.col("_i") + 1).cast("double").alias("value"),
+        F.element_at(F.col("cuts"), F.col("_i") + 1).cast("double").alias("value"),
     )

@@ -6,10 +6,10 @@ than materialising the pair product, which grows as n x m for a key held by
 n speed and m engine rows, both sample streams are unioned and reduced per
 exact key first; every per-trip aggregate over pairs can be rebuilt from
 those per-key partials (counts multiply, sums scale by the partner count,
-extrema carry over when a partner exists).  The union is hash-partitioned
-by trip_id once, which already satisfies the per-key and per-trip
-aggregations and the later join to the brake counts, so the raw samples
-cross the network exactly once.
+extrema carry over when a partner exists).  Both reductions are ordinary
+grouped aggregations, so Spark combines map-side before each shuffle: a
+repeated sample collapses before it moves, a long trip is spread over tasks
+by its sample times, and the per-trip step only moves partial aggregates.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def _sample_union(trip: DataFrame, drive: DataFrame) -> DataFrame:
 
 def paired_key_stats(trip: DataFrame, drive: DataFrame) -> DataFrame:
     """Per exact sample key: how many speed and engine rows, and their partials."""
-    samples = _sample_union(trip, drive).repartition("trip_id")
+    samples = _sample_union(trip, drive)
     return samples.groupBy(*SAMPLE_KEYS).agg(
         F.sum("_speed").alias("n_speed"),
         F.sum("_engine").alias("n_engine"),

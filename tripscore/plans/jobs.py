@@ -49,7 +49,6 @@ from tripscore.plans.training import (
 )
 from tripscore.operators.metrics import regression_metrics
 from tripscore.schemas import (
-    ACCEL_SCHEMA,
     BRAKES3,
     BRAKES10,
     COUNT_COLUMNS,
@@ -151,9 +150,8 @@ def rate_percentile_buckets(spark: SparkSession, data_dir: str, rate: str = "rat
 
 
 def rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    rated = with_rates(_summary(spark, data_dir)).select("rate10", "rate3").cache()
-    parts = [approx_quantiles(rated, r).select(F.lit(r).alias("rate"), "pct", "value") for r in ("rate10", "rate3")]
-    return parts[0].unionByName(parts[1])
+    rated = with_rates(_summary(spark, data_dir))
+    return approx_quantiles(rated, ["rate10", "rate3"])
 
 
 def trip_features_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -340,14 +338,26 @@ def learning_curve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.learning_curve(model, split.where(F.col("split") == "train"), split.where(F.col("split") == "valid"))
 
 
-def early_stopping_table(spark: SparkSession, data_dir: str, patience: int | None = 10) -> DataFrame:
+def early_stopping_choice(spark: SparkSession, data_dir: str,
+                          patience: int | None = 10) -> tuple[int, int, float | None]:
+    """(best_round, stopped_round, best_valid_rmse) from the validation curve."""
     curve = learning_curve_table(spark, data_dir)
     valid = [r["valid_rmse"] for r in curve.orderBy("round").collect()]  # one value per round
-    best, stopped, best_rmse = M.patience_stop(valid, patience)
+    return M.patience_stop(valid, patience)
+
+
+def early_stopping_table(spark: SparkSession, data_dir: str, patience: int | None = 10) -> DataFrame:
+    best, stopped, best_rmse = early_stopping_choice(spark, data_dir, patience)
     return spark.createDataFrame([(best, stopped, best_rmse)],
                                  "best_round INT, stopped_round INT, best_valid_rmse DOUBLE")
 
 
+def early_stopped_model(spark: SparkSession, data_dir: str, patience: int | None = 10) -> M.TrainedModel:
+    """The fitted model cut to its best round under the patience rule."""
+    best, _, _ = early_stopping_choice(spark, data_dir, patience)
+    return M.truncate(fitted_model(spark, data_dir), best)
+
+
 def training_run(spark: SparkSession, data_dir: str, run_id: str = "run-1",
                  model_root: str | None = None, model_name: str = "aggressiveness") -> DataFrame:
     return training_job(spark, data_dir, run_id, model_root or work_path(spark, "models"), model_name)
@@ -403,25 +413,39 @@ def answered_requests(spark: SparkSession, data_dir: str, model_path: str | None
                       output_path: str | None = None) -> DataFrame:
     """score_json_requests: one JSON array of predictions per accepted request.
 
-    Rejected requests go to ``output_path/rejected``; responses are written
-    as JSON lines to ``output_path/responses``.
+    Payloads are parsed once; the classified requests are kept for the two
+    outputs.  Rejected requests go to ``output_path/rejected``; responses are
+    written as JSON lines to ``output_path/responses``.
     """
+    from tripscore.sources.requests import classify_requests
+
     model = load(spark, model_path or shared_model_path(spark, data_dir))
-    requests = Sources(spark, data_dir).score_requests()
     base = output_path or work_path(spark, "responses")
-    answers = answer_requests(model, requests)
-    write_json_lines(answers, f"{base}/responses")
-    rejected_requests(requests).write.mode("errorifexists").parquet(f"{base}/rejected")
+    classified = classify_requests(Sources(spark, data_dir).score_requests()).persist()
+    try:
+        write_json_lines(answer_classified(model, classified), f"{base}/responses")
+        (classified.where(F.col("_records").isNull())
+                   .select("request_id", "received_at", "payload", "reason")
+                   .write.mode("errorifexists").parquet(f"{base}/rejected"))
+    finally:
+        classified.unpersist()
     return spark.read.schema("request_id BIGINT, n_records INT, response STRING").json(f"{base}/responses")
 
 
-def answer_requests(model, requests: DataFrame) -> DataFrame:
-    """Responses for a frame of requests (batch or micro-batch)."""
-    from tripscore.sources.requests import accepted_requests
+def answer_classified(model, classified: DataFrame) -> DataFrame:
+    """Responses for classified requests: parse, derive features, predict, serialise."""
+    from tripscore.sources.requests import records_of
 
-    records = parse_json_requests(requests)
+    records = records_of(classified, keep_empty=True)
     preds = score_features(model, request_features(records), keep=["request_id", "pos"])
-    return json_responses(preds, accepted=accepted_requests(requests))
+    return json_responses(preds)
+
+
+def answer_requests(model, requests: DataFrame) -> DataFrame:
+    """Responses for a frame of raw requests (batch or micro-batch)."""
+    from tripscore.sources.requests import classify_requests
+
+    return answer_classified(model, classify_requests(requests))
 
 
 def saved_model_evaluation(spark: SparkSession, data_dir: str, model_path: str | None = None,

@@ -96,7 +96,9 @@ def build_pipeline(features: list[str] | None = None, params: BoostParams | None
         minInstancesPerNode=p.min_rows_per_leaf,
         maxBins=p.max_bins,
         seed=p.seed,
-        cacheNodeIds=True,
+        # Depth-3 trees are cheap to ship to the tasks; caching node ids
+        # would add an RDD update per level for nothing.
+        cacheNodeIds=False,
         checkpointInterval=p.checkpoint_interval,
     )
     return Pipeline(stages=[
@@ -111,9 +113,14 @@ def fit(train: DataFrame, features: list[str] | None = None, params: BoostParams
     """Fit on the labelled rows of ``train`` (label cast to DOUBLE)."""
     feats = FEATURES if features is None else list(features)
     p = params or BoostParams()
-    checkpoint_dir(train.sparkSession)  # lets the booster cut its lineage
+    spark = train.sparkSession
+    checkpoint_dir(spark)  # lets the booster cut its lineage
     rows = train.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
-    pipeline = build_pipeline(feats, p).fit(rows)
+    # Boosting runs several small jobs per round; spread the rows over the
+    # cores (a few hundred rows per task at least) so each job runs wide.
+    n = rows.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // 250)))
+    pipeline = build_pipeline(feats, p).fit(rows.repartition(parts))
     return TrainedModel(pipeline, feats, p)
 
 

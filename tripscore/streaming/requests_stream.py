@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscore.plans.jobs import answer_requests
+from tripscore.plans.jobs import answer_classified
 from tripscore.plans.registry import load
 from tripscore.schemas import SCORE_REQUESTS_SCHEMA
-from tripscore.sources.requests import rejected_requests
+from tripscore.sources.requests import classify_requests
 from tripscore.sources.sinks import replace_partitions
 
 RESPONSE_SCHEMA = "request_id BIGINT, n_records INT, response STRING"
@@ -33,11 +33,13 @@ def run_request_stream(spark: SparkSession, source_dir: str, model_path: str, ou
     out = output_path.rstrip("/")
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        classified = classify_requests(batch).persist()
         tag = F.lit(int(batch_id)).cast("long").alias("batch")
-        replace_partitions(answer_requests(model, rows).select("*", tag), f"{out}/responses", ["batch"])
-        replace_partitions(rejected_requests(rows).select("*", tag), f"{out}/rejected", ["batch"])
-        rows.unpersist()
+        replace_partitions(answer_classified(model, classified).select("*", tag), f"{out}/responses", ["batch"])
+        rejects = (classified.where(F.col("_records").isNull())
+                             .select("request_id", "received_at", "payload", "reason", tag))
+        replace_partitions(rejects, f"{out}/rejected", ["batch"])
+        classified.unpersist()
 
     writer = (requests.writeStream.foreachBatch(answer_batch)
               .option("checkpointLocation", checkpoint_location))
