@@ -108,3 +108,29 @@ def test_scoring_features_have_no_zero(spark, sf001):
     for c in M.FEATURES:
         zero = zero | (F.col(c) == 0)
     assert feats.where(zero).count() == 0
+
+
+def test_label_mapping_is_stored_with_the_model(spark, quick_model, tmp_path):
+    from tripscore.plans.registry import load_label_mapping
+
+    mapping = spark.createDataFrame([("b", 0), ("a", 1)], "label STRING, code INT")
+    path = save_versioned(spark, quick_model, str(tmp_path / "models"), "m", label_mapping=mapping)
+    assert sorted(tuple(r) for r in load_label_mapping(spark, path).collect()) == [("a", 1), ("b", 0)]
+    assert load(spark, path) is not None
+
+
+def test_metrics_rerun_replaces_rows(spark, tmp_path):
+    from tripscore.operators.metrics import metrics_by_split
+    from tripscore.plans.training import append_run_metrics, run_metrics_table
+
+    # Made-up actual and predicted scores per split.
+    rows = [(float(i), float(i) + (i % 3), s) for i, s in enumerate(["train", "valid", "test"] * 10)]
+    df = spark.createDataFrame(rows, "a DOUBLE, p DOUBLE, split STRING")
+    table = str(tmp_path / "metrics")
+    append_run_metrics(metrics_by_split(df, "a", "p", "r1"), table)
+    append_run_metrics(metrics_by_split(df, "a", "p", "r1"), table)
+    append_run_metrics(metrics_by_split(df, "a", "p", "r2"), table)
+    got = run_metrics_table(spark, table)
+    assert got.where("run_id = 'r1'").count() == 12 and got.count() == 24
+    n = {r["split"]: r["value"] for r in got.where("run_id = 'r1' AND metric = 'n_pairs'").collect()}
+    assert n["all"] == n["train"] + n["valid"] + n["test"] == 30

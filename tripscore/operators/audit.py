@@ -140,3 +140,19 @@ def shared_trip_ids(trip: DataFrame) -> DataFrame:
                        .agg(F.count(F.col("vehicle_id")).cast("long").alias("n_vehicles"),
                             F.sum("_n").cast("long").alias("n_rows"))
                        .where(F.col("n_vehicles") >= 2))
+
+
+def duplicate_station_hours(weather: DataFrame) -> DataFrame:
+    """Station hours reported more than once, with how far the reports disagree.
+
+    One row per (station_code, observed_at) with two or more observations:
+    reports, and the spread (max minus min) of temperature, precipitation
+    and wind over the reports (NULL when no report has a value).
+    """
+    def spread(c):
+        return (F.max(c) - F.min(c)).alias(f"{c}_spread")
+
+    return (weather.groupBy("station_code", "observed_at")
+                   .agg(F.count(F.lit(1)).cast("long").alias("reports"),
+                        spread("temperature_c"), spread("precipitation_mm"), spread("wind_kph"))
+                   .where(F.col("reports") > 1))

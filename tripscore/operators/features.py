@@ -192,4 +192,4 @@ def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
             out = out.join(coded, on=c, how="left").withColumn(c, F.col("_code")).drop("_code")
         else:
             out = out.withColumn(c, F.col(c).cast("double"))
-    return out
+    return out.select(*df.columns)

@@ -56,7 +56,10 @@ def stratified_split(df: DataFrame, label: str = LABEL, seed: int = DEFAULT_SEED
     # Bounded broadcast: one row per distinct score value.
     with_stratum = labelled.join(F.broadcast(hist), on=label, how="inner")
     hashed = with_stratum.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key_cols]))
-    ranked = global_rank(hashed, ["stratum", "_h", *key_cols], rank_col="_r", count_col="_all")
+    # Rows of one trip that differ elsewhere are ordered by their other
+    # columns, so every run assigns them the same way.
+    rest = [c for c in hashed.columns if c not in ("stratum", "_h", *key_cols)]
+    ranked = global_rank(hashed, ["stratum", "_h", *key_cols, *rest], rank_col="_r", count_col="_all")
     sizes = (score_histogram(labelled, label).groupBy("stratum").agg(F.sum("trips").alias("_n")))
     before = Window.orderBy("stratum").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("stratum", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -42,6 +42,7 @@ from tripscore.plans.summary import summary_job, summary_sql_job
 from tripscore.plans.tables import Sources
 from tripscore.plans.training import (
     append_run_metrics,
+    report_curve,
     fitted_model,
     train_and_evaluate,
     training_frames,
@@ -294,6 +295,10 @@ def orphan_brake_count_table(spark: SparkSession, data_dir: str, quarantine_path
     return write_table(orphans, quarantine_path or work_path(spark, "orphan_brake_counts"))
 
 
+def duplicate_station_hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.duplicate_station_hours(Sources(spark, data_dir).weather())
+
+
 def shared_trip_id_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.shared_trip_ids(Sources(spark, data_dir).trip())
 
@@ -332,10 +337,13 @@ def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         *TRIP_KEYS, "split", LABEL, "prediction")
 
 
-def learning_curve_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve_table(spark: SparkSession, data_dir: str, report_every: int = 50) -> DataFrame:
+    """Train and valid RMSE per boosting round (logged every ``report_every`` rounds)."""
     _, split = training_frames(spark, data_dir)
     model = fitted_model(spark, data_dir)
-    return M.learning_curve(model, split.where(F.col("split") == "train"), split.where(F.col("split") == "valid"))
+    curve = M.learning_curve(model, split.where(F.col("split") == "train"), split.where(F.col("split") == "valid"))
+    report_curve(curve, report_every)
+    return curve
 
 
 def early_stopping_choice(spark: SparkSession, data_dir: str,

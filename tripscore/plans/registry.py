@@ -12,7 +12,7 @@ import datetime as _dt
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscore.plans.model import MISSING_HIGH, MISSING_LOW, TrainedModel
@@ -39,11 +39,18 @@ def _next_version(spark: SparkSession, root: str, name: str) -> int:
 
 
 def save_versioned(spark: SparkSession, model: TrainedModel, root: str, name: str,
-                   run_id: str | None = None) -> str:
-    """Save ``model`` as the next version under ``root/name``; return its path."""
+                   run_id: str | None = None, label_mapping: DataFrame | None = None) -> str:
+    """Save ``model`` as the next version under ``root/name``; return its path.
+
+    A text target's label mapping (label, code), when given, is stored in
+    the same version folder so scoring decodes with the codes it was fitted
+    with.
+    """
     version = _next_version(spark, root, name)
     path = f"{root.rstrip('/')}/{name}/{version}"
     model.pipeline.write().save(path)
+    if label_mapping is not None:
+        label_mapping.select("label", "code").write.parquet(f"{path}/label_mapping")
     rule = f"feature == 0 or NULL or NaN is missing; slots {MISSING_LOW:g} and {MISSING_HIGH:g}"
     entry = spark.createDataFrame(
         [(version, path, run_id, json.dumps(model.features), rule, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
@@ -60,5 +67,10 @@ def load(spark: SparkSession, path: str) -> PipelineModel:
         raise ModelNotFoundError(f"no saved model at '{path}'") from exc
 
 
+def load_label_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """The label mapping stored with the model at ``path``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/label_mapping")
+
+
 def registry(spark: SparkSession, root: str, name: str):
     return spark.read.schema(REGISTRY_SCHEMA).parquet(_registry_path(root, name))

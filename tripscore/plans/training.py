@@ -58,6 +58,12 @@ def fitted_model(spark: SparkSession, data_dir: str, features: list[str] | None
     return _FITS[key]
 
 
+def report_curve(curve: DataFrame, every: int = 50) -> None:
+    """Log train and valid RMSE at round 1 and every ``every`` rounds."""
+    for row in curve.where((F.col("round") % every == 0) | (F.col("round") == 1)).orderBy("round").collect():
+        log.info("round %d train-rmse %s valid-rmse %s", row["round"], row["train_rmse"], row["valid_rmse"])
+
+
 @dataclass
 class EvaluationReport:
     """What a training run reports besides its model."""
@@ -76,8 +82,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, features: list[str] |
     model = fitted_model(spark, data_dir, features, p)
     curve = M.learning_curve(model, split.where(F.col("split") == "train"),
                              split.where(F.col("split") == "valid"))
-    for row in curve.where((F.col("round") % report_every == 0) | (F.col("round") == 1)).collect():
-        log.info("round %d train-rmse %s valid-rmse %s", row["round"], row["train_rmse"], row["valid_rmse"])
+    report_curve(curve, report_every)
     test = split.where(F.col("split") == "test")
     preds = M.predict(model, test, keep=[*TRIP_KEYS, LABEL])
     metrics = regression_metrics(preds, LABEL, "prediction").first().asDict()
@@ -86,8 +91,16 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, features: list[str] |
 
 
 def append_run_metrics(metrics: DataFrame, table_path: str) -> None:
-    """Append a run's metric rows; a rerun with the same run_id replaces its rows."""
-    replace_partitions(metrics, table_path, ["run_id"])
+    """Append metric rows (run_id, split, metric, value) to the metrics table.
+
+    The table is partitioned by run and split, so writing a run again
+    replaces exactly the rows of the splits it reports.
+    """
+    replace_partitions(metrics.select("run_id", "split", "metric", "value"), table_path, ["run_id", "split"])
+
+
+def run_metrics_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select("run_id", "split", "metric", "value")
 
 
 def training_job(spark: SparkSession, data_dir: str, run_id: str, model_root: str,
