@@ -67,3 +67,21 @@ def test_stratified_split_covers_labelled_rows(spark, sf001):
     assert split.count() == table.where(F.col("aggressiveness_score").isNotNull()).count()
     parts = [jobs.split_rows(spark, sf001, s).count() for s in ("train", "valid", "test")]
     assert sum(parts) == split.count()
+
+
+def test_request_features_by_hand(spark, sf001):
+    parsed = jobs.parsed_requests(spark, sf001).toPandas()
+    feats = jobs.request_features_table(spark, sf001).toPandas().set_index(["request_id", "pos"])
+    assert len(feats) == len(parsed)
+    for rec in parsed.to_dict("records"):
+        row = feats.loc[(rec["request_id"], rec["pos"])]
+        lo, hi, count = rec["min_time"], rec["max_time"], rec["ft_sum_hard_brakes_10_flg_val"]
+        hours = None if pd.isna(lo) or pd.isna(hi) else (hi - lo).total_seconds() / 3600
+        rate = count / hours if hours and hours > 0 and not pd.isna(count) else None
+        rate = None if rate == 0 else rate
+        got = row["ft_sum_hard_brakes_10_flg_val"]
+        assert (rate is None and pd.isna(got)) or abs(got - rate) <= 1e-9 * max(1.0, abs(rate))
+        for c in ("max_velocity", "avg_velocity", "max_iat", "min_iat"):
+            v = rec[c]
+            want = None if pd.isna(v) or v == 0 else v
+            assert (want is None and pd.isna(row[c])) or row[c] == want

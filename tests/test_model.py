@@ -134,3 +134,14 @@ def test_metrics_rerun_replaces_rows(spark, tmp_path):
     assert got.where("run_id = 'r1'").count() == 12 and got.count() == 24
     n = {r["split"]: r["value"] for r in got.where("run_id = 'r1' AND metric = 'n_pairs'").collect()}
     assert n["all"] == n["train"] + n["valid"] + n["test"] == 30
+
+
+def test_model_without_strict_rate_ignores_it(spark, frames):
+    from tripscore.schemas import BRAKES10, SENSOR_FEATURES
+
+    _, split = frames
+    model = M.fit(split.where(F.col("split") == "train"), features=SENSOR_FEATURES, params=QUICK)
+    test = split.where(F.col("split") == "test")
+    a = M.predict(model, test).collect()
+    b = M.predict(model, test.withColumn(BRAKES10, F.lit(12345.0))).collect()
+    assert a == b

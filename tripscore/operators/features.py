@@ -52,7 +52,13 @@ def aggressiveness(summary: DataFrame, k: int = 100, exact: bool = True) -> Data
     vehicle and trip; the score is their sum and NULL if either is NULL.
     """
     rated = with_rates(summary)
-    bucketize = percentile_buckets if exact else approx_percentile_buckets
+    if exact:
+        bucketize = percentile_buckets
+    else:
+        # The sampled boundaries take three passes (count, sample, assign)
+        # per rate; read them from one materialised copy of the trips.
+        rated = rated.checkpoint(eager=True)
+        bucketize = approx_percentile_buckets
     b10 = bucketize(rated, "rate10", "bucket10", TRIP_KEYS, k)
     both = bucketize(b10, "rate3", "bucket3", TRIP_KEYS, k)
     return both.withColumn(LABEL, (F.col("bucket10") + F.col("bucket3")).cast("int"))
