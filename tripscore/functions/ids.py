@@ -8,6 +8,7 @@ TRIP_ID_PATTERN = r"^[0-9a-f]{32}$"
 
 
 def is_valid_trip_id(c) -> Column:
+    """True for exactly 32 lower-case hexadecimal digits."""
     col = F.col(c) if isinstance(c, str) else c
     # The length test guards against the pattern's end anchor accepting a
     # trailing line break.

@@ -22,6 +22,7 @@ def _col(c) -> Column:
 
 
 def epoch_ntz() -> Column:
+    """The epoch as a TIMESTAMP_NTZ literal."""
     return F.lit(_EPOCH).cast("timestamp_ntz")
 
 
@@ -31,6 +32,7 @@ def epoch_seconds_to_ntz(seconds) -> Column:
 
 
 def micros_between(start, end) -> Column:
+    """Exact difference in microseconds."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 

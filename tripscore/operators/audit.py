@@ -30,6 +30,7 @@ def quality_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def telemetry_quality_report(trip: DataFrame, drive: DataFrame, accel: DataFrame) -> DataFrame:
+    """Quality counts of trip, drive and accel, one row per table."""
     return (quality_counts(trip, "trip")
             .unionByName(quality_counts(drive, "drive"))
             .unionByName(quality_counts(accel, "accel")))

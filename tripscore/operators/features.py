@@ -26,6 +26,7 @@ def with_duration(df: DataFrame, start: str = "min_time", end: str = "max_time",
 
 
 def trip_duration(summary: DataFrame) -> DataFrame:
+    """vehicle_id, trip_id and duration in hours per summary row."""
     return with_duration(summary).select(*TRIP_KEYS, "duration_h")
 
 
@@ -65,6 +66,7 @@ def aggressiveness(summary: DataFrame, k: int = 100, exact: bool = True) -> Data
 
 
 def trip_aggressiveness(summary: DataFrame, exact: bool = True) -> DataFrame:
+    """Keys, duration, both rates, both buckets and the score per summary row."""
     return aggressiveness(summary, exact=exact).select(
         *TRIP_KEYS, "duration_h", "rate10", "rate3", "bucket10", "bucket3", LABEL)
 

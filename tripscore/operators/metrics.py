@@ -17,21 +17,25 @@ def pearson_expr(actual: str, predicted: str) -> Column:
 
 
 def rmse_expr(actual: str, predicted: str) -> Column:
+    """Square root of the mean squared difference; NULL without rows."""
     a, p = F.col(actual).cast("double"), F.col(predicted).cast("double")
     return F.sqrt(F.avg((a - p) * (a - p)))
 
 
 def complete_pairs(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """Rows where both the actual and the predicted value are present."""
     return df.where(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
 
 
 def pearson_correlation(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """One row: n_pairs and Pearson r over complete pairs."""
     pairs = complete_pairs(df, actual, predicted)
     return pairs.agg(F.count(F.lit(1)).cast("long").alias("n_pairs"),
                      pearson_expr(actual, predicted).alias("pearson_r"))
 
 
 def rmse(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """One row: n_pairs and RMSE over complete pairs."""
     pairs = complete_pairs(df, actual, predicted)
     return pairs.agg(F.count(F.lit(1)).cast("long").alias("n_pairs"),
                      rmse_expr(actual, predicted).alias("rmse"))

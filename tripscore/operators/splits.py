@@ -73,6 +73,7 @@ def stratified_split(df: DataFrame, label: str = LABEL, seed: int = DEFAULT_SEED
 
 
 def split_assignment(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Keys, score, stratum and split of every labelled row."""
     return stratified_split(df, seed=seed).select(*TRIP_KEYS, LABEL, "stratum", "split")
 
 

@@ -152,10 +152,12 @@ def trip_summary(trip: DataFrame, drive: DataFrame, accel: DataFrame,
 
 
 def filter_vehicle(summary: DataFrame, vehicle_id: int) -> DataFrame:
+    """Summary rows of one vehicle."""
     return id_filter(summary, vehicle_id=vehicle_id)
 
 
 def filter_trip(summary: DataFrame, trip_id: str, vehicle_id: int | None = None) -> DataFrame:
+    """Summary rows of one trip id (and vehicle, when given), matched exactly."""
     return id_filter(summary, vehicle_id=vehicle_id, trip_id=trip_id)
 
 

@@ -66,6 +66,7 @@ BUSIEST_VEHICLE = 4821907
 
 
 def _summary(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Trip summary of the folder, optionally filtered by vehicle and trip."""
     src = Sources(spark, data_dir)
     return trip_summary(src.trip(), src.drive(), src.accel(), **filters)
 
@@ -78,21 +79,25 @@ def trip_summary_table(spark: SparkSession, data_dir: str, output_path: str | No
 
 
 def telemetry_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exact-time pair of a speed and an engine sample (n x m rows for a repeated key)."""
     src = Sources(spark, data_dir)
     return join_telemetry(src.trip(), src.drive())
 
 
 def trip_aggregates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven per-trip aggregates over paired samples, parked trips included."""
     src = Sources(spark, data_dir)
     return trip_aggregates(src.trip(), src.drive())
 
 
 def moving_trip_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-trip aggregates of trips whose top paired speed is above zero."""
     src = Sources(spark, data_dir)
     return moving_trips(trip_aggregates(src.trip(), src.drive()))
 
 
 def vehicle_summary(spark: SparkSession, data_dir: str, vehicle_id: int = BUSIEST_VEHICLE) -> DataFrame:
+    """Summary rows of one vehicle (default: the busiest device)."""
     return filter_vehicle(_summary(spark, data_dir), vehicle_id)
 
 
@@ -114,10 +119,12 @@ def trip_id_summary(spark: SparkSession, data_dir: str, trip_id: str | None = No
 
 def trip_summary_from_sql(spark: SparkSession, data_dir: str, vehicle_id: int | None = None,
                           trip_id: str | None = None) -> DataFrame:
+    """The summary from one SQL statement over the registered tables; ids are bound values."""
     return summary_sql_job(spark, data_dir, vehicle_id, trip_id)
 
 
 def zero_duration_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows whose first and last paired sample share a time: no rate, bucket or score."""
     s = _summary(spark, data_dir)
     return s.where(F.col("min_time") == F.col("max_time")).select(*TRIP_KEYS, "min_time", BRAKES10, BRAKES3)
 
@@ -125,25 +132,30 @@ def zero_duration_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- features and labels ---------------------------------------------------
 
 def trip_duration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration in hours of every summary row."""
     return trip_duration(_summary(spark, data_dir))
 
 
 def rate_per_hour_table(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The chosen count columns (default all eight) per hour of driving, per summary row."""
     cols = COUNT_COLUMNS if columns is None else columns
     summary = _summary(spark, data_dir, counts=cols)
     return rate_per_hour(with_duration(summary), cols).select(*TRIP_KEYS, "duration_h", *cols)
 
 
 def trip_aggressiveness_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration, hourly brake rates, exact percentile buckets and the score per summary row."""
     return trip_aggressiveness(_summary(spark, data_dir))
 
 
 def approx_aggressiveness_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As trip_aggressiveness_table with sampled bucket boundaries: within one bucket, no full sort."""
     return trip_aggressiveness(_summary(spark, data_dir), exact=False).select(
         *TRIP_KEYS, "rate10", "rate3", "bucket10", "bucket3", LABEL)
 
 
 def rate_percentile_buckets(spark: SparkSession, data_dir: str, rate: str = "rate10", k: int = 100) -> DataFrame:
+    """Exact equal-count buckets of one brake rate over all trips, ties broken by vehicle and trip."""
     if rate not in ("rate10", "rate3"):
         raise ValueError(f"unknown rate '{rate}'; expected rate10 or rate3")
     rated = with_rates(_summary(spark, data_dir)).select(*TRIP_KEYS, F.col(rate).alias("value"))
@@ -151,6 +163,7 @@ def rate_percentile_buckets(spark: SparkSession, data_dir: str, rate: str = "rat
 
 
 def rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st..99th percentile cut points of both brake rates, in one pass."""
     rated = with_rates(_summary(spark, data_dir))
     return approx_quantiles(rated, ["rate10", "rate3"])
 
@@ -162,10 +175,12 @@ def trip_features_table(spark: SparkSession, data_dir: str, output_path: str | N
 
 
 def scoring_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten model features per summary row, zero as missing, without ranking."""
     return scoring_features(_summary(spark, data_dir))
 
 
 def request_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten model features per JSON request record, zero as missing."""
     return request_features(parse_json_requests(Sources(spark, data_dir).score_requests()))
 
 
@@ -177,22 +192,26 @@ def request_features(records: DataFrame) -> DataFrame:
 
 
 def zero_as_missing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with feature values equal to zero replaced by NULL."""
     table, _ = training_frames(spark, data_dir)
     return zero_as_missing(table)
 
 
 def feature_missing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature: labelled rows, NULL rows and zero rows."""
     table, _ = training_frames(spark, data_dir)
     return feature_missing_counts(table)
 
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows with the score as DOUBLE and the ordered feature array."""
     table, _ = training_frames(spark, data_dir)
     return assemble_features(table)
 
 
 def selected_features(spark: SparkSession, data_dir: str, target: str = LABEL,
                       features: list[str] | None = None) -> DataFrame:
+    """The training table reduced to keys, the checked features and the target."""
     table, _ = training_frames(spark, data_dir)
     selected, _ = select_features(table, target, features)
     return selected
@@ -206,11 +225,13 @@ def coerced_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aggressiveness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per score value with the split stratum of each value."""
     scored = trip_aggressiveness(_summary(spark, data_dir))
     return score_histogram(scored).select(LABEL, "trips", "stratum")
 
 
 def vehicle_aggressiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: summarised and scored trips, mean and highest score."""
     scored = trip_aggressiveness(_summary(spark, data_dir))
     return scored.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).cast("long").alias("trips"),
@@ -223,16 +244,19 @@ def vehicle_aggressiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- split -----------------------------------------------------------------
 
 def stratified_split_table(spark: SparkSession, data_dir: str, seed: int = 3451) -> DataFrame:
+    """Stratum and train/valid/test assignment of every labelled trip."""
     table, _ = training_frames(spark, data_dir)
     return stratified_split(table, seed=seed).select(*TRIP_KEYS, LABEL, "stratum", "split")
 
 
 def split_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stratum and split, zeros included."""
     _, split = training_frames(spark, data_dir)
     return split_counts(split)
 
 
 def split_rows(spark: SparkSession, data_dir: str, name: str = "train") -> DataFrame:
+    """Training rows of one named split (train, valid or test)."""
     _, split = training_frames(spark, data_dir)
     return select_split(split, name).select(*TRIP_KEYS, *FEATURES, LABEL, "split")
 
@@ -240,6 +264,7 @@ def split_rows(spark: SparkSession, data_dir: str, name: str = "train") -> DataF
 # --- sources ---------------------------------------------------------------
 
 def scan_parquet_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and NULL-key rows of trip, drive and weather read with declared schemas."""
     src = Sources(spark, data_dir)
     keys = ["vehicle_id", "trip_id", "datetime"]
     return (audit.source_key_counts(src.trip(), "trip", keys)
@@ -248,6 +273,7 @@ def scan_parquet_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip-summary records of every accepted scoring request, in payload order."""
     return parse_json_requests(Sources(spark, data_dir).score_requests())
 
 
@@ -260,11 +286,13 @@ def quarantined_requests(spark: SparkSession, data_dir: str, output_path: str |
 # --- audits ----------------------------------------------------------------
 
 def telemetry_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, exact repeats and NULL trip ids of trip, drive and accel."""
     src = Sources(spark, data_dir)
     return audit.telemetry_quality_report(src.trip(), src.drive(), src.accel())
 
 
 def late_sample_trips(spark: SparkSession, data_dir: str, lateness_seconds: float = 3600.0) -> DataFrame:
+    """Trips with speed samples received more than ``lateness_seconds`` after their time."""
     return audit.late_samples(Sources(spark, data_dir).trip(), lateness_seconds)
 
 
@@ -279,11 +307,13 @@ def invalid_trip_id_table(spark: SparkSession, data_dir: str, quarantine_path: s
 
 
 def unpaired_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and trip: samples on each side and how many found no exact-time partner."""
     src = Sources(spark, data_dir)
     return audit.unpaired_samples(src.trip(), src.drive())
 
 
 def trips_without_brake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving trips the summary drops for lack of an exact brake-count id."""
     src = Sources(spark, data_dir)
     return audit.trips_without_brake_counts(moving_trips(trip_aggregates(src.trip(), src.drive())), src.accel())
 
@@ -296,10 +326,12 @@ def orphan_brake_count_table(spark: SparkSession, data_dir: str, quarantine_path
 
 
 def duplicate_station_hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather station hours reported more than once, with the spread of the readings."""
     return audit.duplicate_station_hours(Sources(spark, data_dir).weather())
 
 
 def shared_trip_id_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ids that occur under two or more vehicles."""
     return audit.shared_trip_ids(Sources(spark, data_dir).trip())
 
 
@@ -355,6 +387,7 @@ def early_stopping_choice(spark: SparkSession, data_dir: str,
 
 
 def early_stopping_table(spark: SparkSession, data_dir: str, patience: int | None = 10) -> DataFrame:
+    """Best and stopping round under the patience rule, with the best valid RMSE."""
     best, stopped, best_rmse = early_stopping_choice(spark, data_dir, patience)
     return spark.createDataFrame([(best, stopped, best_rmse)],
                                  "best_round INT, stopped_round INT, best_valid_rmse DOUBLE")
@@ -368,6 +401,7 @@ def early_stopped_model(spark: SparkSession, data_dir: str, patience: int | None
 
 def training_run(spark: SparkSession, data_dir: str, run_id: str = "run-1",
                  model_root: str | None = None, model_name: str = "aggressiveness") -> DataFrame:
+    """Raw tables to a saved, versioned model and a metrics record (one summary row)."""
     return training_job(spark, data_dir, run_id, model_root or work_path(spark, "models"), model_name)
 
 
@@ -404,12 +438,14 @@ def scored_trips(spark: SparkSession, data_dir: str, model_path: str | None = No
 
 def scored_vehicle_trips(spark: SparkSession, data_dir: str, model_path: str | None = None,
                          vehicle_id: int = BUSIEST_VEHICLE) -> DataFrame:
+    """Predictions for the stored trips of one vehicle (default: the busiest device)."""
     model = load(spark, model_path or shared_model_path(spark, data_dir))
     return score_summary(model, _summary(spark, data_dir, vehicle_id=vehicle_id))
 
 
 def scored_single_trip(spark: SparkSession, data_dir: str, model_path: str | None = None,
                        vehicle_id: int | None = None, trip_id: str | None = None) -> DataFrame:
+    """Predictions for one stored trip (default: the smallest summarised trip key)."""
     if vehicle_id is None or trip_id is None:
         vehicle_id, trip_id = first_summary_key(spark, data_dir)
     model = load(spark, model_path or shared_model_path(spark, data_dir))

@@ -76,11 +76,13 @@ def missing_encoder(features: list[str]) -> SQLTransformer:
 
 
 def slot_columns(features: list[str]) -> list[str]:
+    """Names of the two missing-value slots of each feature, in feature order."""
     return [s for f in features for s in (f"{f}__lo", f"{f}__hi")]
 
 
 def build_pipeline(features: list[str] | None = None, params: BoostParams | None = None,
                    label: str = "label") -> Pipeline:
+    """Unfitted pipeline: missing-value encoder, assembler, boosted trees."""
     feats = FEATURES if features is None else features
     p = params or BoostParams()
     gbt = GBTRegressor(

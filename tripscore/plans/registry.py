@@ -73,4 +73,5 @@ def load_label_mapping(spark: SparkSession, path: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, root: str, name: str):
+    """The registry table of saved versions under ``root/name``."""
     return spark.read.schema(REGISTRY_SCHEMA).parquet(_registry_path(root, name))

@@ -92,9 +92,11 @@ def summary_sql(spark: SparkSession, trip: DataFrame, drive: DataFrame, accel: D
 
 def summary_sql_job(spark: SparkSession, data_dir: str, vehicle_id: int | None = None,
                     trip_id: str | None = None) -> DataFrame:
+    """The SQL-text summary over the tables of a data folder."""
     src = Sources(spark, data_dir)
     return summary_sql(spark, src.trip(), src.drive(), src.accel(), vehicle_id, trip_id)
 
 
 def default_cutoff() -> _dt.datetime:
+    """Default first cut-off of the incremental summary: 2024-03-01."""
     return _dt.datetime(2024, 3, 1)

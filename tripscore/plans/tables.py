@@ -14,6 +14,7 @@ from tripscore.schemas import SCORE_REQUESTS_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the Parquet file of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

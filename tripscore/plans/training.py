@@ -100,6 +100,7 @@ def append_run_metrics(metrics: DataFrame, table_path: str) -> None:
 
 
 def run_metrics_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The metrics table at ``table_path``."""
     return spark.read.parquet(table_path).select("run_id", "split", "metric", "value")
 
 

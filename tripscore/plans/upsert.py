@@ -38,6 +38,7 @@ DEFAULT_BUCKETS = 64
 
 
 def bucket_of(buckets: int):
+    """Hash bucket of (vehicle_id, trip_id) among ``buckets``."""
     return F.pmod(F.xxhash64(F.col("vehicle_id"), F.col("trip_id")), F.lit(buckets)).cast("int")
 
 
@@ -120,12 +121,14 @@ class SummaryStore:
 
 
 def trip_summary_schema(spark: SparkSession, accel: DataFrame):
+    """Schema of the trip summary for the given brake-count table."""
     empty = spark.createDataFrame([], TRIP_SCHEMA)
     empty_drive = spark.createDataFrame([], DRIVE_SCHEMA)
     return trip_summary(empty, empty_drive, accel.limit(0)).schema
 
 
 def window_rows(df: DataFrame, after: _dt.datetime | None, until: _dt.datetime | None) -> DataFrame:
+    """Rows received in (after, until]; an open end is unbounded."""
     cond = F.lit(True)
     if after is not None:
         cond = cond & (F.col("received_at") > F.lit(after).cast("timestamp_ntz"))
@@ -148,6 +151,7 @@ def merge_window(store: SummaryStore, trip: DataFrame, drive: DataFrame,
 
 
 def latest_received(trip: DataFrame, drive: DataFrame) -> _dt.datetime:
+    """The latest received_at of the speed and engine samples."""
     row = trip.select("received_at").unionByName(drive.select("received_at")).agg(F.max("received_at")).first()
     return row[0]
 

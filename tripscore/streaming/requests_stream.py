@@ -25,6 +25,7 @@ RESPONSE_SCHEMA = "request_id BIGINT, n_records INT, response STRING"
 def run_request_stream(spark: SparkSession, source_dir: str, model_path: str, output_path: str,
                        checkpoint_location: str, files_per_batch: int | None = None,
                        available_now: bool = True) -> None:
+    """Answer the requests arriving under ``source_dir`` until none are left."""
     model = load(spark, model_path)
     reader = spark.readStream.schema(SCORE_REQUESTS_SCHEMA)
     if files_per_batch:
@@ -50,9 +51,11 @@ def run_request_stream(spark: SparkSession, source_dir: str, model_path: str, ou
 
 
 def responses(spark: SparkSession, output_path: str) -> DataFrame:
+    """All responses written by the request stream."""
     return spark.read.schema(RESPONSE_SCHEMA + ", batch BIGINT").parquet(
         f"{output_path.rstrip('/')}/responses").select("request_id", "n_records", "response")
 
 
 def rejects(spark: SparkSession, output_path: str) -> DataFrame:
+    """All rejected requests written by the request stream."""
     return spark.read.parquet(f"{output_path.rstrip('/')}/rejected").drop("batch")
