@@ -3,7 +3,8 @@
 Strata are ten quantile bins of the score: a row's stratum is
 floor(10 * (r - 1) / N), where r - 1 counts the labelled rows with a smaller
 score, so ties share a stratum.  The score takes at most 199 values, so the
-score histogram that fixes the strata is a bounded table and is broadcast.
+score histogram that fixes the strata is a bounded table and is broadcast
+(and its running counts are taken in one small sorted task).
 Inside a stratum rows are ordered by a seeded hash of (vehicle_id, trip_id)
 and cut at exact shares, using the distributed global rank rather than one
 window task per stratum.  The assignment depends only on the seed and the
@@ -53,8 +54,9 @@ def stratified_split(df: DataFrame, label: str = LABEL, seed: int = DEFAULT_SEED
     key_cols = TRIP_KEYS if keys is None else keys
     labelled = df.where(F.col(label).isNotNull())
     hist = score_histogram(labelled, label).select(label, "stratum")
-    # Bounded broadcast: one row per distinct score value.
-    with_stratum = labelled.join(F.broadcast(hist), on=label, how="inner")
+    # The aggressiveness score takes at most 199 values, so its histogram is
+    # a bounded broadcast; any other label is left to the planner's size check.
+    with_stratum = labelled.join(F.broadcast(hist) if label == LABEL else hist, on=label, how="inner")
     hashed = with_stratum.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key_cols]))
     # Rows of one trip that differ elsewhere are ordered by their other
     # columns, so every run assigns them the same way.
