@@ -67,18 +67,20 @@ def test_loading_missing_model_names_path(spark, tmp_path):
         load(spark, str(tmp_path / "nowhere"))
 
 
-def test_truncated_model_matches_curve(frames, quick_model):
+def test_first_rounds_match_curve(frames, quick_model):
     _, split = frames
     train = split.where(F.col("split") == "train")
     curve = M.learning_curve(quick_model, train, split.where(F.col("split") == "valid")).orderBy("round").collect()
     assert [r["round"] for r in curve] == list(range(1, 21))
     assert curve[-1]["train_rmse"] < curve[0]["train_rmse"]
-    cut = M.truncate(quick_model, 7)
+    cut = M.first_rounds(quick_model, train, 7)
     assert cut.booster.getNumTrees == 7
     p = M.predict(cut, train, keep=[LABEL]).toPandas()
     rmse = ((p["prediction"] - p[LABEL]) ** 2).mean() ** 0.5
     assert rmse == pytest.approx(curve[6]["train_rmse"], rel=1e-9)
-    full = M.predict(M.truncate(quick_model, 20), train, keep=[LABEL]).toPandas()
+    assert cut.booster.trees[6].toDebugString.split("\n", 1)[1] == \
+        quick_model.booster.trees[6].toDebugString.split("\n", 1)[1]
+    full = M.predict(M.first_rounds(quick_model, train, 20), train, keep=[LABEL]).toPandas()
     assert ((full["prediction"] - full[LABEL]) ** 2).mean() ** 0.5 == pytest.approx(curve[-1]["train_rmse"], rel=1e-9)
 
 

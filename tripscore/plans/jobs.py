@@ -394,9 +394,10 @@ def early_stopping_table(spark: SparkSession, data_dir: str, patience: int | Non
 
 
 def early_stopped_model(spark: SparkSession, data_dir: str, patience: int | None = 10) -> M.TrainedModel:
-    """The fitted model cut to its best round under the patience rule."""
+    """The model kept by the patience rule: the first best_round rounds of the full fit."""
     best, _, _ = early_stopping_choice(spark, data_dir, patience)
-    return M.truncate(fitted_model(spark, data_dir), best)
+    _, split = training_frames(spark, data_dir)
+    return M.first_rounds(fitted_model(spark, data_dir), split.where(F.col("split") == "train"), best)
 
 
 def training_run(spark: SparkSession, data_dir: str, run_id: str = "run-1",

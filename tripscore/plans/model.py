@@ -173,28 +173,15 @@ def patience_stop(valid_rmse: list[float | None], patience: int | None = 10) ->
     return (best_k or stopped), stopped, best_v
 
 
-def truncate(model: TrainedModel, rounds: int) -> TrainedModel:
-    """The same pipeline with the booster cut to its first ``rounds`` trees."""
-    booster = model.booster
-    if rounds >= booster.getNumTrees:
+def first_rounds(model: TrainedModel, train: DataFrame, rounds: int) -> TrainedModel:
+    """The model of the first ``rounds`` boosting rounds of ``model``.
+
+    Spark draws each round's row sample and feature subsets from the seed
+    and the round number alone, so refitting the same rows with fewer rounds
+    reproduces the first trees of the longer fit exactly.
+    """
+    if rounds >= model.booster.getNumTrees:
         return model
-    from pyspark import SparkContext
-
-    # The ensemble is rebuilt in the JVM from its own first trees and weights.
-    gateway = SparkContext._gateway
-    jvm = SparkContext._active_spark_context._jvm
-    java_booster = booster._java_obj
-    all_trees, all_weights = java_booster.trees(), java_booster.treeWeights()
-    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
-    weights = gateway.new_array(jvm.double, rounds)
-    for i in range(rounds):
-        trees[i] = all_trees[i]
-        weights[i] = all_weights[i]
-    cut = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        java_booster.uid(), trees, weights, java_booster.numFeatures())
-    cut_model = GBTRegressionModel(cut)
-    cut_model._resetUid(booster.uid)
-    cut_model._transfer_params_from_java()
-    cut_model.setFeaturesCol(booster.getFeaturesCol()).setPredictionCol(booster.getPredictionCol())
-    stages = list(model.pipeline.stages[:-1]) + [cut_model]
-    return TrainedModel(PipelineModel(stages), model.features, model.params)
+    p = model.params
+    shorter = BoostParams(**{**p.__dict__, "rounds": int(rounds)})
+    return fit(train, model.features, shorter)
