@@ -113,3 +113,14 @@ def test_rounding_half_away_from_zero(spark):
     preds = spark.createDataFrame([(1, 0, 2.00005), (1, 1, -2.00005), (1, 2, None)],
                                   "request_id BIGINT, pos INT, prediction DOUBLE")
     assert json.loads(json_responses(preds).first()["response"]) == [2.0001, -2.0001, None]
+
+
+def test_summary_from_csv_export_equals_parquet(spark, sf0001, tmp_path):
+    from tripscore.plans.jobs import trip_summary_table
+    from tripscore.plans.tables import Sources
+
+    export = str(tmp_path / "accel.csv")
+    write_accel_csv(Sources(spark, sf0001).accel(), export)
+    a = trip_summary_table(spark, sf0001, str(tmp_path / "s1"), accel_path=export)
+    b = trip_summary_table(spark, sf0001, str(tmp_path / "s2"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() > 0

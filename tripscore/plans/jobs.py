@@ -73,9 +73,10 @@ def _summary(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
 
 # --- summaries -------------------------------------------------------------
 
-def trip_summary_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The trip summary, written as a table."""
-    return summary_job(spark, data_dir, output_path or work_path(spark, "trip_summary"))
+def trip_summary_table(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                       accel_path: str | None = None) -> DataFrame:
+    """The trip summary, written as a table (brake counts optionally from a CSV export)."""
+    return summary_job(spark, data_dir, output_path or work_path(spark, "trip_summary"), accel_path=accel_path)
 
 
 def telemetry_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

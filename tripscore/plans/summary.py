@@ -13,9 +13,14 @@ from tripscore.sources.sinks import write_table
 
 
 def summary_job(spark: SparkSession, data_dir: str, output_path: str | None = None,
-                vehicle_id: int | None = None, trip_id: str | None = None) -> DataFrame:
-    """Trip summary of a data folder; written as a table when a path is given."""
-    src = Sources(spark, data_dir)
+                vehicle_id: int | None = None, trip_id: str | None = None,
+                accel_path: str | None = None) -> DataFrame:
+    """Trip summary of a data folder; written as a table when a path is given.
+
+    ``accel_path`` reads the brake counts from a CSV export instead of the
+    folder's Parquet copy.
+    """
+    src = Sources(spark, data_dir, accel_path)
     summary = trip_summary(src.trip(), src.drive(), src.accel(), vehicle_id=vehicle_id, trip_id=trip_id)
     if output_path is None:
         return summary

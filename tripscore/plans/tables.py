@@ -20,10 +20,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 @dataclass
 class Sources:
-    """The telemetry sources of one data folder, read lazily."""
+    """The telemetry sources of one data folder, read lazily.
+
+    ``accel_path`` points at the brake-count export when it does not sit in
+    the folder as ``accel.parquet``; a path ending in ``.csv`` (or a folder
+    named like one) is read as the CSV export with a header.
+    """
 
     spark: SparkSession
     data_dir: str
+    accel_path: str | None = None
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -35,7 +41,7 @@ class Sources:
         return read_drive(self.spark, table_path(self.data_dir, "drive"))
 
     def accel(self) -> DataFrame:
-        return read_accel(self.spark, table_path(self.data_dir, "accel"))
+        return read_accel(self.spark, self.accel_path or table_path(self.data_dir, "accel"))
 
     def weather(self) -> DataFrame:
         return read_weather(self.spark, table_path(self.data_dir, "weather"))
