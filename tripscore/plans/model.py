@@ -9,7 +9,7 @@ to the side that fits best ("missingness incorporated in attributes").  The
 encoding is a pipeline stage, so it is saved and loaded with the model and
 scoring always feeds the same input as training.
 
-Parameters follow the reference booster: squared error, 1000 rounds,
+Parameters of the production model: squared error, 1000 rounds,
 learning rate 0.01, depth 3, row sample 0.75, feature sample 0.8076, at
 least 16 rows per leaf, seed 3451.  Spark fits each later tree to the
 gradient of the squared error, twice the residual, so ``stepSize`` 0.005 is
