@@ -26,7 +26,7 @@ from tripscore.operators.features import (
     zero_as_missing,
 )
 from tripscore.operators.ranking import approx_quantiles, percentile_buckets
-from tripscore.operators.splits import score_histogram, select_split, split_counts, stratified_split
+from tripscore.operators.splits import score_histogram, select_split, split_counts
 from tripscore.operators.telemetry import (
     filter_trip,
     filter_vehicle,
@@ -46,6 +46,7 @@ from tripscore.plans.training import (
     fitted_model,
     train_and_evaluate,
     training_frames,
+    training_table_frame,
     training_job,
 )
 from tripscore.operators.metrics import regression_metrics
@@ -171,7 +172,7 @@ def rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_features_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The training table, written as a table."""
-    table, _ = training_frames(spark, data_dir)
+    table = training_table_frame(spark, data_dir)
     return write_table(table, output_path or work_path(spark, "trip_features"))
 
 
@@ -194,34 +195,29 @@ def request_features(records: DataFrame) -> DataFrame:
 
 def zero_as_missing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with feature values equal to zero replaced by NULL."""
-    table, _ = training_frames(spark, data_dir)
-    return zero_as_missing(table)
+    return zero_as_missing(training_table_frame(spark, data_dir))
 
 
 def feature_missing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model feature: labelled rows, NULL rows and zero rows."""
-    table, _ = training_frames(spark, data_dir)
-    return feature_missing_counts(table)
+    return feature_missing_counts(training_table_frame(spark, data_dir))
 
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows with the score as DOUBLE and the ordered feature array."""
-    table, _ = training_frames(spark, data_dir)
-    return assemble_features(table)
+    return assemble_features(training_table_frame(spark, data_dir))
 
 
 def selected_features(spark: SparkSession, data_dir: str, target: str = LABEL,
                       features: list[str] | None = None) -> DataFrame:
     """The training table reduced to keys, the checked features and the target."""
-    table, _ = training_frames(spark, data_dir)
-    selected, _ = select_features(table, target, features)
+    selected, _ = select_features(training_table_frame(spark, data_dir), target, features)
     return selected
 
 
 def coerced_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with every feature converted to a number."""
-    table, _ = training_frames(spark, data_dir)
-    selected, feats = select_features(table)
+    selected, feats = select_features(training_table_frame(spark, data_dir))
     return coerce_numeric(selected, feats)
 
 
@@ -246,8 +242,8 @@ def vehicle_aggressiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split_table(spark: SparkSession, data_dir: str, seed: int = 3451) -> DataFrame:
     """Stratum and train/valid/test assignment of every labelled trip."""
-    table, _ = training_frames(spark, data_dir)
-    return stratified_split(table, seed=seed).select(*TRIP_KEYS, LABEL, "stratum", "split")
+    _, split = training_frames(spark, data_dir, seed)
+    return split.select(*TRIP_KEYS, LABEL, "stratum", "split")
 
 
 def split_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +416,7 @@ def reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """load_model: predictions before saving and after loading in a new session."""
     model = fitted_model(spark, data_dir)
     path = save_versioned(spark, model, work_path(spark, "models"), "aggressiveness")
-    table, _ = training_frames(spark, data_dir)
+    table = training_table_frame(spark, data_dir)
     keyed = table.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     before = M.predict(model, keyed, keep=[*TRIP_KEYS, "_row"]).withColumnRenamed("prediction", "prediction_before")
     fresh = spark.newSession()

@@ -26,7 +26,18 @@ from tripscore.sources.sinks import replace_partitions
 log = logging.getLogger(__name__)
 
 _FITS: dict[tuple, M.TrainedModel] = {}
-_TABLES: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+_TABLES: dict[tuple, DataFrame] = {}
+_SPLITS: dict[tuple, DataFrame] = {}
+
+
+def training_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of ``data_dir``, checkpointed once per application."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _TABLES:
+        src = Sources(spark, data_dir)
+        table = training_table(aggressiveness(trip_summary(src.trip(), src.drive(), src.accel())))
+        _TABLES[key] = table.checkpoint(eager=True)
+    return _TABLES[key]
 
 
 def training_frames(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
@@ -35,14 +46,11 @@ def training_frames(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     Both are checkpointed to the shared checkpoint folder, so later jobs read
     fixed rows and a lost executor does not re-run the ranking.
     """
+    table = training_table_frame(spark, data_dir)
     key = (spark.sparkContext.applicationId, data_dir, seed)
-    if key not in _TABLES:
-        src = Sources(spark, data_dir)
-        table = training_table(aggressiveness(trip_summary(src.trip(), src.drive(), src.accel())))
-        table = table.checkpoint(eager=True)
-        split = stratified_split(table, seed=seed).checkpoint(eager=True)
-        _TABLES[key] = (table, split)
-    return _TABLES[key]
+    if key not in _SPLITS:
+        _SPLITS[key] = stratified_split(table, seed=seed).checkpoint(eager=True)
+    return table, _SPLITS[key]
 
 
 def fitted_model(spark: SparkSession, data_dir: str, features: list[str] | None = None,
