@@ -76,3 +76,12 @@ def test_filters_reach_the_parquet_scan(spark, sf0001):
     # Samples are combined map-side per exact key before they are shuffled.
     assert "partial_sum" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_aggregates_never_build_the_pair_product(spark, sf0001):
+    from tripscore.plans.tables import Sources
+
+    src = Sources(spark, sf0001)
+    plan = trip_aggregates(src.trip(), src.drive())._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.count("HashAggregate") >= 4  # partial and final, per key and per trip
