@@ -147,3 +147,11 @@ def test_model_without_strict_rate_ignores_it(spark, frames):
     a = M.predict(model, test).collect()
     b = M.predict(model, test.withColumn(BRAKES10, F.lit(12345.0))).collect()
     assert a == b
+
+
+def test_scoring_an_unknown_trip_is_empty(spark, sf001, quick_model, tmp_path):
+    from tripscore.plans.jobs import scored_single_trip
+
+    path = save_versioned(spark, quick_model, str(tmp_path / "models"), "m")
+    out = scored_single_trip(spark, sf001, model_path=path, vehicle_id=1, trip_id="no-such-trip")
+    assert out.count() == 0 and out.columns == ["vehicle_id", "trip_id", "prediction"]
