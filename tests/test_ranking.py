@@ -38,21 +38,28 @@ def test_fewer_rows_than_buckets(spark):
     assert buckets(got) == {"t00000": 3, "t00001": 1, "t00002": None, "t00003": 2}
 
 
+# single_task_rows=0 forces the range-partitioned path; the default takes the
+# one-task path for these small frames.
+PATHS = [0, 1_000_000]
+
+
+@pytest.mark.parametrize("single_task_rows", PATHS)
 @pytest.mark.parametrize("parts", [1, 3, 11])
-def test_distributed_ntile_equals_window_ntile(spark, parts):
+def test_distributed_ntile_equals_window_ntile(spark, parts, single_task_rows):
     rng = random.Random(parts)
     # Heavy ties: a third of the rows share the value 0, some are NULL.
     values = [0.0 if rng.random() < 0.33 else (None if rng.random() < 0.05 else float(rng.randint(0, 50)))
               for _ in range(3000)]
     df = window_ntile(frame(spark, values)).repartition(parts)
-    got = percentile_buckets(df, "value", "bucket", ["vehicle_id", "trip_id"])
+    got = percentile_buckets(df, "value", "bucket", ["vehicle_id", "trip_id"], single_task_rows=single_task_rows)
     assert got.where(~F.col("bucket").eqNullSafe(F.col("expected"))).count() == 0
     assert got.count() == 3000
 
 
-def test_global_rank_is_a_permutation(spark):
+@pytest.mark.parametrize("single_task_rows", PATHS)
+def test_global_rank_is_a_permutation(spark, single_task_rows):
     df = frame(spark, [float(i % 13) for i in range(1000)]).repartition(5)
-    ranked = global_rank(df, ["value", "vehicle_id", "trip_id"], rank_col="r")
+    ranked = global_rank(df, ["value", "vehicle_id", "trip_id"], rank_col="r", single_task_rows=single_task_rows)
     ranks = sorted(r["r"] for r in ranked.select("r").collect())
     assert ranks == list(range(1, 1001))
 
@@ -91,15 +98,18 @@ def test_approx_quantiles_all_null(spark):
     assert len(q) == 99 and q["value"].isna().all()
 
 
-def test_hot_group_of_copies(spark):
+@pytest.mark.parametrize("single_task_rows", PATHS)
+def test_hot_group_of_copies(spark, single_task_rows):
     # One made-up row copied 5000 times among 2000 other rows; small chunks
     # force the spread-out expansion path.
     hot = [(1.0, 3, "t-hot")] * 5000
     rest = [(float(i % 40), i % 7, f"t{i:05d}") for i in range(2000)]
     df = spark.createDataFrame(hot + rest, "value DOUBLE, vehicle_id BIGINT, trip_id STRING").repartition(6)
-    ranked = global_rank(df, ["value", "vehicle_id", "trip_id"], rank_col="r", chunk_rows=700)
+    ranked = global_rank(df, ["value", "vehicle_id", "trip_id"], rank_col="r", chunk_rows=700,
+                         single_task_rows=single_task_rows)
     assert sorted(r["r"] for r in ranked.select("r").collect()) == list(range(1, 7001))
-    got = percentile_buckets(window_ntile(df), "value", "bucket", ["vehicle_id", "trip_id"])
+    got = percentile_buckets(window_ntile(df), "value", "bucket", ["vehicle_id", "trip_id"],
+                             single_task_rows=single_task_rows)
     # Copies are interchangeable: compare bucket counts per distinct row.
     per_row = got.groupBy("value", "vehicle_id", "trip_id", "bucket").count()
     expected = window_ntile(df).groupBy("value", "vehicle_id", "trip_id", F.col("expected").alias("bucket")).count()

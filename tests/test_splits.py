@@ -26,9 +26,13 @@ def test_split_is_disjoint_complete_and_stable(spark):
     a = {(r["vehicle_id"], r["trip_id"]): r["split"] for r in stratified_split(df.repartition(1)).collect()}
     b = {(r["vehicle_id"], r["trip_id"]): r["split"] for r in stratified_split(df.repartition(9).orderBy(F.rand(3))).collect()}
     assert a == b
+    # The range-partitioned ranking assigns the same rows.
+    c = {(r["vehicle_id"], r["trip_id"]): r["split"]
+         for r in stratified_split(df.repartition(4), single_task_rows=0).collect()}
+    assert c == a
     assert len(a) == df.where(F.col("aggressiveness_score").isNotNull()).count()
-    c = {(r["vehicle_id"], r["trip_id"]): r["split"] for r in stratified_split(df, seed=1).collect()}
-    assert c != a
+    d = {(r["vehicle_id"], r["trip_id"]): r["split"] for r in stratified_split(df, seed=1).collect()}
+    assert d != a
 
 
 def test_strata_share_ties(spark):

@@ -1,8 +1,9 @@
-"""Global ranking and percentile buckets without a single-partition window.
+"""Global ranking and percentile buckets that scale past one task.
 
-A window with no PARTITION BY sorts the whole table in one task.  Here the
-distinct rows are range-partitioned on the full ordering key instead, sorted
-inside each partition, and numbered with ``monotonically_increasing_id``
+A window with no PARTITION BY sorts the whole table in one task; that is
+used only below a checked row bound.  Above it the distinct rows are
+range-partitioned on the full ordering key instead, sorted inside each
+partition, and numbered with ``monotonically_increasing_id``
 (partition index in the upper bits, position in the partition in the lower
 33 bits).  The numbered rows are checkpointed so the partition sizes and the
 positions come from one fixed materialisation; the sizes (one row per
@@ -29,7 +30,7 @@ def _col(c) -> Column:
 
 def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
                 count_col: str = "_n", count_of: str | None = None,
-                chunk_rows: int = 100_000) -> DataFrame:
+                chunk_rows: int = 100_000, single_task_rows: int = 1_000_000) -> DataFrame:
     """Add the 1-based position of each row in ascending ``order``.
 
     NULLs of the leading column sort last.  ``count_col`` holds the total
@@ -38,16 +39,43 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
 
     Identical rows are first collapsed into one row with a copy count (with
     map-side combining, so even a group of copies holding a large share of
-    the input shrinks before any shuffle).  The distinct rows are ranked by
-    the sizes of their range partitions; within a partition a running sum of
-    copy counts gives each row its first position.  Copies are re-emitted in
-    chunks of at most ``chunk_rows``; the chunks of large groups are spread
-    over tasks before they are expanded.
+    the input shrinks before any shuffle) and checkpointed.  If there are at
+    most ``single_task_rows`` distinct rows, one sorted task gives each its
+    first position (a running sum of copy counts); above that bound the
+    distinct rows are ranked by the sizes of their range partitions.  Copies
+    are re-emitted in chunks of at most ``chunk_rows``; the chunks of large
+    groups are spread over tasks before they are expanded.
     """
     checkpoint_dir(df.sparkSession)
     columns = df.columns
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    sort_cols = [F.col(c).asc_nulls_last() for c in order]
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
+    counted = F.col("_copies") if count_of is None else F.when(F.col(count_of).isNotNull(), F.col("_copies"))
+    if distinct.count() <= single_task_rows:
+        placed = _place_in_one_task(distinct, order, counted, count_col)
+    else:
+        placed = _place_by_ranges(distinct, order, counted, count_col)
+    return _expand_copies(placed.select(*columns, count_col, "_start", "_copies"),
+                          columns, count_col, rank_col, chunk_rows)
+
+
+def _sort_cols(order: list[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in order]
+
+
+def _place_in_one_task(distinct: DataFrame, order: list[str], counted: Column, count_col: str) -> DataFrame:
+    """First position of each distinct row from one sorted pass (bounded input)."""
+    before = Window.orderBy(*_sort_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
+    return distinct.select(
+        "*",
+        (F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)).alias("_start"),
+        F.coalesce(F.sum(counted).over(everything), F.lit(0)).alias(count_col),
+    )
+
+
+def _place_by_ranges(distinct: DataFrame, order: list[str], counted: Column, count_col: str) -> DataFrame:
+    """First position of each distinct row from range partitions and their sizes."""
+    sort_cols = _sort_cols(order)
     staged = (distinct.repartitionByRange(*sort_cols)
                       .sortWithinPartitions(*sort_cols)
                       .withColumn("_mid", F.monotonically_increasing_id()))
@@ -57,7 +85,6 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
     ).drop("_mid")
-    counted = F.col("_copies") if count_of is None else F.when(F.col(count_of).isNotNull(), F.col("_copies"))
     sizes = staged.groupBy("_part").agg(F.sum("_copies").alias("_size"), F.sum(counted).alias("_counted"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
@@ -69,10 +96,14 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
     # Each range partition holds a bounded share of the distinct rows.
     prior = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the ranked data: a bounded broadcast.
-    placed = (staged.withColumn("_prior", F.coalesce(F.sum("_copies").over(prior), F.lit(0)))
-                    .join(F.broadcast(offsets), on="_part", how="inner")
-                    .withColumn("_start", F.col("_offset") + F.col("_prior") + F.lit(1))
-                    .select(*columns, count_col, "_start", "_copies"))
+    return (staged.withColumn("_prior", F.coalesce(F.sum("_copies").over(prior), F.lit(0)))
+                  .join(F.broadcast(offsets), on="_part", how="inner")
+                  .withColumn("_start", F.col("_offset") + F.col("_prior") + F.lit(1)))
+
+
+def _expand_copies(placed: DataFrame, columns: list[str], count_col: str, rank_col: str,
+                   chunk_rows: int) -> DataFrame:
+    """One row per copy, ranks _start .. _start + _copies - 1, large groups in chunks."""
     chunk = F.lit(int(chunk_rows))
     small = placed.where(F.col("_copies") <= chunk).select(
         *columns, count_col, F.col("_start").alias("_first"), F.col("_copies").alias("_len"))
@@ -104,7 +135,7 @@ def ntile_of_rank(rank, n, k) -> Column:
 
 
 def percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list[str],
-                       k: int = 100) -> DataFrame:
+                       k: int = 100, single_task_rows: int = 1_000_000) -> DataFrame:
     """Exact equal-count buckets of ``value`` over all rows of ``df``.
 
     Rows with a non-NULL value are ordered by (value, *keys); NULL values get
@@ -113,7 +144,8 @@ def percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list[str],
     on every run; identical copies take consecutive buckets.
     """
     rest = [c for c in df.columns if c not in (value, *keys)]
-    ranked = global_rank(df, [value, *keys, *rest], rank_col="_r", count_col="_nn", count_of=value)
+    ranked = global_rank(df, [value, *keys, *rest], rank_col="_r", count_col="_nn", count_of=value,
+                         single_task_rows=single_task_rows)
     return (ranked.withColumn(bucket, F.when(F.col(value).isNotNull(),
                                              ntile_of_rank("_r", "_nn", k)))
                   .drop("_r", "_nn"))

@@ -45,7 +45,7 @@ def _valid_cut(n):
 
 
 def stratified_split(df: DataFrame, label: str = LABEL, seed: int = DEFAULT_SEED,
-                     keys: list[str] | None = None) -> DataFrame:
+                     keys: list[str] | None = None, single_task_rows: int = 1_000_000) -> DataFrame:
     """All labelled rows of ``df`` with ``stratum`` and ``split`` columns added.
 
     Within a stratum of n rows, exactly ceil(0.6 n) are train,
@@ -61,7 +61,8 @@ def stratified_split(df: DataFrame, label: str = LABEL, seed: int = DEFAULT_SEED
     # Rows of one trip that differ elsewhere are ordered by their other
     # columns, so every run assigns them the same way.
     rest = [c for c in hashed.columns if c not in ("stratum", "_h", *key_cols)]
-    ranked = global_rank(hashed, ["stratum", "_h", *key_cols, *rest], rank_col="_r", count_col="_all")
+    ranked = global_rank(hashed, ["stratum", "_h", *key_cols, *rest], rank_col="_r", count_col="_all",
+                         single_task_rows=single_task_rows)
     sizes = (score_histogram(labelled, label).groupBy("stratum").agg(F.sum("trips").alias("_n")))
     before = Window.orderBy("stratum").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("stratum", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
