@@ -118,11 +118,13 @@ def fit(train: DataFrame, features: list[str] | None = None, params: BoostParams
     spark = train.sparkSession
     checkpoint_dir(spark)  # lets the booster cut its lineage
     rows = train.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
-    # Boosting runs several small jobs per round; spread the rows over the
-    # cores (a few hundred rows per task at least) so each job runs wide.
+    # Boosting runs several small jobs per round over its input; spread the
+    # rows over the cores (a few hundred rows per task at least) and
+    # materialise them once, so no round re-runs the shuffle that spreads them.
     n = rows.count()
     parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // 250)))
-    pipeline = build_pipeline(feats, p).fit(rows.repartition(parts))
+    spread = rows.repartition(parts).checkpoint(eager=True)
+    pipeline = build_pipeline(feats, p).fit(spread)
     return TrainedModel(pipeline, feats, p)
 
 
