@@ -59,14 +59,14 @@ class ByteNetwork:
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         return np.concatenate([_softmax(self.maxima(rows[i:i + BATCH])[0] @ self.out) for i in range(0, len(rows), BATCH)])
 
-    def fit(self, rows: np.ndarray, labels: np.ndarray, epochs: int = 8, rate: float = 0.01, seed: int = 4) -> "ByteNetwork":
+    def fit(self, rows: np.ndarray, labels: np.ndarray, steps: int = 700, rate: float = 0.01, seed: int = 4) -> "ByteNetwork":
         """Adam on the cross-entropy; the gradient reaches a filter only at the place of its maximum."""
         rng = np.random.default_rng(seed)
         parts = [*self.tables, self.out]
         means, squares, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
-        for _ in range(epochs):
+        while step < steps:
             order = rng.permutation(len(rows))
-            for start in range(0, len(rows), BATCH):
+            for start in range(0, min(len(rows), (steps - step) * BATCH), BATCH):
                 chosen = order[start:start + BATCH]
                 hidden, places = self.maxima(rows[chosen], places_too=True)
                 error = _softmax(hidden @ self.out)
