@@ -18,6 +18,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_by_hash(rows: DataFrame, column: str, most: int, total: int) -> DataFrame:
+    """``most`` of the ``total`` rows, or all if there are fewer, picked by a hash of ``column``.
+
+    Rows are thinned out by their hash first, so that tasks send about three times ``most`` rows to be sorted.
+    """
+    share = min(1.0, 3 * most / max(1, total))
+    kept = rows.where(F.pmod(F.xxhash64(column), F.lit(2**31)) <= int(share * 2**31))
+    return kept.orderBy(F.xxhash64(column), column).limit(most)
+
+
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """From frames sorted by ``keys``, yield frames that hold whole groups, with the bounds of each group."""
     rest = None

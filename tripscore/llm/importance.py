@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tripscore.llm.groups import sample_by_hash
 from tripscore.llm.words import WordHashes, mixed, text_slices
 from tripscore.operators.numbering import number_rows
 
@@ -27,7 +28,8 @@ def log_ratios(docs: DataFrame, good_ids: DataFrame, most: int = 20_000) -> np.n
     All documents are counted.  The good ones are those of ``good_ids`` (doc_id), or ``most`` of them
     picked by hash if there are more; that bound lets them be broadcast.
     """
-    picked = good_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("good", F.lit(True))
+    good_ids = good_ids.select("doc_id").distinct()
+    picked = sample_by_hash(good_ids, "doc_id", most, good_ids.count()).withColumn("good", F.lit(True))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, every, good = WordHashes(), np.zeros(2**BITS, np.int64), np.zeros(2**BITS, np.int64)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tripscore.llm.groups import sample_by_hash
 from tripscore.llm.words import text_slices
 
 #: Bytes in a window, and how many windows make a batch.
@@ -101,8 +102,8 @@ def train(labelled: DataFrame, most: int = 1500) -> ByteNetwork | None:
     """
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - WINDOW) * (F.pmod(F.xxhash64("text"), F.lit(100)) / 100)).cast("int"))
     usable = labelled.where("text is not null and lang is not null").select("lang", F.substring("text", middle, F.lit(WINDOW)).alias("text"))
-    texts = [(lang, text) for (lang, *_) in usable.select("lang").distinct().orderBy("lang").collect()
-             for (text,) in usable.where(F.col("lang") == lang).select("text").orderBy(F.xxhash64("text"), "text").limit(most).collect()]
+    texts = [(lang, text) for lang, count in usable.groupBy("lang").count().orderBy("lang").collect()
+             for (text,) in sample_by_hash(usable.where(F.col("lang") == lang).select("text"), "text", most, count).collect()]
     texts = [(lang, windows(text)[:1]) for lang, text in texts if any(map(str.isalpha, text))]
     if not texts:
         return None
