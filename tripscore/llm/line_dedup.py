@@ -93,9 +93,13 @@ def simhashes(words: list[np.ndarray]) -> np.ndarray:
     """
     if not words:
         return np.empty(0, dtype=np.uint64)
-    bits = np.unpackbits(np.concatenate(words).view(np.uint8).reshape(-1, 8), axis=1)
     sizes = np.array([len(w) for w in words])
-    ones = np.add.reduceat(bits, np.r_[0, np.cumsum(sizes)[:-1]], axis=0, dtype=np.int32)
+    # eight one-byte counters are added at once as one 64-bit number, over up to 255 words so that none overflows
+    counters = np.unpackbits(np.concatenate(words).view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    parts = -(-sizes // 255)
+    first = np.r_[0, np.cumsum(parts)[:-1]]
+    starts = np.repeat(np.r_[0, np.cumsum(sizes)[:-1]] - 255 * first, parts) + 255 * np.arange(parts.sum())
+    ones = np.add.reduceat(np.add.reduceat(counters, starts, axis=0).view(np.uint8), first, axis=0, dtype=np.int32)
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint64).ravel()
 
 
@@ -208,7 +212,7 @@ def _linked_lines(lines: list[str], pairs: np.ndarray, similarity: float) -> np.
 
 
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
-    """1 - Levenshtein distance / length of the longer; 0 if the lengths alone rule ``least`` out.
+    """1 - Levenshtein distance / length of the longer; 0 as soon as ``least`` can't be reached any more.
 
     The columns of the distance table are kept as bits of two whole numbers (Myers 1999, Hyyro 2003), so
     that a step costs a few operations on numbers of as many bits as the line has characters.
@@ -223,11 +227,14 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
         where[letter] = where.get(letter, 0) | 1 << place
     full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
     up, down, distance = full, 0, len(a)
-    for letter in b:
+    most = (1 - least) * longest + 1e-9
+    for ahead, letter in zip(range(len(b) - 1, -1, -1), b):
         match = where.get(letter, 0)
         diagonal = (((match & up) + up) ^ up) | match | down
         right, left = down | (full & ~(diagonal | up)), up & diagonal
         distance += bool(right & last) - bool(left & last)
         right, left = (right << 1 | 1) & full, (left << 1) & full
         up, down = left | (full & ~(diagonal | right)), right & diagonal
+        if distance - ahead > most:  # each letter ahead lowers the distance by one at most
+            return 0.0
     return 1 - distance / longest
