@@ -91,7 +91,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "edges")
-    before = None
+    content = lambda pairs: pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    before = content(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("least"))
@@ -101,7 +102,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = edges.groupBy("a").agg(F.min("b").alias("least"))
         edges = stored(edges.join(lowest, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                        .union(lowest.select("a", F.col("least").alias("b"))).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = content(edges)
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select(F.col("b"), F.col("b")).distinct())

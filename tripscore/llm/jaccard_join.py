@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -86,32 +87,33 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, key binary, sketch binary")
 
 
-def _candidates(texts: DataFrame, runs: int, least: float, bucket_rows: int, depth: int = 12) -> DataFrame:
-    """Pairs (a, b) that connect all texts which meet in a small bucket and have similar sketches."""
+def _candidates(texts: DataFrame, runs: int, least: float, bucket_rows: int, depth: int = 6) -> DataFrame:
+    """Pairs (a, b) that connect all texts which meet in a small bucket and have similar sketches.
+
+    A bucket that is still large after ``depth`` splits holds texts that agree in all the tokens drawn; they
+    are taken to belong together and left to the exact comparison.
+    """
     def next_path(path):
         place = F.pmod(path, F.lit(SKETCH)).cast("int") * 4 + 1
         return F.xxhash64(path, F.substring("sketch", place, F.lit(4)))
 
     sketches = texts.select("copy_id", "sketch")
-    open_rows = (sketches.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
-                 .select("copy_id", next_path(F.xxhash64("run")).alias("path")))
-    found = []
-    for level in range(1, depth + 1):
-        open_rows = stored(open_rows, "paths")
-        sizes = stored(open_rows.groupBy("path").count().where("count > 1"), "sizes")
-        small = open_rows.join(sizes.where(F.col("count") <= bucket_rows), "path").select("path", "copy_id")
-        found.append(_compare_sketches(small.join(sketches, "copy_id"), least))
-        large = sizes.where(F.col("count") > bucket_rows)
-        if large.isEmpty():
+    rows = (sketches.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
+            .select("copy_id", next_path(F.xxhash64("run")).alias("path")))
+    buckets = []
+    for level in range(depth):
+        shared = rows.groupBy("path").count().where("count > 1")
+        rows = rows.join(shared, "path")
+        rows = stored(rows if level else rows.join(sketches, "copy_id"), "buckets")
+        buckets.append(rows.where(F.col("count") <= bucket_rows).select("path", "copy_id", "sketch"))
+        rows = rows.where(F.col("count") > bucket_rows)
+        if rows.isEmpty():
             break
-        if level == depth:  # the texts of such a bucket agree in all the tokens drawn: they belong together
-            found.append(open_rows.join(large, "path").join(open_rows.groupBy("path").agg(F.min("copy_id").alias("b")), "path")
-                         .select(F.col("copy_id").alias("a"), "b"))
-        open_rows = open_rows.join(large, "path").join(sketches, "copy_id").select("copy_id", next_path(F.col("path")).alias("path"))
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
-    return links
+        if level < depth - 1:
+            rows = rows.select("copy_id", "sketch", next_path(F.col("path")).alias("path"))
+    links = _compare_sketches(reduce(DataFrame.union, buckets), least)
+    first = rows.groupBy("path").agg(F.min("copy_id").alias("b"))
+    return links.union(rows.join(first, "path").select(F.col("copy_id").alias("a"), "b"))
 
 
 def _compare_sketches(buckets: DataFrame, least: float) -> DataFrame:
