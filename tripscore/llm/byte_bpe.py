@@ -13,7 +13,7 @@ import regex
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
-from tripscore.llm.words import text_slices
+from tripscore.llm.words import Remembered, text_slices
 
 #: The pattern that cuts a text into pieces for these rank files; merges never cross a piece.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,8 +30,8 @@ _WIDE_SPACE = re.compile(r"\s | \s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-class TextEncoder(dict):
-    """Ids of texts as little-endian 32-bit integers; ids of up to ``limit`` words are remembered.
+class TextEncoder(Remembered):
+    """Ids of texts as little-endian 32-bit integers; those of frequent words are remembered.
 
     No piece of the split pattern reaches over a single space between other characters except as its
     first character, so a text is cut there first, and the key of an entry is what follows the space.
@@ -42,13 +42,13 @@ class TextEncoder(dict):
     shorter ones, and a place from which no token fits is never tried again, which keeps the work linear.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 300_000):
-        super().__init__()
-        self.ranks, self.limit, self.pieces = ranks, limit, regex.compile(pattern).findall
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        super().__init__(lambda word: self.encode_pieces(" " + word))
+        self.ranks, self.pieces = ranks, regex.compile(pattern).findall
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.apart = _Remembered(lambda pair: self.stays_apart(*pair), limit)
-        self.shorter = _Remembered(self.next_shorter, len(ranks))
-        self.halves = _Remembered(self.split, len(ranks))
+        self.apart = Remembered(lambda pair: self.stays_apart(*pair))
+        self.shorter = Remembered(self.next_shorter, len(ranks))
+        self.halves = Remembered(self.split, len(ranks))
         self.found = ahocorasick.Automaton()
         for token in ranks:  # the automaton takes text: each byte becomes the Latin-1 character of that number
             self.found.add_word(token.decode("latin-1"), (len(token) - 1, token))
@@ -58,13 +58,6 @@ class TextEncoder(dict):
         first, *rest = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
         return b"".join([self.encode_pieces(first), *map(self.__getitem__, rest)])
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode_pieces(" " + word)
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = ids
-        return ids
-
     def encode_pieces(self, text: str) -> bytes:
         return b"".join([self.ids[token] for piece in self.pieces(text) for token in self.tokens(piece.encode())])
 
@@ -136,21 +129,6 @@ class TextEncoder(dict):
         return parts
 
 
-class _Remembered(dict):
-    """Results of a function of one value; once there are ``limit`` of them they are forgotten together."""
-
-    def __init__(self, function, limit: int):
-        super().__init__()
-        self.function, self.limit = function, limit
-
-    def __missing__(self, value):
-        result = self.function(value)
-        if len(self) >= self.limit:
-            self.clear()
-        self[value] = result
-        return result
-
-
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """doc_id and ``tokens``, the ids of the whole text without special tokens.
 

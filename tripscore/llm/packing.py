@@ -3,42 +3,51 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from tripscore.llm.groups import stored
-from tripscore.llm.words import text_slices
+from tripscore.llm.words import Remembered, text_slices
 from tripscore.operators.numbering import number_rows
 
 WINDOW = 2048
+#: The tokenizer's own split: contractions, runs of letters, single digits, runs of other signs.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Bytes that aren't printable characters of Latin-1 are written as the characters from number 256 on.
+_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173))}
 #: Closes each document; also the only id of a document without words.
 END_ID = 1
 
 
-class WordIds(dict):
-    """Little-endian 32-bit ids of what stands between spaces, up to ``limit`` of them remembered.
+class WordIds(Remembered):
+    """Little-endian 32-bit ids of what stands between spaces, as the tokenizer would give for the whole text.
 
-    The tokenizer drops white space, so no id reaches over a space.
+    The tokenizer drops white space, so no id reaches over a space.  Its normaliser, split and vocabulary
+    are applied one after the other, which takes a fraction of the time of its general ``encode``.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
-        super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(self.encode)
+        self.normal, self.model = tokenizer.normalizer.normalize_str, tokenizer.model
+        self.split = regex.compile(_WORDS).findall
+        self.pieces = Remembered(lambda piece: array("I", [token.id for token in self.model.tokenize(_as_letters(piece))]).tobytes())
 
-    def add(self, words: set[str]) -> None:
-        """Encode the words not yet known, all at once."""
-        new = [word for word in words if word not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+    def encode(self, word: str) -> bytes:
+        word = word.lower() if word.isascii() else self.normal(word)
+        return b"".join(map(self.pieces.__getitem__, self.split(word)))
+
+
+def _as_letters(piece: str) -> str:
+    """The UTF-8 bytes of a piece as the printable characters that stand for them in byte-level vocabularies."""
+    return piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(_LETTERS)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, keep_ids: bool = True) -> DataFrame:
@@ -54,14 +63,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, keep_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True
         known, end = WordIds(tokenizer), END_ID.to_bytes(4, "little")
         for batch in text_slices(batches, most_bytes=2_000_000):
-            texts = [(text or "").split(" ") for text in batch.column("text").to_pylist()]
-            known.add(set().union(*texts))
             rows: list[tuple] = []
-            for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts):
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = b"".join(map(known.__getitem__, (text or "").split(" "))) + end
                 for start in range(0, len(ids), 4 * window):
                     piece = ids[start:start + 4 * window]
                     rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))

@@ -27,20 +27,35 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, end - start)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word; hashes of up to ``limit`` words are remembered, then forgotten together."""
+class Remembered(dict):
+    """Results of a function of one value, so that frequent words are worked out once.
 
-    def __init__(self, limit: int = 200_000):
+    Once there are ``limit`` results, they are set aside as the older ones and the former older ones are
+    forgotten; an older result that is asked for again comes back.  So at most twice ``limit`` are held.
+    """
+
+    def __init__(self, function, limit: int = 150_000):
         super().__init__()
-        self.limit = limit
+        self.function, self.limit, self.older = function, limit, {}
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, value):
+        result = self.older.get(value)
+        if result is None:
+            result = self.function(value)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+        self[value] = result
+        return result
+
+
+class WordHashes(Remembered):
+    """64-bit hash of each word."""
+
+    def __init__(self):
+        super().__init__(xxhash.xxh3_64_intdigest)
 
-    def of(self, words: list[str]) -> np.ndarray:
+    def of(self, words) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
