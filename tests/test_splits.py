@@ -28,7 +28,7 @@ def test_split_is_disjoint_complete_and_stable(spark):
     assert a == b
     # The range-partitioned ranking assigns the same rows.
     c = {(r["vehicle_id"], r["trip_id"]): r["split"]
-         for r in stratified_split(df.repartition(4), single_task_rows=0).collect()}
+         for r in stratified_split(df.repartition(4)).collect()}
     assert c == a
     assert len(a) == df.where(F.col("aggressiveness_score").isNotNull()).count()
     d = {(r["vehicle_id"], r["trip_id"]): r["split"] for r in stratified_split(df, seed=1).collect()}

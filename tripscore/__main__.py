@@ -13,6 +13,7 @@ that way, or a local one otherwise.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from tripscore.plans import jobs, upsert
 
@@ -47,13 +48,13 @@ JOBS = {
 }
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def _value(job, name: str, text: str):
+    """``text`` as the type that the job declares for the parameter; ids given as text stay text."""
+    declared = inspect.signature(job).parameters
+    if name not in declared:
+        raise SystemExit(f"the job has no parameter '{name}'")
+    kind = str(declared[name].annotation)
+    return int(text) if "int" in kind else float(text) if "float" in kind else text
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -78,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = active if active is not None else build_session(args.master or "local[*]")
     configure(spark)
     params = dict(p.split("=", 1) for p in args.param)
-    result = JOBS[args.job](spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
+    result = JOBS[args.job](spark, args.data_dir, **{k: _value(JOBS[args.job], k, v) for k, v in params.items()})
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

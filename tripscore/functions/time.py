@@ -27,8 +27,9 @@ def epoch_ntz() -> Column:
 
 
 def epoch_seconds_to_ntz(seconds) -> Column:
-    """Integer epoch seconds as a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", _col(seconds).cast("long"), epoch_ntz())
+    """Integer epoch seconds as a UTC wall-clock TIMESTAMP_NTZ; NULL outside the years 1 to 9999."""
+    whole = _col(seconds).cast("long")
+    return F.when(whole.between(-62_135_596_800, 253_402_300_799), F.timestamp_add("SECOND", whole, epoch_ntz()))
 
 
 def micros_between(start, end) -> Column:

@@ -30,7 +30,7 @@ def _col(c) -> Column:
 
 def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
                 count_col: str = "_n", count_of: str | None = None,
-                chunk_rows: int = 100_000, single_task_rows: int = 1_000_000) -> DataFrame:
+                chunk_rows: int = 100_000) -> DataFrame:
     """Add the 1-based position of each row in ascending ``order``.
 
     NULLs of the leading column sort last.  ``count_col`` holds the total
@@ -39,10 +39,8 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
 
     Identical rows are first collapsed into one row with a copy count (with
     map-side combining, so even a group of copies holding a large share of
-    the input shrinks before any shuffle) and checkpointed.  If there are at
-    most ``single_task_rows`` distinct rows, one sorted task gives each its
-    first position (a running sum of copy counts); above that bound the
-    distinct rows are ranked by the sizes of their range partitions.  Copies
+    the input shrinks before any shuffle) and checkpointed.  The distinct rows
+    are then ranked by the sizes of their range partitions.  Copies
     are re-emitted in chunks of at most ``chunk_rows``; the chunks of large
     groups are spread over tasks before they are expanded.
     """
@@ -50,10 +48,7 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
     columns = df.columns
     distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
     counted = F.col("_copies") if count_of is None else F.when(F.col(count_of).isNotNull(), F.col("_copies"))
-    if distinct.count() <= single_task_rows:
-        placed = _place_in_one_task(distinct, order, counted, count_col)
-    else:
-        placed = _place_by_ranges(distinct, order, counted, count_col)
+    placed = _place_by_ranges(distinct, order, counted, count_col)
     return _expand_copies(placed.select(*columns, count_col, "_start", "_copies"),
                           columns, count_col, rank_col, chunk_rows)
 
@@ -62,17 +57,6 @@ def _sort_cols(order: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order]
 
 
-def _place_in_one_task(distinct: DataFrame, order: list[str], counted: Column, count_col: str) -> DataFrame:
-    """First position of each distinct row from one sorted pass (bounded input)."""
-    before = Window.orderBy(*_sort_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
-    return distinct.select(
-        "*",
-        (F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)).alias("_start"),
-        F.coalesce(F.sum(counted).over(everything), F.lit(0)).alias(count_col),
-    )
-
-
 def _place_by_ranges(distinct: DataFrame, order: list[str], counted: Column, count_col: str) -> DataFrame:
     """First position of each distinct row from range partitions and their sizes."""
     sort_cols = _sort_cols(order)
@@ -135,7 +119,7 @@ def ntile_of_rank(rank, n, k) -> Column:
 
 
 def percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list[str],
-                       k: int = 100, single_task_rows: int = 1_000_000) -> DataFrame:
+                       k: int = 100) -> DataFrame:
     """Exact equal-count buckets of ``value`` over all rows of ``df``.
 
     Rows with a non-NULL value are ordered by (value, *keys); NULL values get
@@ -144,8 +128,7 @@ def percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list[str],
     on every run; identical copies take consecutive buckets.
     """
     rest = [c for c in df.columns if c not in (value, *keys)]
-    ranked = global_rank(df, [value, *keys, *rest], rank_col="_r", count_col="_nn", count_of=value,
-                         single_task_rows=single_task_rows)
+    ranked = global_rank(df, [value, *keys, *rest], rank_col="_r", count_col="_nn", count_of=value)
     return (ranked.withColumn(bucket, F.when(F.col(value).isNotNull(),
                                              ntile_of_rank("_r", "_nn", k)))
                   .drop("_r", "_nn"))

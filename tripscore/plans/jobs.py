@@ -40,7 +40,7 @@ from tripscore.plans.registry import load, save_versioned
 from tripscore.plans.scoring import json_responses, score_features, score_summary
 from tripscore.plans.summary import summary_job, summary_sql_job
 from tripscore.plans.tables import Sources
-from tripscore.plans.training import (
+from tripscore.plans.training import (data_state, 
     append_run_metrics,
     report_curve,
     fitted_model,
@@ -339,7 +339,7 @@ _SHARED_MODELS: dict[tuple, str] = {}
 
 def shared_model_path(spark: SparkSession, data_dir: str) -> str:
     """Path of a saved model trained on ``data_dir`` (saved once per application)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, data_state(spark, data_dir))
     if key not in _SHARED_MODELS:
         model = fitted_model(spark, data_dir)
         _SHARED_MODELS[key] = save_versioned(spark, model, work_path(spark, "models"), "aggressiveness")
@@ -444,7 +444,9 @@ def scored_vehicle_trips(spark: SparkSession, data_dir: str, model_path: str | N
 def scored_single_trip(spark: SparkSession, data_dir: str, model_path: str | None = None,
                        vehicle_id: int | None = None, trip_id: str | None = None) -> DataFrame:
     """Predictions for one stored trip (default: the smallest summarised trip key)."""
-    if vehicle_id is None or trip_id is None:
+    if (vehicle_id is None) != (trip_id is None):
+        raise ValueError("name a trip by both vehicle_id and trip_id")
+    if vehicle_id is None:
         vehicle_id, trip_id = first_summary_key(spark, data_dir)
     model = load(spark, model_path or shared_model_path(spark, data_dir))
     return score_summary(model, _summary(spark, data_dir, vehicle_id=vehicle_id,

@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscore.sources.sinks import has_data
 from tripscore.plans.model import MISSING_HIGH, MISSING_LOW, TrainedModel
 
 REGISTRY_SCHEMA = ("version INT, model_path STRING, run_id STRING, features STRING, "
@@ -30,12 +31,12 @@ def _registry_path(root: str, name: str) -> str:
 
 
 def _next_version(spark: SparkSession, root: str, name: str) -> int:
-    try:
-        reg = spark.read.schema(REGISTRY_SCHEMA).parquet(_registry_path(root, name))
-        top = reg.agg(F.max("version")).first()[0]
-    except Exception:
-        top = None
-    return 1 if top is None else int(top) + 1
+    """One above the registered versions and above any folder that an unfinished save has left."""
+    top = registry(spark, root, name).agg(F.max("version")).first()[0] if has_data(spark, _registry_path(root, name)) else None
+    version = 1 if top is None else int(top) + 1
+    while has_data(spark, f"{root.rstrip('/')}/{name}/{version}/metadata", "text"):
+        version += 1
+    return version
 
 
 def save_versioned(spark: SparkSession, model: TrainedModel, root: str, name: str,

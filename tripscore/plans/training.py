@@ -30,9 +30,16 @@ _TABLES: dict[tuple, DataFrame] = {}
 _SPLITS: dict[tuple, DataFrame] = {}
 
 
+def data_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when a file of the training sources is added, removed or rewritten; reads no file's content."""
+    files = [f"{data_dir}/{name}.parquet" for name in ("trip", "drive", "accel")]
+    listed = spark.read.format("binaryFile").load(files).select("path", "modificationTime", "length")
+    return tuple(listed.agg(F.count("*"), F.sum("length"), F.sum(F.xxhash64("path", "modificationTime").cast("decimal(38,0)"))).first())
+
+
 def training_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table of ``data_dir``, checkpointed once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The training table of ``data_dir``, checkpointed once per application and state of its files."""
+    key = (spark.sparkContext.applicationId, data_dir, data_state(spark, data_dir))
     if key not in _TABLES:
         src = Sources(spark, data_dir)
         table = training_table(aggressiveness(trip_summary(src.trip(), src.drive(), src.accel())))
@@ -47,7 +54,7 @@ def training_frames(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     fixed rows and a lost executor does not re-run the ranking.
     """
     table = training_table_frame(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, seed)
+    key = (spark.sparkContext.applicationId, data_dir, data_state(spark, data_dir), seed)
     if key not in _SPLITS:
         _SPLITS[key] = stratified_split(table, seed=seed).checkpoint(eager=True)
     return table, _SPLITS[key]
@@ -58,7 +65,7 @@ def fitted_model(spark: SparkSession, data_dir: str, features: list[str] | None
     """The model fitted on the train split of ``data_dir`` (one fit per application)."""
     feats = tuple(FEATURES if features is None else features)
     p = params or M.BoostParams()
-    key = (spark.sparkContext.applicationId, data_dir, feats, repr(p))
+    key = (spark.sparkContext.applicationId, data_dir, data_state(spark, data_dir), feats, repr(p))
     if key not in _FITS:
         _, split = training_frames(spark, data_dir, p.seed)
         train = split.where(F.col("split") == "train")
@@ -109,7 +116,7 @@ def append_run_metrics(metrics: DataFrame, table_path: str) -> None:
 
 def run_metrics_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The metrics table at ``table_path``."""
-    return spark.read.parquet(table_path).select("run_id", "split", "metric", "value")
+    return spark.read.schema("run_id string, split string, metric string, value double").parquet(table_path)
 
 
 def training_job(spark: SparkSession, data_dir: str, run_id: str, model_root: str,

@@ -32,7 +32,7 @@ from tripscore.operators.features import scoring_features
 from tripscore.plans.tables import Sources
 from tripscore.schemas import DRIVE_SCHEMA, SUMMARY_COLUMNS, TRIP_KEYS, TRIP_SCHEMA
 from tripscore.session import work_path
-from tripscore.sources.sinks import replace_partitions
+from tripscore.sources.sinks import has_data, replace_partitions
 
 DEFAULT_BUCKETS = 64
 
@@ -64,11 +64,7 @@ class SummaryStore:
         return f"{self.path}/windows"
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
+        return has_data(self.spark, path)
 
     def summary(self) -> DataFrame:
         if not self._exists(self.summary_path):
@@ -84,9 +80,10 @@ class SummaryStore:
         replace_partitions(new_trip, self._samples("trip"), ["bucket", "batch"])
         replace_partitions(new_drive, self._samples("drive"), ["bucket", "batch"])
 
-        stored_trip = self.spark.read.parquet(self._samples("trip"))
-        stored_drive = self.spark.read.parquet(self._samples("drive")) if self._exists(self._samples("drive")) \
-            else self.spark.createDataFrame([], DRIVE_SCHEMA).withColumn("bucket", F.lit(0)).withColumn("batch", F.lit(""))
+        stored_trip, stored_drive = (
+            self.spark.read.parquet(self._samples(side)) if self._exists(self._samples(side))
+            else self.spark.createDataFrame([], schema).withColumn("bucket", F.lit(0)).withColumn("batch", F.lit(""))
+            for side, schema in (("trip", TRIP_SCHEMA), ("drive", DRIVE_SCHEMA)))
         this_batch = F.col("batch") == F.lit(batch)
         changed = (stored_trip.where(this_batch).select(*TRIP_KEYS, "bucket")
                    .unionByName(stored_drive.where(this_batch).select(*TRIP_KEYS, "bucket"))
@@ -189,11 +186,10 @@ class ScoreStore:
         if not touched:
             return
         keys = fresh.select(*TRIP_KEYS).distinct()
-        try:
+        old = fresh.limit(0)
+        if has_data(self.spark, self.path):
             old = (self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched))
                    .join(keys, TRIP_KEYS, "left_anti"))
-        except Exception:
-            old = fresh.limit(0)
         content = old.select(*fresh.columns).unionByName(fresh).checkpoint(eager=True)
         replace_partitions(content, self.path, ["bucket"])
 

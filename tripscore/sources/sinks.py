@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -31,3 +32,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as JSON lines (one object per line) under ``path``."""
     df.write.mode(mode).json(path)
+
+
+def has_data(spark, path: str, source: str = "parquet") -> bool:
+    """Whether files of that kind lie at ``path``; any error but their absence is raised."""
+    try:
+        spark.read.format(source).load(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
