@@ -139,7 +139,8 @@ def _compare_sketches(buckets: DataFrame, least: float) -> DataFrame:
 def _compare(docs: DataFrame, near: DataFrame, similarity: float, width: int, block_rows: int) -> DataFrame:
     """Exact links between the texts of each component of ``near``: counts per text, and a leader that connects."""
     members = near.select(F.col("node").alias("copy_id"), "component")
-    texts = docs.select(F.col("doc_id").alias("copy_id"), "text").join(members, "copy_id").dropDuplicates(["copy_id"])
+    # candidates grow with the corpus, so they are never broadcast
+    texts = docs.select(F.col("doc_id").alias("copy_id"), "text").join(members.hint("merge"), "copy_id").dropDuplicates(["copy_id"])
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
