@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tripscore.operators.features import scoring_features
 from tripscore.operators.telemetry import trip_summary
 from tripscore.plans import model as M
+from tripscore.plans.jobs import early_stopping_table
 from tripscore.plans.registry import ModelNotFoundError, load, registry, save_versioned
 from tripscore.plans.scoring import score_summary
 from tripscore.plans.tables import Sources
-from tripscore.plans.training import training_frames
+from tripscore.plans.training import fitted_model, training_frames, training_job
 from tripscore.schemas import LABEL
 
 # A short boost keeps these mechanism tests quick; the production default is
@@ -84,6 +85,34 @@ def test_first_rounds_match_curve(frames, quick_model):
     assert ((full["prediction"] - full[LABEL]) ** 2).mean() ** 0.5 == pytest.approx(curve[-1]["train_rmse"], rel=1e-9)
 
 
+def test_model_depends_on_the_rows_alone(frames, quick_model):
+    """Neither the order nor the partitions of the training rows matter."""
+    _, split = frames
+    train = split.where(F.col("split") == "train")
+    again = M.fit(train.repartition(7).sortWithinPartitions(F.desc("trip_id")), params=QUICK)
+    assert again.booster.toDebugString.split("\n", 1)[1] == quick_model.booster.toDebugString.split("\n", 1)[1]
+
+
+def test_nodes_see_the_wanted_share_of_features():
+    assert M.slots_per_node(10, 0.8076) == 11
+    assert M.slots_per_node(10, 1.0) == 20
+
+
+def test_early_stopping_saves_the_model_it_keeps(spark, sf001, tmp_path):
+    row = early_stopping_table(spark, sf001, patience=3, model_root=str(tmp_path), params=QUICK).first()
+    saved = registry(spark, str(tmp_path), "early_stopped").collect()
+    assert len(saved) == 1
+    assert load(spark, saved[0]["model_path"]).stages[-1].getNumTrees == row["best_round"]
+
+
+def test_training_job_fits_anew(spark, sf001, tmp_path):
+    few = M.BoostParams(rounds=2)
+    earlier = fitted_model(spark, sf001, params=few)
+    row = training_job(spark, sf001, "monday", str(tmp_path), params=few).first()
+    assert row["run_id"] == "monday" and row["n_train"] > row["n_test"] > 0
+    assert fitted_model(spark, sf001, params=few) is not earlier
+
+
 def test_patience_rule():
     assert M.patience_stop([5, 4, 3, 2, 1], 2) == (5, 5, 1)
     assert M.patience_stop([5, 4, 4.5, 4.2, 4.1, 3.9, 4.0, 4.0], 2) == (2, 4, 4)

@@ -124,3 +124,13 @@ def test_summary_from_csv_export_equals_parquet(spark, sf0001, tmp_path):
     a = trip_summary_table(spark, sf0001, str(tmp_path / "s1"), accel_path=export)
     b = trip_summary_table(spark, sf0001, str(tmp_path / "s2"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() > 0
+
+
+def test_long_columns_become_records_in_order(spark):
+    # A made-up payload: its columns are converted once, so that thousands of records take seconds.
+    n = 5000
+    payload = json.dumps({"vehicle_id": list(range(n)), "avg_velocity": [i / 2 for i in range(n)]})
+    requests = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), payload)],
+                                     "request_id BIGINT, received_at TIMESTAMP_NTZ, payload STRING")
+    rows = parse_json_requests(requests).orderBy("pos").collect()
+    assert [(r["pos"], r["vehicle_id"], r["avg_velocity"]) for r in rows] == [(i, i, i / 2) for i in range(n)]

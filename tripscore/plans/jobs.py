@@ -59,7 +59,7 @@ from tripscore.schemas import (
     SENSOR_FEATURES,
     TRIP_KEYS,
 )
-from tripscore.session import work_path
+from tripscore.session import checkpoint_dir, work_path
 from tripscore.sources.requests import parse_json_requests, rejected_requests
 from tripscore.sources.sinks import write_json_lines, write_table
 
@@ -299,7 +299,7 @@ def invalid_trip_id_table(spark: SparkSession, data_dir: str, quarantine_path: s
     tables = {"trip": src.trip(), "drive": src.drive(), "accel": src.accel()}
     base = quarantine_path or work_path(spark, "invalid_trip_ids")
     for name, df in tables.items():
-        audit.invalid_trip_id_rows(df).write.mode("errorifexists").parquet(f"{base}/{name}")
+        tables[name] = write_table(audit.invalid_trip_id_rows(df), f"{base}/{name}")
     return audit.invalid_trip_ids(tables)
 
 
@@ -318,7 +318,9 @@ def trips_without_brake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_brake_count_table(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Orphan brake-count rows with a reason, written to a quarantine table."""
     src = Sources(spark, data_dir)
-    orphans = audit.orphan_brake_counts(src.accel(), trip_aggregates(src.trip(), src.drive()))
+    checkpoint_dir(spark)
+    trips = trip_aggregates(src.trip(), src.drive()).select("trip_id", "max_velocity").checkpoint()  # used twice
+    orphans = audit.orphan_brake_counts(src.accel(), trips)
     return write_table(orphans, quarantine_path or work_path(spark, "orphan_brake_counts"))
 
 
@@ -375,28 +377,23 @@ def learning_curve_table(spark: SparkSession, data_dir: str, report_every: int =
     return curve
 
 
-def early_stopping_choice(spark: SparkSession, data_dir: str,
-                          patience: int | None = 10) -> tuple[int, int, float | None]:
-    """(best_round, stopped_round, best_valid_rmse) from the validation curve."""
-    curve = learning_curve_table(spark, data_dir)
-    valid = [r["valid_rmse"] for r in curve.orderBy("round").collect()]  # one value per round
-    return M.patience_stop(valid, patience)
-
+def early_stopping_table(spark: SparkSession, data_dir: str, patience: int | None = 10,
+                         model_root: str | None = None, params: M.BoostParams | None = None) -> DataFrame:
+    """Best and stopping round under the patience rule, with the best valid RMSE.
 
-def early_stopping_table(spark: SparkSession, data_dir: str, patience: int | None = 10) -> DataFrame:
-    """Best and stopping round under the patience rule, with the best valid RMSE."""
-    best, stopped, best_rmse = early_stopping_choice(spark, data_dir, patience)
+    The kept model has the first ``best_round`` rounds of the full fit and is saved as a new version.
+    """
+    _, split = training_frames(spark, data_dir)
+    train = split.where(F.col("split") == "train")
+    model = fitted_model(spark, data_dir, params=params)
+    curve = M.learning_curve(model, train, split.where(F.col("split") == "valid"))
+    valid = [r["valid_rmse"] for r in curve.orderBy("round").collect()]  # one value per round
+    best, stopped, best_rmse = M.patience_stop(valid, patience)
+    save_versioned(spark, M.first_rounds(model, train, best), model_root or work_path(spark, "models"), "early_stopped")
     return spark.createDataFrame([(best, stopped, best_rmse)],
                                  "best_round INT, stopped_round INT, best_valid_rmse DOUBLE")
 
 
-def early_stopped_model(spark: SparkSession, data_dir: str, patience: int | None = 10) -> M.TrainedModel:
-    """The model kept by the patience rule: the first best_round rounds of the full fit."""
-    best, _, _ = early_stopping_choice(spark, data_dir, patience)
-    _, split = training_frames(spark, data_dir)
-    return M.first_rounds(fitted_model(spark, data_dir), split.where(F.col("split") == "train"), best)
-
-
 def training_run(spark: SparkSession, data_dir: str, run_id: str = "run-1",
                  model_root: str | None = None, model_name: str = "aggressiveness") -> DataFrame:
     """Raw tables to a saved, versioned model and a metrics record (one summary row)."""

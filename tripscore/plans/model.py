@@ -80,6 +80,16 @@ def slot_columns(features: list[str]) -> list[str]:
     return [s for f in features for s in (f"{f}__lo", f"{f}__hi")]
 
 
+def slots_per_node(features: int, share: float) -> int:
+    """How many slots a tree node draws, so that it sees about ``share`` of the features in at least one slot."""
+    slots = 2 * features
+
+    def seen(drawn: int) -> float:
+        return 1 - (slots - drawn) * (slots - drawn - 1) / (slots * (slots - 1))
+
+    return min(range(slots, 0, -1), key=lambda drawn: abs(seen(drawn) - share))
+
+
 def build_pipeline(features: list[str] | None = None, params: BoostParams | None = None,
                    label: str = "label") -> Pipeline:
     """Unfitted pipeline: missing-value encoder, assembler, boosted trees."""
@@ -94,7 +104,7 @@ def build_pipeline(features: list[str] | None = None, params: BoostParams | None
         stepSize=p.learning_rate / 2.0,
         maxDepth=p.max_depth,
         subsamplingRate=p.row_sample,
-        featureSubsetStrategy=repr(p.feature_sample),
+        featureSubsetStrategy=str(slots_per_node(len(feats), p.feature_sample)),
         minInstancesPerNode=p.min_rows_per_leaf,
         maxBins=p.max_bins,
         seed=p.seed,
@@ -110,6 +120,11 @@ def build_pipeline(features: list[str] | None = None, params: BoostParams | None
     ])
 
 
+def training_tasks(rows: int) -> int:
+    """Tasks for a training table: 250 rows each at first, and 200,000 each once there are many."""
+    return max(1, min(-(-rows // 250), 32), -(-rows // 200_000))
+
+
 def fit(train: DataFrame, features: list[str] | None = None, params: BoostParams | None = None,
         label: str = LABEL) -> TrainedModel:
     """Fit on the labelled rows of ``train`` (label cast to DOUBLE)."""
@@ -118,12 +133,11 @@ def fit(train: DataFrame, features: list[str] | None = None, params: BoostParams
     spark = train.sparkSession
     checkpoint_dir(spark)  # lets the booster cut its lineage
     rows = train.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
-    # Boosting runs several small jobs per round over its input; spread the
-    # rows over the cores (a few hundred rows per task at least) and
-    # materialise them once, so no round re-runs the shuffle that spreads them.
-    n = rows.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // 250)))
-    spread = rows.repartition(parts).checkpoint(eager=True)
+    # Boosting runs several small jobs per round over its input, so the rows are spread and materialised once.
+    # Their places follow from the rows alone: the same data gives the same model on any number of cores.
+    places = [c for c in TRIP_KEYS if c in rows.columns] + feats + ["label"]
+    spread = (rows.repartition(training_tasks(rows.count()), *places).sortWithinPartitions(*places)
+              .checkpoint(eager=True))
     pipeline = build_pipeline(feats, p).fit(spread)
     return TrainedModel(pipeline, feats, p)
 

@@ -61,12 +61,12 @@ def training_frames(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 
 
 def fitted_model(spark: SparkSession, data_dir: str, features: list[str] | None = None,
-                 params: M.BoostParams | None = None) -> M.TrainedModel:
-    """The model fitted on the train split of ``data_dir`` (one fit per application)."""
+                 params: M.BoostParams | None = None, refit: bool = False) -> M.TrainedModel:
+    """The model fitted on the train split of ``data_dir``: shared within an application unless ``refit``."""
     feats = tuple(FEATURES if features is None else features)
     p = params or M.BoostParams()
     key = (spark.sparkContext.applicationId, data_dir, data_state(spark, data_dir), feats, repr(p))
-    if key not in _FITS:
+    if refit or key not in _FITS:
         _, split = training_frames(spark, data_dir, p.seed)
         train = split.where(F.col("split") == "train")
         _FITS[key] = M.fit(train, list(feats), p)
@@ -89,12 +89,12 @@ class EvaluationReport:
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, features: list[str] | None = None,
-                       params: M.BoostParams | None = None, report_every: int = 50,
+                       params: M.BoostParams | None = None, report_every: int = 50, refit: bool = False,
                        ) -> tuple[M.TrainedModel, EvaluationReport]:
     """Fit on train, log train/valid RMSE per round, evaluate on test."""
     p = params or M.BoostParams()
     _, split = training_frames(spark, data_dir, p.seed)
-    model = fitted_model(spark, data_dir, features, p)
+    model = fitted_model(spark, data_dir, features, p, refit)
     curve = M.learning_curve(model, split.where(F.col("split") == "train"),
                              split.where(F.col("split") == "valid"))
     report_curve(curve, report_every)
@@ -121,9 +121,9 @@ def run_metrics_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def training_job(spark: SparkSession, data_dir: str, run_id: str, model_root: str,
                  model_name: str = "aggressiveness", params: M.BoostParams | None = None) -> DataFrame:
-    """Raw tables to a saved, versioned model and a metrics record; one summary row."""
+    """Raw tables to a newly fitted, saved, versioned model and a metrics record; one summary row."""
     p = params or M.BoostParams()
-    model, report = train_and_evaluate(spark, data_dir, params=p)
+    model, report = train_and_evaluate(spark, data_dir, params=p, refit=True)
     path = save_versioned(spark, model, model_root, model_name, run_id=run_id)
     _, split = training_frames(spark, data_dir, p.seed)
     scored = M.predict(model, split, keep=[*TRIP_KEYS, LABEL, "split"])
