@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tripscore.plans.scoring import json_responses
 from tripscore.schemas import ACCEL_SCHEMA
-from tripscore.sources.csv import read_accel_csv, write_accel_csv
+from tripscore.sources.csv import read_accel, read_accel_csv, write_accel_csv
 from tripscore.sources.parquet import SchemaMismatchError, read_trip
 from tripscore.sources.requests import parse_json_requests, rejected_requests
 
@@ -134,3 +134,9 @@ def test_long_columns_become_records_in_order(spark):
                                      "request_id BIGINT, received_at TIMESTAMP_NTZ, payload STRING")
     rows = parse_json_requests(requests).orderBy("pos").collect()
     assert [(r["pos"], r["vehicle_id"], r["avg_velocity"]) for r in rows] == [(i, i, i / 2) for i in range(n)]
+
+
+def test_parquet_copy_of_an_export_is_read_as_parquet(spark, tmp_path):
+    path = str(tmp_path / "accel_csv_copy.parquet")
+    spark.createDataFrame([("00123", *[1.0] * 8)], ACCEL_SCHEMA).write.parquet(path)
+    assert read_accel(spark, path).first()["trip_id"] == "00123"

@@ -135,26 +135,24 @@ def percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list[str],
 
 
 def approx_percentile_buckets(df: DataFrame, value: str, bucket: str, keys: list[str],
-                              k: int = 100, sample_rows: int = 1_000_000,
+                              k: int = 100, sample_rows: int = 100_000,
                               seed: int = 3451) -> DataFrame:
     """Percentile buckets from sampled boundaries: no shuffle of the full data.
 
-    A bounded sample (at most about ``sample_rows`` rows) fixes the k - 1
+    A uniform sample of about ``sample_rows`` rows fixes the k - 1
     bucket boundaries on the full ordering key (value, *keys); each row's
     bucket is one plus the number of boundaries at or below its key.  With
     N non-NULL rows and a uniform sample of s rows, a boundary's rank error
     has a standard deviation of at most N / (2 sqrt(s)); in buckets that is
-    k / (2 sqrt(s)), 0.05 of a bucket for the default s = 10^6 and k = 100,
-    so every bucket stays within one of the exact one.  When N <= s every
-    row is used and the boundaries are exact.  Buckets never decrease as the
+    k / (2 sqrt(s)), 0.16 of a bucket for the default s = 10^5 and k = 100,
+    so every bucket stays within one of the exact one.  Buckets never decrease as the
     key grows.
     """
     nonnull = df.where(F.col(value).isNotNull()).select(value, *keys)
     n = nonnull.count()
     if n == 0:
         return df.withColumn(bucket, F.lit(None).cast("int"))
-    sample = nonnull if n <= sample_rows else nonnull.sample(
-        withReplacement=False, fraction=min(1.0, 1.2 * sample_rows / n), seed=seed)
+    sample = nonnull.sample(withReplacement=False, fraction=min(1.0, sample_rows / n), seed=seed)
     order = [F.col(value)] + [F.col(c) for c in keys]
     w = Window.orderBy(*order)  # bounded sample: a single sorted task is fine
     numbered = sample.withColumn("_r", F.row_number().over(w)) \

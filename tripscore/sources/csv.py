@@ -64,8 +64,8 @@ def write_accel_csv(df: DataFrame, path: str) -> None:
 
 
 def read_accel(spark: SparkSession, path: str) -> DataFrame:
-    """Brake counts from a CSV export or a Parquet copy, chosen by extension."""
-    lowered = path.rstrip("/").lower()
-    if lowered.endswith(".csv") or "csv" in lowered.rsplit("/", 1)[-1]:
+    """Brake counts from a CSV export (a name with ``csv``) or a Parquet copy (any other, or one ending in ``.parquet``)."""
+    name = path.rstrip("/").lower().rsplit("/", 1)[-1]
+    if "csv" in name and not name.endswith(".parquet"):
         return read_accel_csv(spark, path)
     return read_declared_parquet(spark, path, ACCEL_SCHEMA, optional=tuple(OPTIONAL_COUNT_COLUMNS))
