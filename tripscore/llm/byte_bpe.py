@@ -31,63 +31,73 @@ _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class TextEncoder(Remembered):
-    """Ids of texts as little-endian 32-bit integers; those of frequent words are remembered.
+    """Ids of texts as little-endian 32-bit integers; those of frequent words and pieces are remembered.
 
     No piece of the split pattern reaches over a single space between other characters except as its
     first character, so a text is cut there first, and the key of an entry is what follows the space.
 
+    Bytes are handled as text in which each byte is the Latin-1 character of that number, as the
+    automaton that finds the tokens wants them.
+
     The ids of a piece are those that merging the adjacent pair of lowest rank again and again would
     give, found without merging: a sequence of tokens is that result exactly if each two adjacent tokens
-    are what their joined bytes encode to.  So the longest token at each place is tried first, then
-    shorter ones, and a place from which no token fits is never tried again, which keeps the work linear.
+    are what their joined bytes encode to.  So the longest token that fits its left neighbour is tried
+    first at each place, then shorter ones, and a place from which no token fits is never tried again,
+    which keeps the work linear.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__(lambda word: self.encode_pieces(" " + word))
-        self.ranks, self.pieces = ranks, regex.compile(pattern).findall
-        self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.pieces = regex.compile(pattern).findall
+        self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.ids = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
+        self.of_piece = Remembered(self.encode_piece, 300_000)
+        self.fitting = Remembered(lambda pair: self.longest_fitting(*pair))
         self.apart = Remembered(lambda pair: self.stays_apart(*pair))
-        self.shorter = Remembered(self.next_shorter, len(ranks))
         self.halves = Remembered(self.split, len(ranks))
-        self.found = ahocorasick.Automaton()
-        for token in ranks:  # the automaton takes text: each byte becomes the Latin-1 character of that number
-            self.found.add_word(token.decode("latin-1"), (len(token) - 1, token))
-        self.found.make_automaton()
+        self.found, self.most_bytes = ahocorasick.Automaton(), max(map(len, ranks), default=0)
+        for token in self.ranks:
+            self.found.add_word(token, True)
 
     def encode(self, text: str) -> bytes:
         first, *rest = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
         return b"".join([self.encode_pieces(first), *map(self.__getitem__, rest)])
 
     def encode_pieces(self, text: str) -> bytes:
-        return b"".join([self.ids[token] for piece in self.pieces(text) for token in self.tokens(piece.encode())])
+        return b"".join(map(self.of_piece.__getitem__, self.pieces(text)))
+
+    def encode_piece(self, piece: str) -> bytes:
+        return b"".join(map(self.ids.__getitem__, self.tokens(piece if piece.isascii() else piece.encode().decode("latin-1"))))
 
-    def tokens(self, piece: bytes) -> list[bytes]:
+    def tokens(self, piece: str) -> list[str]:
         if piece in self.ranks:
             return [piece]
-        longest = {end - before: token for end, (before, token) in self.found.iter(piece.decode("latin-1"))}
-        apart, shorter = self.apart, self.shorter
-        tokens, place, size, dead = [], 0, len(piece), set()
-        token, left = longest[0], b""
+        fitting, known, most = self.fitting, self.found.longest_prefix, self.most_bytes
+        tokens, left, place, size, dead = [], "", 0, len(piece), set()
+        start = piece[:known(piece[:most])]
         while True:
+            token = fitting[left, start]
             end = place + len(token)
-            if end not in dead and apart[left, token]:
+            if not token:
+                dead.add(place)
+                token = tokens.pop()
+                place -= len(token)
+                left, start = tokens[-1] if tokens else "", token[:-1]
+            elif end in dead:
+                start = token[:-1]
+            else:
                 tokens.append(token)
                 if end == size:
                     return tokens
-                place, left, token = end, token, longest[end]
-                continue
-            token = shorter[token]
-            while not token:
-                dead.add(place)
-                left = tokens.pop()
-                place -= len(left)
-                token, left = shorter[left], tokens[-1] if tokens else b""
+                ahead = piece[end:end + most]
+                left, place, start = token, end, ahead[:known(ahead)]
 
-    def next_shorter(self, token: bytes) -> bytes:
-        """The longest other token that begins ``token``, empty if none does."""
-        return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), b"")
+    def longest_fitting(self, left: str, start: str) -> str:
+        """The longest token that begins ``start`` and stays apart from ``left``; empty if none does."""
+        tokens = (start[:n] for n in range(len(start), 0, -1) if start[:n] in self.ranks)
+        return next((token for token in tokens if self.apart[left, token]), "")
 
-    def stays_apart(self, left: bytes, right: bytes) -> bool:
+    def stays_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of both tokens gives just these two.
 
         Undo the merges of both tokens, latest first: no pair across the border may have had its turn earlier.
@@ -111,16 +121,16 @@ class TextEncoder(Remembered):
                 turn, right = of_right + 1, self.halves[right][0]
         return True
 
-    def split(self, token: bytes) -> tuple[bytes, bytes] | None:
+    def split(self, token: str) -> tuple[str, str] | None:
         """The two tokens whose merge makes ``token``; None if merging its bytes never makes it."""
         if len(token) == 1:
-            return token, b""
+            return token, ""
         parts = self.merged(token, self.ranks[token])
         return tuple(parts) if len(parts) == 2 else None
 
-    def merged(self, piece: bytes, below: int) -> list[bytes]:
+    def merged(self, piece: str, below: int) -> list[str]:
         """Merge the adjacent pair of lowest rank, the leftmost first, while that rank is ``below`` a limit."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
+        parts = list(piece)
         while len(parts) > 1:
             rank, i = min((self.ranks.get(a + b, below), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank >= below:
