@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscore.plans.scoring import json_responses
-from tripscore.schemas import ACCEL_SCHEMA
+from tripscore.schemas import ACCEL_SCHEMA, COUNT_COLUMNS
 from tripscore.sources.csv import read_accel, read_accel_csv, write_accel_csv
 from tripscore.sources.parquet import SchemaMismatchError, read_trip
 from tripscore.sources.requests import parse_json_requests, rejected_requests
@@ -25,6 +25,21 @@ def test_csv_round_trip_keeps_ids_as_text(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_csv_parts_with_different_columns(spark, tmp_path):
+    folder = tmp_path / "accel csv+parts"
+    folder.mkdir()
+    strict, loose = COUNT_COLUMNS[:2]
+    (folder / "a.csv").write_text(f"trip_id,{strict},{loose}\n007,1,2\n")
+    (folder / "b.csv").write_text(f"{loose},trip_id,{strict},ft_cnt_vehicle_accel_val\n4,12e3,3,5\n")
+    (folder / "c.csv").write_text("")
+    rows = read_accel_csv(spark, str(folder)).collect()
+    assert sorted((r["trip_id"], r[strict], r[loose], r["ft_cnt_vehicle_accel_val"]) for r in rows) == [
+        ("007", 1.0, 2.0, None), ("12e3", 3.0, 4.0, 5.0)]
+    (folder / "d.csv").write_text("009,1,2\n")
+    with pytest.raises(ValueError, match="trip_id"):
+        read_accel_csv(spark, str(folder))
+
+
 def test_csv_without_optional_columns(spark, tmp_path):
     path = tmp_path / "short.csv"
     path.write_text("trip_id,ft_sum_hard_brakes_10_flg_val,ft_sum_hard_brakes_3_flg_val\n007,1,2\n")

@@ -8,6 +8,8 @@ then read as NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,21 +18,34 @@ from tripscore.schemas import ACCEL_SCHEMA, COUNT_COLUMNS, OPTIONAL_COUNT_COLUMN
 from tripscore.sources.parquet import read_declared_parquet
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the first line of the export (one tiny read)."""
-    first = (spark.read.option("header", "false").schema("line STRING").text(path)
-             .limit(1).collect())
-    if not first:
-        return list(ACCEL_SCHEMA.fieldNames())
-    return [name.strip().strip('"') for name in first[0]["line"].split(",")]
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Column names and the files that begin with them, for each different header of the export.
+
+    Every file's first line is found in one pass; the result has a row per header.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    # names come as URLs; decoding would turn a plus sign into a space
+    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    found = first.groupBy("header").agg(F.sort_array(F.collect_list(name)).alias("files")).orderBy("header").collect()
+    return [([column.strip().strip('"') for column in row["header"].split(",")], row["files"]) for row in found]
 
 
 def read_accel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the brake-count export at ``path`` (file or folder of CSV parts)."""
-    header = _header(spark, path)
+    """Read the brake-count export at ``path`` (file or folder of CSV parts).
+
+    The parts of a folder may differ in their columns and in the order of these.
+    """
+    parts = [_read_parts(spark, header, files) for header, files in _files_by_header(spark, path)]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], ACCEL_SCHEMA)
+
+
+def _read_parts(spark: SparkSession, header: list[str], files: list[str]) -> DataFrame:
     missing = [c for c in ["trip_id"] + COUNT_COLUMNS[:2] if c not in header]
     if missing:
-        raise ValueError(f"column '{missing[0]}' is missing from the header of {path}")
+        raise ValueError(f"column '{missing[0]}' is missing from the header of {files[0]}")
     present = T.StructType([
         T.StructField(name, T.StringType() if name == "trip_id" else T.DoubleType())
         for name in header
@@ -41,14 +56,9 @@ def read_accel_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("enforceSchema", "false")
            .option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false")
-           .csv(path))
-    exprs = []
-    for field in ACCEL_SCHEMA.fields:
-        if field.name in header:
-            exprs.append(F.col(field.name))
-        elif field.name in OPTIONAL_COUNT_COLUMNS:
-            exprs.append(F.lit(None).cast("double").alias(field.name))
-    return raw.select(*exprs)
+           .csv(files))
+    return raw.select(*[F.col(field.name) if field.name in header else F.lit(None).cast("double").alias(field.name)
+                        for field in ACCEL_SCHEMA.fields])
 
 
 def write_accel_csv(df: DataFrame, path: str) -> None:
