@@ -85,3 +85,12 @@ def test_request_features_by_hand(spark, sf001):
             v = rec[c]
             want = None if pd.isna(v) or v == 0 else v
             assert (want is None and pd.isna(row[c])) or row[c] == want
+
+
+def test_audits_read_each_sample_table_once(spark, sf0001, tmp_path, monkeypatch):
+    counted = jobs.invalid_trip_id_table(spark, sf0001, quarantine_path=str(tmp_path / "ids"))
+    assert counted.inputFiles() and all(str(tmp_path) in file for file in counted.inputFiles())  # not the samples again
+    written = []
+    monkeypatch.setattr(jobs, "write_table", lambda df, path: written.append(df) or df)
+    jobs.orphan_brake_count_table(spark, sf0001)
+    assert {file.rsplit("/", 1)[-1] for file in written[0].inputFiles()} == {"accel.parquet"}  # trips come from the checkpoint
