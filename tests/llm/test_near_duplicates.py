@@ -2,8 +2,12 @@
 
 import random
 
+import pytest
+
+from tripscore.llm.groups import connected_components
 from tripscore.llm.jaccard_join import jaccard_groups, keep_one_of_each_group
-from tripscore.llm.line_dedup import drop_repeated_lines, edit_similarity
+from tripscore.llm.line_dedup import _meeting, drop_repeated_lines, edit_similarity, sketches
+from tripscore.llm.words import WordHashes
 
 
 def _words(rng, count):
@@ -70,3 +74,25 @@ def test_repeated_and_nearly_repeated_lines_go(spark, odd_docs, no_docs):
     odd = drop_repeated_lines(odd_docs).collect()
     assert len(odd) == odd_docs.count() and {r["text"] for r in odd if r["doc_id"] in (1, 5, 6)} == {None, "the cat sat on the mat", ""}
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["word", "letter"])
+def test_lines_with_a_fifth_of_their_words_edited_are_found(spark, kind):
+    rng, docs, similar = random.Random(4), [], []
+    for count in (5, 10, 20, 40):
+        for edits in {1, count // 10 or 1, count // 5}:
+            for _ in range(60):
+                line = _words(rng, count)
+                edited = list(line)
+                for place in rng.sample(range(count), edits):
+                    edited[place] = _words(rng, 1)[0] if kind == "word" else edited[place][:2] + "x" + edited[place][3:]
+                if edit_similarity(" ".join(line), " ".join(edited)) >= 0.8:
+                    similar.append((len(docs) + 1, count, edits))
+                docs += [" ".join(line), " ".join(edited)]
+    gone = {r["doc_id"] for r in drop_repeated_lines(spark.createDataFrame(
+        list(enumerate(docs)), "doc_id long, text string")).where("size(dropped) > 0").collect()}
+    assert gone <= {doc_id for doc_id, _, _ in similar}
+    for sort in {s[1:] for s in similar}:
+        found = [doc_id in gone for doc_id, *own in similar if tuple(own) == sort]
+        assert sum(found) >= 0.9 * len(found), sort
+    assert len(gone) >= 0.97 * len(similar)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tripscore.session import work_path
 
@@ -65,15 +65,18 @@ def local_components(linked: np.ndarray) -> np.ndarray:
         labels = lower
 
 
-def block_pairs(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+def block_pairs(rows: DataFrame, group: str, member: str, block_rows: int, size: Column | None = None) -> DataFrame:
     """Deal each group into blocks of about ``block_rows`` members and send every pair of blocks to one place.
 
     Adds ``own`` (the member's block) and ``low`` <= ``high`` (the pair).  A group of n members takes
     n * blocks rows, so two members meet exactly once (in their shared block: where low = high) and
-    no task holds more than two blocks of a group.
+    no task holds more than two blocks of a group.  Groups are counted unless the rows tell their ``size``.
     """
-    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    dealt = (rows.join(sizes, group)
+    if size is None:
+        rows = rows.join(rows.groupBy(group).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")), group)
+    else:
+        rows = rows.withColumn("blocks", F.ceil(size / block_rows).cast("int"))
+    dealt = (rows
              .withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})

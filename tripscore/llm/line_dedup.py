@@ -2,47 +2,46 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tripscore.llm.groups import block_pairs, connected_components, local_components, stored, whole_groups
-from tripscore.llm.words import WordHashes, text_slices
+from tripscore.llm.words import WordHashes, mixed, text_slices
 
-#: A SimHash is cut into this many blocks of bits; lines meet if they agree in MATCHING of them.
-BLOCKS, MATCHING = 5, 2
-#: Lines that meet are compared as texts if their SimHashes differ in at most this many bits.
-NEAR_BITS = 10
-_EDGES = np.linspace(0, 64, BLOCKS + 1).astype(int)
-#: One mask for each choice of blocks.
-MASKS = np.array([sum(((1 << int(_EDGES[b + 1])) - 1) ^ ((1 << int(_EDGES[b])) - 1) for b in chosen)
-                  for chosen in combinations(range(BLOCKS), MATCHING)], dtype=np.uint64)
+#: Places in a line's sketch; each holds the first of its words in one random order, as 16 bits.
+SKETCH = 64
+_ORDERS = np.random.default_rng(7).integers(1, 2**32, SKETCH, dtype=np.uint32) | np.uint32(1)
+#: Lines that meet are compared as texts if their sketches agree in this many places.
+AGREEING = 18
+#: Two lines at edit similarity 0.8 share about this part of their distinct words, or more: a fifth of them edited.
+SHARED_WORDS = 0.6
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """Keep one occurrence of each line, and of each group of lines that differ by small edits.
 
     Lines are compared in lower case with single spaces.  Equal lines always belong together.  Lines of
-    ``min_words`` words or more are also linked if they share blocks of their SimHash (all pairs that
-    differ in up to three bits do, and most that differ in a few more) and their edit similarity
-    1 - distance / length of the longer is at least ``similarity``.  Of each connected group the
-    occurrence with the smallest doc_id, then line number, stays.
+    ``min_words`` words or more are also linked if their edit similarity 1 - distance / length of the
+    longer is at least ``similarity``.  Candidates are lines that share many words: of the lines with up to
+    a fifth of their words edited, about 97 in 100 or more are found, fewer if most words have a typo.
+    Of each connected group the occurrence with the smallest doc_id, then line number, stays.
 
     Returns the columns of ``docs`` with ``text`` made of the lines that stay, and adds ``n_lines``,
     the lines with text before, and ``dropped``, the numbers (from 0) of the lines that went.  Lines
     without text stay as they are and a null text stays null.  Rows with a null doc_id are kept whole.
     Rows that repeat a doc_id count as one document: the same lines go from each.
     """
-    lines = stored(_lines(docs), "lines")
-    texts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("simhash").alias("simhash"),
-                                     F.min("words").alias("words"))
+    lines = stored(_lines(docs, min_words), "lines")
+    texts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("sketch").alias("sketch"),
+                                     F.min("chars").alias("chars"))
     texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "line-texts")
-    near = connected_components(_meeting(texts.where(F.col("words") >= min_words)))
+    near = connected_components(_meeting(texts.where("sketch is not null"), similarity))
     groups = connected_components(_similar(docs, texts, near, similarity))
     grouped = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "first", F.coalesce("component", "id").alias("component"))
@@ -62,137 +61,129 @@ def normalised(line: str) -> str:
     return " ".join(line.lower().split())
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line with text: where it is, a 128-bit key of its normalised form, its words and SimHash."""
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each line with text: where it is, and of its normalised form a 128-bit key, the length and, from ``min_words`` on, the sketch."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in text_slices(batches, most_bytes=1_000_000):
-            ids, places, keys, words, features = [], [], [], [], []
+            ids, places, keys, chars, long, words = [], [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 for place, line in enumerate((text or "").split("\n")):
                     if found := line.lower().split():
+                        joined = " ".join(found)
                         ids.append(doc_id)
                         places.append(place)
-                        keys.append(xxhash.xxh3_128_digest(" ".join(found)))
-                        words.append(len(found))
-                        features.append(hashes.of(set(found)))
+                        keys.append(xxhash.xxh3_128_digest(joined))
+                        chars.append(len(joined))
+                        long.append(len(found) >= min_words)
+                        if long[-1]:
+                            words.append(hashes.of(set(found)))
+            rows = iter(sketches(words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()),
-                 pa.array(words, pa.int32()), pa.array(simhashes(features).view(np.int64))],
-                ["doc_id", "line", "key", "words", "simhash"])
+                [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), pa.array(chars, pa.int32()),
+                 pa.array([next(rows).tobytes() if x else None for x in long], pa.binary())],
+                ["doc_id", "line", "key", "chars", "sketch"])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        lines, "doc_id long, line int, key binary, words int, simhash long")
+        lines, "doc_id long, line int, key binary, chars int, sketch binary")
 
 
-def simhashes(words: list[np.ndarray]) -> np.ndarray:
-    """One 64-bit SimHash per line: each bit is the majority of that bit over the hashes of its words.
+def sketches(words: list[np.ndarray]) -> np.ndarray:
+    """One row of SKETCH places per line; two lines agree in a place with a chance equal to the share of words they have in common."""
+    places = np.empty((len(words), SKETCH), dtype=np.uint16)
+    if words:
+        flat = (np.concatenate(words) >> np.uint64(32)).astype(np.uint32)
+        starts = np.r_[0, np.cumsum([len(w) for w in words])[:-1]]
+        for i, order in enumerate(_ORDERS):
+            places[:, i] = np.minimum.reduceat(flat * order, starts) * np.uint32(0x9E3779B1) >> np.uint32(16)
+    return places
 
-    Each word of a line should come once: otherwise a few very common words decide most bits, and
-    unrelated lines look alike.
+
+def draws(n_lines: int, recall: float = 0.97) -> np.ndarray:
+    """Places of the sketch that lines must agree in to meet, one row for each run.
+
+    Every twelvefold number of lines takes one more place, so that a line meets about as many unrelated ones
+    in a table of any size, and as many more runs as keep the chance that similar lines meet at ``recall``.
     """
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    sizes = np.array([len(w) for w in words])
-    # eight one-byte counters are added at once as one 64-bit number, over up to 255 words so that none overflows
-    counters = np.unpackbits(np.concatenate(words).view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    parts = -(-sizes // 255)
-    first = np.r_[0, np.cumsum(parts)[:-1]]
-    starts = np.repeat(np.r_[0, np.cumsum(sizes)[:-1]] - 255 * first, parts) + 255 * np.arange(parts.sum())
-    ones = np.add.reduceat(np.add.reduceat(counters, starts, axis=0).view(np.uint8), first, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint64).ravel()
-
-
-def _meeting(texts: DataFrame, block_rows: int = 1000) -> DataFrame:
-    """Pairs (a, b) that connect all lines which agree in some blocks and differ in NEAR_BITS bits at most.
-
-    A task reads the lines of one bucket after another.  A bucket of more than ``block_rows`` lines is
-    compared in blocks: within each block first, then all pairs of its blocks, spread over tasks.
+    width = 3 + max(0, math.ceil(math.log(max(1, n_lines) / 3e6, 12)))
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - SHARED_WORDS ** width))
+    rng = np.random.default_rng(8)
+    return np.concatenate([rng.permutation(SKETCH) for _ in range(-(-runs * width // SKETCH))])[:runs * width].reshape(runs, width)
+
+
+def _meeting(texts: DataFrame, similarity: float, block_rows: int = 1000) -> DataFrame:
+    """Pairs (a, b) that connect all lines which meet in a bucket, have similar sketches and a fitting length.
+
+    Only the lines that share a bucket fetch their sketches.  A bucket of more than ``block_rows`` lines is
+    compared in pairs of blocks, spread over tasks.
     """
-    masks = F.array(*[F.lit(int(m)) for m in MASKS.view(np.int64)])
-    rows = texts.select(F.posexplode(masks).alias("choice", "mask"), "simhash", "id").select(
-        "choice", "simhash", "id", F.col("simhash").bitwiseAND(F.col("mask")).alias("bits"))
-    rows = rows.repartition("choice", "bits").sortWithinPartitions("choice", "bits").drop("bits")
+    chosen = draws(texts.count())
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest, done = None, 0
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            now = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("choice", "simhash", "id")]
-            if rest is not None:
-                now = [np.concatenate(pair) for pair in zip(rest, now)]
-            bits = now[1].view(np.uint64) & MASKS[now[0]]
-            starts = np.flatnonzero(np.r_[True, (bits[1:] != bits[:-1]) | (now[0][1:] != now[0][:-1])])
-            if len(starts) > 1:
-                yield from links(now, np.r_[starts], done)
-                done = 0
-            rest = [c[starts[-1]:] for c in now]
-            while len(rest[0]) > block_rows:
-                yield from links([c[:block_rows] for c in rest], np.array([0, block_rows]), done, more=True)
-                rest, done = [c[block_rows:] for c in rest], done + 1
-        if rest is not None and len(rest[0]):
-            yield from links(rest, np.array([0, len(rest[0])]), done)
-
-    def links(rows: list[np.ndarray], bounds: np.ndarray, done: int, more: bool = False) -> Iterator[pa.RecordBatch]:
-        """Links within the groups; a group that has or had ``more`` blocks also returns its rows, for the other blocks."""
-        choice, simhash, ids = rows
-        simhash, leader = simhash.view(np.uint64), np.arange(len(ids))
-        sizes = np.diff(bounds)
-        twos = bounds[:-1][sizes == 2]
-        near = np.bitwise_count(simhash[twos] ^ simhash[twos + 1]) <= NEAR_BITS
-        leader[twos[near] + 1] = twos[near]
-        for group in np.flatnonzero(sizes > 2):
-            for start in range(bounds[group], bounds[group + 1], block_rows):
-                own = simhash[start:min(start + block_rows, bounds[group + 1])]
-                leader[start:start + len(own)] = start + local_components(np.bitwise_count(own[:, None] ^ own) <= NEAR_BITS)
-        linked = np.flatnonzero(leader != np.arange(len(ids)))
-        pairs = np.unique(np.stack([ids[linked], ids[leader[linked]]]), axis=1)
-        yield _batch(pairs[0], pairs[1])
-        for group in np.flatnonzero(sizes > block_rows).tolist() or ([0] if done or more else []):
-            start, end = bounds[group], bounds[group + 1]
-            block = (np.arange(end - start) // block_rows + (done if group == 0 else 0)).astype(np.int32)
-            yield _batch(ids[start:end], simhash[start:end].view(np.int64), choice[start:end], block)
-
-    found = stored(rows.mapInArrow(compare, "a long, b long, choice int, block int"), "meeting")
-    large = found.where("block is not null").withColumn(
-        "bits", F.col("b").bitwiseAND(F.get(masks, F.col("choice"))))
-    counts = large.groupBy("choice", "bits").agg(F.max("block").alias("last"))
-    pairs = (large.join(counts, ["choice", "bits"]).withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
-             .where("other <> block").withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-             .repartition("choice", "bits", "low", "high").sortWithinPartitions("choice", "bits", "low", "high"))
-    return found.where("block is null").select("a", "b").union(pairs.mapInPandas(_across_blocks, "a long, b long"))
-
-
-def _batch(a: np.ndarray, b: np.ndarray, choice: np.ndarray | None = None, block: np.ndarray | None = None) -> pa.RecordBatch:
-    nulls = pa.nulls(len(a), pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(a), pa.array(b), nulls if choice is None else pa.array(choice, pa.int32()),
-         nulls if block is None else pa.array(block)], ["a", "b", "choice", "block"])
-
-
-def _across_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame, bounds in whole_groups(frames, ["choice", "bits", "low", "high"]):
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            part = frame.iloc[start:end]
-            simhash, block, ids = part["b"].to_numpy().view(np.uint64), part["block"].to_numpy(), part["a"].to_numpy()
-            near = (np.bitwise_count(simhash[:, None] ^ simhash) <= NEAR_BITS) & (block[:, None] != block)
-            leaders = ids[local_components(near)]
-            yield pd.DataFrame({"a": ids, "b": leaders})[ids != leaders]
+            if batch.num_rows:
+                places = _places(batch.column("sketch").to_pylist()).astype(np.uint64)
+                for run, drawn in enumerate(chosen):
+                    bucket = np.full(len(places), run, dtype=np.uint64)
+                    for place in drawn:
+                        bucket = mixed(bucket * np.uint64(0x9E3779B97F4A7C15) + places[:, place])
+                    yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), batch.column("id")], ["bucket", "id"])
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, bounds in whole_groups(frames, ["bucket", "low", "high"]):
+            places, ids, chars = _places(frame["sketch"]), frame["id"].to_numpy(), frame["chars"].to_numpy()
+            own, across = frame["own"].to_numpy(), (frame["low"] != frame["high"]).to_numpy()
+            leader, sizes = np.arange(len(ids)), np.diff(bounds)
+            twos = bounds[:-1][sizes == 2]
+            near = ((places[twos] == places[twos + 1]).sum(axis=1) >= AGREEING) & _fit(chars[twos], chars[twos + 1], similarity)
+            near &= ~across[twos] | (own[twos] != own[twos + 1])
+            leader[twos[near] + 1] = twos[near]
+            for group in np.flatnonzero(sizes > 2):
+                part = slice(bounds[group], bounds[group + 1])
+                linked = _alike(places[part], chars[part], similarity)
+                if across[part.start]:
+                    linked &= own[part][:, None] != own[part]
+                leader[part] = part.start + local_components(linked)
+            pairs = pd.DataFrame({"a": ids, "b": ids[leader]})
+            yield pairs[pairs["a"] != pairs["b"]].drop_duplicates()
+
+    met = texts.select("id", "sketch").mapInArrow(deal, "bucket long, id long").withColumn(
+        "size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
+    # the lines that meet grow with the corpus, so neither side is broadcast
+    rows = met.join(texts.select("id", "sketch", "chars").hint("merge"), "id")
+    return block_pairs(rows, "bucket", "id", block_rows, F.col("size")).mapInPandas(compare, "a long, b long")
+
+
+def _places(rows) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.uint16).reshape(-1, SKETCH)
+
+
+def _fit(one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines of these lengths can have the edit similarity at all."""
+    return np.minimum(one, other) >= similarity * np.maximum(one, other) - 1e-9
+
+
+def _alike(places: np.ndarray, chars: np.ndarray, similarity: float) -> np.ndarray:
+    """For each two lines, whether their sketches and lengths allow the edit similarity."""
+    agreeing = np.zeros((len(places), len(places)), dtype=np.uint8)
+    for place in np.ascontiguousarray(places.T):
+        agreeing += place[:, None] == place
+    return (agreeing >= AGREEING) & _fit(chars[:, None], chars, similarity)
 
 
 def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: float, block_rows: int = 200) -> DataFrame:
     """Pairs (a, b) that connect the lines of each component of ``near`` whose edit similarity suffices."""
-    wanted = near.withColumnRenamed("node", "id").join(texts.select("id", "simhash", "first"), "id").select(
-        "id", "component", "simhash", F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line"))
+    wanted = near.withColumnRenamed("node", "id").join(texts.select("id", "sketch", "chars", "first"), "id").select(
+        "id", "component", "sketch", "chars", F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line"))
     rows = (docs.select("doc_id", "text").join(wanted, "doc_id")
-            .select("id", "component", "simhash", F.get(F.split("text", "\n"), F.col("line")).alias("text")).dropDuplicates(["id"]))
+            .select("id", "component", "sketch", "chars", F.get(F.split("text", "\n"), F.col("line")).alias("text")).dropDuplicates(["id"]))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, bounds in whole_groups(frames, ["component", "low", "high"]):
             for start, end in zip(bounds[:-1], bounds[1:]):
                 part = frame.iloc[start:end]
-                simhash, own, ids = part["simhash"].to_numpy().view(np.uint64), part["own"].to_numpy(), part["id"].to_numpy()
-                apart = np.bitwise_count(simhash[:, None] ^ simhash)
-                tried = np.triu(apart <= NEAR_BITS, 1)
+                own, ids = part["own"].to_numpy(), part["id"].to_numpy()
+                tried = np.triu(_alike(_places(part["sketch"]), part["chars"].to_numpy(), similarity), 1)
                 if part["low"].iat[0] != part["high"].iat[0]:
                     tried &= own[:, None] != own
                 leaders = ids[_linked_lines([normalised(x) for x in part["text"]], np.argwhere(tried), similarity)]
