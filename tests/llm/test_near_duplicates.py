@@ -96,3 +96,13 @@ def test_lines_with_a_fifth_of_their_words_edited_are_found(spark, kind):
         found = [doc_id in gone for doc_id, *own in similar if tuple(own) == sort]
         assert sum(found) >= 0.9 * len(found), sort
     assert len(gone) >= 0.97 * len(similar)
+
+
+def test_all_blocks_of_large_buckets_meet(spark):
+    """Lines of a few templates, far more than fit a block, are each connected into one group."""
+    words = [_words(random.Random(template), 30) for template in range(3)]
+    rows = [(place * 3 + template, sketches([WordHashes().of({*own, f"n{place}"})])[0].tobytes(), 180)
+            for template, own in enumerate(words) for place in range(70)]
+    texts = spark.createDataFrame(rows, "id long, sketch binary, chars int")
+    found = connected_components(_meeting(texts.coalesce(1), 0.8, block_rows=10)).collect()
+    assert {r["node"]: r["component"] for r in found} == {i: i % 3 for i in range(210)}
