@@ -63,6 +63,19 @@ def test_the_sample_prefers_texts_like_the_good_ones(spark, odd_docs, no_docs):
     assert importance.resample(no_docs, no_docs, 0.5).count() == 0
 
 
+def test_fingerprints_of_a_text_with_very_many_copies(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(400)]
+    texts = [" ".join(rng.sample(words, 40)) for _ in range(200)]
+    often = " ".join(rng.sample(words, 40))
+    docs = spark.createDataFrame(list(enumerate(texts + [often] * 100)), "doc_id long, text string")
+    edited = often.rsplit(" ", 1)[0] + " changed"
+    pair = spark.createDataFrame([(often, edited)], "text string, edited string")
+    known = imatch.lexicon(docs)
+    pair = imatch.add_fingerprint(imatch.add_fingerprint(pair, known), known, "edited", "edited_fingerprint")
+    assert pair.select(imatch.likeness("fingerprint", "edited_fingerprint")).first()[0] > 0.5
+
+
 def test_languages_of_texts_not_learnt_from(spark, odd_docs, no_docs):
     rng, parts = random.Random(9), {"de": ["ung", "sch", "ein", "heit"], "fr": ["eau", "oux", "é", "ment"], "en": ["th", "ing", "ow", "ly"]}
     docs = spark.createDataFrame([(i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(60)), lang)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tripscore.llm.groups import stored
+
 #: Each randomised lexicon keeps 1 / 2**power of the terms.  A thin lexicon still agrees after many edits, the
 #: full one after none.
 LEXICONS = [0, 1, 2, 3, 4, 5] + 6 * [6] + 12 * [7] + 8 * [8]
@@ -15,15 +17,19 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, rarest: float = 0.002, commonest: float = 0.2) -> DataFrame:
-    """One row with the terms that occur in a share of ``rarest`` to ``commonest`` of all documents, sorted.
+    """One row with the terms that occur in a share of ``rarest`` to ``commonest`` of all different documents, sorted.
 
-    Every document is counted.  At most (mean terms of a document) / ``rarest`` terms can be that
+    Every document is read, but those whose five terms with the smallest hashes are the same count once: copies
+    and most near copies.  Otherwise the terms of a text with very many copies would all be too common.  At most (mean terms of a document) / ``rarest`` terms can be that
     common, whatever the size of the corpus, so the row stays small.  A term must be in two documents at least.
     """
-    total = docs.agg(F.count("*").alias("total"))
-    counted = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
+    own = docs.where("text is not null").select(terms(F.col("text")).alias("terms"))
+    different = own.groupBy(F.xxhash64(F.slice(F.array_sort("terms"), 1, 5))).agg(F.min("terms").alias("terms"))
+    # the null that each document adds counts the documents
+    counted = stored(different.select(F.explode(F.array_append("terms", F.lit(None))).alias("term")).groupBy("term").count(), "terms")
+    total = counted.where("term is null").select("count")
     share = F.col("count") / total.scalar()
-    return counted.where((F.col("count") >= 2) & (share >= rarest) & (share <= commonest)).agg(
+    return counted.where(F.col("term").isNotNull() & (F.col("count") >= 2) & (share >= rarest) & (share <= commonest)).agg(
         F.sort_array(F.collect_list("term")).alias("terms"))
 
 
