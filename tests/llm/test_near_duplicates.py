@@ -37,6 +37,16 @@ def test_links_equal_those_of_all_pairs(spark):
         assert rows[i]["copy_id"] == texts.index(text)
 
 
+def test_pairs_are_found_after_all_splits(spark):
+    """With one text a bucket, every pair is split as often as in a very large table."""
+    rng, texts = random.Random(6), []
+    for _ in range(500):
+        words = _words(rng, 50)
+        texts += [" ".join(words), " ".join([*words[:25], "new", *words[26:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert jaccard_groups(docs, bucket_rows=1).where("n_links = 1").count() >= 0.97 * len(texts)
+
+
 def test_one_document_of_a_group_stays(spark, odd_docs, no_docs):
     kept = sorted(r["doc_id"] or 0 for r in keep_one_of_each_group(odd_docs).collect())
     assert kept == [0, 1, 2, 3, 4, 5, 7, 8]

@@ -19,6 +19,8 @@ from tripscore.llm.words import WordHashes, shingles, text_slices
 SKETCH = 64
 #: A sketch that agrees this far below the wanted similarity still leads to an exact comparison.
 SLACK = 0.2
+#: How often a bucket that stays large is split.
+SPLITS = 6
 
 
 def jaccard_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.99,
@@ -28,7 +30,7 @@ def jaccard_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, rec
     Chosen-path join: in every run, documents are split again and again by a sampled token, which two
     documents share with a chance equal to their similarity, until a bucket holds at most ``bucket_rows``
     texts; these are then compared with each other.  Runs are repeated until a pair of the wanted
-    similarity that is split three times is found with probability ``recall``.  The sketches only gather
+    similarity is found with probability ``recall`` even if it is split SPLITS times.  The sketches only gather
     candidates: documents that are connected by them are compared on all their shingles.
 
     Returns one row per document: ``doc_id``; ``copy_id``, the smallest doc_id with the same text, and
@@ -42,7 +44,7 @@ def jaccard_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, rec
     texts = sketched.where("key is not null and doc_id is not null").groupBy("key").agg(
         F.min(F.struct("doc_id", "sketch")).alias("first"), F.count_distinct("doc_id").alias("copies"))
     texts = stored(texts.select("key", F.col("first.doc_id").alias("copy_id"), "copies", "first.sketch"), "texts")
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** 3))
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** SPLITS))
     near = connected_components(_candidates(texts, runs, similarity - SLACK, bucket_rows))
     links = stored(_compare(docs, near, similarity, width, block_rows), "links")
     groups = connected_components(links.select(F.col("copy_id").alias("a"), F.col("leader").alias("b")))
@@ -87,7 +89,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, key binary, sketch binary")
 
 
-def _candidates(texts: DataFrame, runs: int, least: float, bucket_rows: int, depth: int = 6) -> DataFrame:
+def _candidates(texts: DataFrame, runs: int, least: float, bucket_rows: int, depth: int = SPLITS) -> DataFrame:
     """Pairs (a, b) that connect all texts which meet in a small bucket and have similar sketches.
 
     A bucket that is still large after ``depth`` splits holds texts that agree in all the tokens drawn; they
