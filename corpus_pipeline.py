@@ -19,8 +19,11 @@ def recognise_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One occurrence of each repeated line stays; a document goes if none of its lines does."""
-    kept = line_dedup.drop_repeated_lines(docs).where("n_lines > size(dropped)")
+    """One occurrence of each repeated line stays; a document goes if none of its lines does.
+
+    Documents without doc_id are kept whole.
+    """
+    kept = line_dedup.drop_repeated_lines(docs).where("doc_id is null or n_lines > size(dropped)")
     return _recounted(kept).select(docs.columns)
 
 
