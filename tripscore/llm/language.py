@@ -125,10 +125,17 @@ def predict(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, network: ByteNetwork | None, least: float = 0.5) -> DataFrame:
-    """The documents whose language is recognised with a score of ``least`` or more; no row is moved for it."""
+    """The documents whose language is recognised with a score of ``least`` or more; no row is moved for it.
+
+    Without a network no language can be told, and all documents with letters are kept.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, most_bytes=1_000_000):
-            yield batch.filter(pa.array(_languages(batch.column("text").to_pylist(), network)[1] >= least))
+            texts = batch.column("text").to_pylist()
+            if network:
+                yield batch.filter(pa.array(_languages(texts, network)[1] >= least))
+            else:
+                yield batch.filter(pa.array([any(map(str.isalpha, text or "")) for text in texts]))
 
     return docs.mapInArrow(run, docs.schema)
 
