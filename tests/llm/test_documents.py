@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS
@@ -88,6 +89,14 @@ def test_languages_of_texts_not_learnt_from(spark, odd_docs, no_docs):
     assert language.train(no_docs.withColumn("lang", F.lit("en"))) is None and language.predict(no_docs, None).count() == 0
 
 
+def test_copies_leave_room_for_other_texts_to_learn_from(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(language.ByteNetwork, "fit", lambda self, rows, labels: learnt.append(rows) or self)
+    texts = ["one text with many copies"] * 300 + ["".join(random.Random(i).choices("abcdefgh", k=30)) for i in range(20)]
+    language.train(spark.createDataFrame([(text, "en") for text in texts], "text string, lang string"), most=21)
+    assert len(np.unique(learnt[0], axis=0)) == 21
+
+
 def test_personal_data_in_known_and_other_spellings(spark, odd_docs, no_docs):
     # the addresses and numbers are made up for this test
     text = "write to an.na@mail.example.com or +1 (517) 555-5141, host 10.0.0.7 not 10.0.0.700, card 4111 1111 1111 1111."

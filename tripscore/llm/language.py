@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tripscore.llm.groups import sample_by_hash
+from tripscore.llm.groups import sample_by_hash, stored
 from tripscore.llm.words import text_slices
 
 #: Bytes in a window, and how many windows make a batch.
@@ -97,11 +97,12 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, most: int = 1500) -> ByteNetwork | None:
     """Fit a network to rows (text, lang), None if there are none.
 
-    For each language it learns from up to ``most`` windows, taken from as many texts picked by hash; that bound
+    For each language it learns from up to ``most`` windows, taken from as many different texts picked by hash; that bound
     is all that reaches the driver.  Rows whose text or lang is null don't count.
     """
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - WINDOW) * (F.pmod(F.xxhash64("text"), F.lit(100)) / 100)).cast("int"))
     usable = labelled.where("text is not null and lang is not null").select("lang", F.substring("text", middle, F.lit(WINDOW)).alias("text"))
+    usable = stored(usable.distinct(), "windows")
     texts = [(lang, text) for lang, count in usable.groupBy("lang").count().orderBy("lang").collect()
              for (text,) in sample_by_hash(usable.where(F.col("lang") == lang).select("text"), "text", most, count).collect()]
     texts = [(lang, windows(text)[:1]) for lang, text in texts if any(map(str.isalpha, text))]
