@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tripscore.llm.groups import sample_by_hash
 from tripscore.llm.words import WordHashes, mixed, text_slices
-from tripscore.operators.numbering import number_rows
+from tripscore.llm.numbering import number_rows
 
 #: Words and pairs of neighbouring words are counted in 2**BITS buckets.
 BITS = 14

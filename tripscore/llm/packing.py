@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tripscore.llm.groups import stored
 from tripscore.llm.words import Remembered, text_slices
-from tripscore.operators.numbering import number_rows
+from tripscore.llm.numbering import number_rows
 
 WINDOW = 2048
 #: The tokenizer's own split: contractions, runs of letters, single digits, runs of other signs.

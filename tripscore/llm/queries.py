@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripscore.llm import (byte_bpe, exact_dedup, imatch, importance, jaccard_join, language, line_dedup, packing, personal_data,
-                           shard_tree)
+from tripscore.llm import (byte_bpe, cosine_groups, exact_dedup, imatch, importance, jaccard_join, language, line_dedup, merkle, packing,
+                           personal_data, shard_tree, target_sampling)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +98,28 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in sequences of at most 2048, as pieces with their places and checksums."""
     packed = packing.pack_documents(_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), keep_ids=False)
     return packed.select("doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector with its links to others at cosine 0.95 or more and the group they connect."""
+    return cosine_groups.cosine_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digests and proof in the manifest, and whether a trial change to a third of the texts is noticed.
+
+    The change makes A-Z lower-case in the texts of documents whose checksum of doc_id can be divided by three.
+    """
+    docs = _documents(spark, data_dir)
+    digest = lambda text: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"), F.when(changed, digest(lowered)).alias("changed_leaf"))
+    proved = merkle.manifest(leaves).withColumn("folded_root", merkle.folded(F.coalesce("changed_leaf", "leaf"), F.col("proof")))
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_drawn_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words and word pairs look like those of the benchmark."""
+    return target_sampling.sample_towards(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tripscore.operators.numbering import number_rows
+from tripscore.llm.numbering import number_rows
 
 #: region -> rack -> shard number -> weight
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
