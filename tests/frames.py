@@ -8,7 +8,7 @@ from importlib import resources
 import duckdb
 import pandas as pd
 
-TABLES = ["trip", "drive", "accel", "weather", "score_requests"]
+TABLES = ["trip", "drive", "accel", "weather", "trip_station", "score_requests"]
 
 
 def oracle(data_dir: str, sql: str) -> pd.DataFrame:

@@ -104,3 +104,10 @@ def test_hot_group_of_copies(spark):
     per_row = got.groupBy("value", "vehicle_id", "trip_id", "bucket").count()
     expected = window_ntile(df).groupBy("value", "vehicle_id", "trip_id", F.col("expected").alias("bucket")).count()
     assert per_row.exceptAll(expected).count() == 0 and expected.exceptAll(per_row).count() == 0
+
+
+def test_ties_are_ordered_with_nulls_first(spark):
+    """Made up: two rows of one trip with equal strict rates, one of them without a loose rate."""
+    df = spark.createDataFrame([(1, "a", 2.0, 7.0), (1, "a", 2.0, None)], "vehicle_id long, trip_id string, rate10 double, rate3 double")
+    got = percentile_buckets(df, "rate10", "bucket", ["vehicle_id", "trip_id"]).collect()
+    assert {r["rate3"]: r["bucket"] for r in got} == {None: 1, 7.0: 2}

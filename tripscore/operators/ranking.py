@@ -33,7 +33,7 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
                 chunk_rows: int = 100_000) -> DataFrame:
     """Add the 1-based position of each row in ascending ``order``.
 
-    NULLs of the leading column sort last.  ``count_col`` holds the total
+    NULLs of the leading column sort last, those of the others first.  ``count_col`` holds the total
     number of rows, or of non-NULL ``count_of`` values when given.  Rows tied
     on every ordering column take consecutive positions in arbitrary order.
 
@@ -54,7 +54,7 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
 
 
 def _sort_cols(order: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in order]
+    return [F.col(order[0]).asc_nulls_last(), *(F.col(c).asc_nulls_first() for c in order[1:])]
 
 
 def _place_by_ranges(distinct: DataFrame, order: list[str], counted: Column, count_col: str) -> DataFrame:
@@ -85,6 +85,22 @@ def _place_by_ranges(distinct: DataFrame, order: list[str], counted: Column, cou
                   .withColumn("_start", F.col("_offset") + F.col("_prior") + F.lit(1)))
 
 
+def running_sums(df: DataFrame, order: list[str], sums: list[str]) -> DataFrame:
+    """Replace each column of ``sums`` by its sum over this row and all rows before it in ascending ``order``.
+
+    Rows are sorted over many tasks; what is broadcast is one offset for each of them.  ``order`` must tell all rows apart.
+    """
+    checkpoint_dir(df.sparkSession)
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(*(F.sum(c).alias(c) for c in sums)).select(
+        "_part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in sums))
+    upto = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (placed.join(F.broadcast(offsets), "_part")
+                  .withColumns({c: F.sum(c).over(upto) + F.col(f"_before_{c}") for c in sums}).select(*df.columns))
+
+
 def _expand_copies(placed: DataFrame, columns: list[str], count_col: str, rank_col: str,
                    chunk_rows: int) -> DataFrame:
     """One row per copy, ranks _start .. _start + _copies - 1, large groups in chunks."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscore.operators import audit
+from tripscore.operators import audit, drift
 from tripscore.operators.features import (
     assemble_features,
     coerce_numeric,
@@ -36,12 +36,14 @@ from tripscore.operators.telemetry import (
     trip_summary,
 )
 from tripscore.plans import model as M
-from tripscore.plans.registry import load, save_versioned
+from tripscore.plans.importance import feature_importance
+from tripscore.plans.registry import load, promoted_path, save_versioned
 from tripscore.plans.scoring import json_responses, score_features, score_summary
 from tripscore.plans.summary import summary_job, summary_sql_job
 from tripscore.plans.tables import Sources
-from tripscore.plans.training import (data_state, 
+from tripscore.plans.training import (
     append_run_metrics,
+    data_state,
     report_curve,
     fitted_model,
     train_and_evaluate,
@@ -49,6 +51,7 @@ from tripscore.plans.training import (data_state,
     training_table_frame,
     training_job,
 )
+from tripscore.plans.variants import trip_weather, with_weather
 from tripscore.operators.metrics import regression_metrics
 from tripscore.schemas import (
     BRAKES3,
@@ -58,6 +61,7 @@ from tripscore.schemas import (
     LABEL,
     SENSOR_FEATURES,
     TRIP_KEYS,
+    WEATHER_COLUMNS,
 )
 from tripscore.session import checkpoint_dir, work_path
 from tripscore.sources.requests import parse_json_requests, rejected_requests
@@ -216,8 +220,12 @@ def selected_features(spark: SparkSession, data_dir: str, target: str = LABEL,
 
 
 def coerced_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with every feature converted to a number."""
-    selected, feats = select_features(training_table_frame(spark, data_dir))
+    """Training rows and the weather at departure with every feature converted to a number.
+
+    ``has_weather`` is logical and ``conditions`` is text, so these two get codes.
+    """
+    table = with_weather(training_table_frame(spark, data_dir), trip_weather(spark, data_dir))
+    selected, feats = select_features(table, features=[*FEATURES, "has_weather", *WEATHER_COLUMNS])
     return coerce_numeric(selected, feats)
 
 
@@ -424,13 +432,40 @@ def reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_trips(spark: SparkSession, data_dir: str, model_path: str | None = None,
                  output_path: str | None = None, vehicle_id: int | None = None,
-                 trip_id: str | None = None) -> DataFrame:
-    """Predictions for stored trips (optionally one vehicle / trip), written as a table."""
+                 trip_id: str | None = None, model_root: str | None = None, model_name: str = "aggressiveness") -> DataFrame:
+    """Predictions for stored trips (optionally one vehicle / trip), written as a table.
+
+    The model is that at ``model_path``, or else the version of ``model_name`` last promoted under ``model_root``.
+    """
+    if model_path is None and model_root is not None:
+        model_path = promoted_path(spark, model_root, model_name)
     model = load(spark, model_path or shared_model_path(spark, data_dir))
     scores = score_summary(model, _summary(spark, data_dir, vehicle_id=vehicle_id, trip_id=trip_id))
     return write_table(scores, output_path or work_path(spark, "scores"))
 
 
+def feature_importance_table(spark: SparkSession, data_dir: str, shuffles: int = 5, seed: int = 3451,
+                             params: M.BoostParams | None = None) -> DataFrame:
+    """How much each of the ten features lowers the fitted model's RMSE on the test rows."""
+    _, split = training_frames(spark, data_dir)
+    return feature_importance(fitted_model(spark, data_dir, params=params), select_split(split, "test"), FEATURES, shuffles, seed)
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in received requests is from that in the labelled trips."""
+    trips = training_table_frame(spark, data_dir).where(F.col(LABEL).isNotNull())
+    return drift.feature_drift(trips, request_features_table(spark, data_dir), FEATURES)
+
+
+def trip_score_drift(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predictions per week of arrival (of a trip's last sample) and stratum of the training labels."""
+    model, src = load(spark, model_path or shared_model_path(spark, data_dir)), Sources(spark, data_dir)
+    arrivals = src.trip().select(*TRIP_KEYS, "received_at").union(src.drive().select(*TRIP_KEYS, "received_at")).groupBy(*TRIP_KEYS).agg(
+        F.trunc(F.max("received_at").cast("date"), "week").alias("arrival_week"))
+    scores = score_summary(model, _summary(spark, data_dir)).join(arrivals, TRIP_KEYS)
+    return drift.score_drift(scores, training_frames(spark, data_dir)[1], LABEL)
+
+
 def scored_vehicle_trips(spark: SparkSession, data_dir: str, model_path: str | None = None,
                          vehicle_id: int = BUSIEST_VEHICLE) -> DataFrame:
     """Predictions for the stored trips of one vehicle (default: the busiest device)."""

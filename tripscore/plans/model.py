@@ -18,9 +18,10 @@ a shrinkage of 0.01 on the residual.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -58,11 +59,11 @@ class TrainedModel:
 
     @property
     def booster(self) -> GBTRegressionModel:
-        return self.pipeline.stages[-1]
+        return next(s for s in self.pipeline.stages if isinstance(s, GBTRegressionModel))
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Run the encoding stages only (input of the booster)."""
-        return PipelineModel(self.pipeline.stages[:-1]).transform(df)
+        return PipelineModel(self.pipeline.stages[:self.pipeline.stages.index(self.booster)]).transform(df)
 
 
 def missing_encoder(features: list[str]) -> SQLTransformer:
@@ -126,20 +127,25 @@ def training_tasks(rows: int) -> int:
 
 
 def fit(train: DataFrame, features: list[str] | None = None, params: BoostParams | None = None,
-        label: str = LABEL) -> TrainedModel:
-    """Fit on the labelled rows of ``train`` (label cast to DOUBLE)."""
+        label: str = LABEL, before: Sequence[Transformer] = (), after: Sequence[Transformer] = ()) -> TrainedModel:
+    """Fit on the labelled rows of ``train`` (label cast to DOUBLE).
+
+    The fitted stages ``before`` make features and those ``after`` work on the prediction; both become part of the model,
+    so that they are saved and loaded with it.
+    """
     feats = FEATURES if features is None else list(features)
     p = params or BoostParams()
     spark = train.sparkSession
     checkpoint_dir(spark)  # lets the booster cut its lineage
     rows = train.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
+    rows = PipelineModel(list(before)).transform(rows)
     # Boosting runs several small jobs per round over its input, so the rows are spread and materialised once.
     # Their places follow from the rows alone: the same data gives the same model on any number of cores.
     places = [c for c in TRIP_KEYS if c in rows.columns] + feats + ["label"]
     spread = (rows.repartition(training_tasks(rows.count()), *places).sortWithinPartitions(*places)
               .checkpoint(eager=True))
     pipeline = build_pipeline(feats, p).fit(spread)
-    return TrainedModel(pipeline, feats, p)
+    return TrainedModel(PipelineModel([*before, *pipeline.stages, *after]), feats, p)
 
 
 def predict(model: TrainedModel | PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -156,18 +162,16 @@ def learning_curve(model: TrainedModel, train: DataFrame, valid: DataFrame,
     ``evaluateEachIteration`` scores every prefix of the ensemble in one pass
     over the rows and returns the mean squared error per round.
     """
-    spark = train.sparkSession
+    data = [(i + 1, *both) for i, both in enumerate(zip(rmse_per_round(model, train, label), rmse_per_round(model, valid, label)))]
+    return train.sparkSession.createDataFrame(data, "round INT, train_rmse DOUBLE, valid_rmse DOUBLE")
 
-    def curve(df: DataFrame) -> list[float | None]:
-        rows = df.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
-        if rows.isEmpty():
-            return [None] * model.booster.getNumTrees
-        mse = model.booster.evaluateEachIteration(model.prepare(rows), "squared")
-        return [float(m) ** 0.5 for m in mse]
 
-    tr, va = curve(train), curve(valid)
-    data = [(i + 1, tr[i], va[i]) for i in range(len(tr))]
-    return spark.createDataFrame(data, "round INT, train_rmse DOUBLE, valid_rmse DOUBLE")
+def rmse_per_round(model: TrainedModel, df: DataFrame, label: str = LABEL) -> list[float | None]:
+    """RMSE on the labelled rows of ``df`` after each round; NULLs without rows."""
+    rows = df.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
+    if rows.isEmpty():
+        return [None] * model.booster.getNumTrees
+    return [float(m) ** 0.5 for m in model.booster.evaluateEachIteration(model.prepare(rows), "squared")]
 
 
 def patience_stop(valid_rmse: list[float | None], patience: int | None = 10) -> tuple[int, int, float | None]:
@@ -201,3 +205,22 @@ def first_rounds(model: TrainedModel, train: DataFrame, rounds: int) -> TrainedM
     p = model.params
     shorter = BoostParams(**{**p.__dict__, "rounds": int(rounds)})
     return fit(train, model.features, shorter)
+
+
+def fit_early_stopped(train: DataFrame, valid: DataFrame, features: list[str] | None = None, params: BoostParams | None = None,
+                      patience: int | None = 10, first_try: int = 32) -> TrainedModel:
+    """The model of the full fit's best round under the patience rule, without fitting all its rounds.
+
+    A shorter fit has the same first trees (``first_rounds``), so it is enough to fit until the patience runs out: ``first_try``
+    rounds, then twice as many each time.  Without rows to validate on, or with patience off, all rounds are kept.
+    """
+    p = params or BoostParams()
+    if patience is None or valid.isEmpty():
+        return fit(train, features, p)
+    rounds = min(first_try, p.rounds)
+    while True:
+        model = fit(train, features, replace(p, rounds=rounds))
+        best, stopped, _ = patience_stop(rmse_per_round(model, valid), patience)
+        if stopped - best == patience or rounds == p.rounds:
+            return first_rounds(model, train, best)
+        rounds = min(2 * rounds, p.rounds)

@@ -63,11 +63,28 @@ def save_versioned(spark: SparkSession, model: TrainedModel, root: str, name: st
 def load(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved pipeline; a path without a model raises ModelNotFoundError naming it."""
     try:
-        return PipelineModel.load(path)
+        return PipelineModel.read().session(spark).load(path)
     except Exception as exc:  # the reader's own error does not always name the path
         raise ModelNotFoundError(f"no saved model at '{path}'") from exc
 
 
+def promote(spark: SparkSession, root: str, name: str, model_path: str) -> None:
+    """Record ``model_path`` as the version under ``root/name`` that scoring loads from now on; earlier records stay."""
+    promoted = f"{root.rstrip('/')}/{name}/_promoted"
+    number = spark.read.parquet(promoted).agg(F.max("number")).first()[0] + 1 if has_data(spark, promoted) else 1
+    entry = spark.createDataFrame([(number, model_path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
+                                  "number INT, model_path STRING, promoted_at TIMESTAMP_NTZ")
+    entry.coalesce(1).write.mode("append").parquet(promoted)
+
+
+def promoted_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path of the version that was promoted last."""
+    promoted = f"{root.rstrip('/')}/{name}/_promoted"
+    if not has_data(spark, promoted):
+        raise ModelNotFoundError(f"no promoted model under '{root}/{name}'")
+    return spark.read.parquet(promoted).agg(F.max_by("model_path", "number")).first()[0]
+
+
 def load_label_mapping(spark: SparkSession, path: str) -> DataFrame:
     """The label mapping stored with the model at ``path``."""
     return spark.read.parquet(f"{path.rstrip('/')}/label_mapping")

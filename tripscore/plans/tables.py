@@ -10,7 +10,7 @@ from tripscore.session import configure
 from tripscore.sources.csv import read_accel
 from tripscore.sources.parquet import read_drive, read_trip, read_weather
 from tripscore.sources.parquet import read_declared_parquet
-from tripscore.schemas import SCORE_REQUESTS_SCHEMA
+from tripscore.schemas import SCORE_REQUESTS_SCHEMA, TRIP_STATION_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,6 +46,9 @@ class Sources:
     def weather(self) -> DataFrame:
         return read_weather(self.spark, table_path(self.data_dir, "weather"))
 
+    def trip_station(self) -> DataFrame:
+        return read_declared_parquet(self.spark, table_path(self.data_dir, "trip_station"), TRIP_STATION_SCHEMA)
+
     def score_requests(self) -> DataFrame:
         return read_declared_parquet(self.spark, table_path(self.data_dir, "score_requests"),
                                      SCORE_REQUESTS_SCHEMA)

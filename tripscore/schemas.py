@@ -35,6 +35,15 @@ WEATHER_SCHEMA = T.StructType([
     T.StructField("conditions", T.StringType()),
 ])
 
+# The weather columns that can become features of a trip.
+WEATHER_COLUMNS = ["temperature_c", "precipitation_mm", "wind_kph", "conditions"]
+
+TRIP_STATION_SCHEMA = T.StructType([
+    T.StructField("vehicle_id", T.LongType()),
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("station_code", T.StringType()),
+])
+
 # The two hard-brake counts the score is built from.
 BRAKES10 = "ft_sum_hard_brakes_10_flg_val"
 BRAKES3 = "ft_sum_hard_brakes_3_flg_val"
