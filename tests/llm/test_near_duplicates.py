@@ -2,12 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from tripscore.llm.groups import connected_components
+from tripscore.llm.groups import connected_components, links_of_near_sketches
 from tripscore.llm.jaccard_join import jaccard_groups, keep_one_of_each_group
-from tripscore.llm.line_dedup import _meeting, drop_repeated_lines, edit_similarity, sketches
-from tripscore.llm.words import WordHashes
+from tripscore.llm.line_dedup import drop_repeated_lines, edit_similarity, simhashes
 
 
 def _words(rng, count):
@@ -109,10 +109,25 @@ def test_lines_with_a_fifth_of_their_words_edited_are_found(spark, kind):
 
 
 def test_all_blocks_of_large_buckets_meet(spark):
-    """Lines of a few templates, far more than fit a block, are each connected into one group."""
-    words = [_words(random.Random(template), 30) for template in range(3)]
-    rows = [(place * 3 + template, sketches([WordHashes().of({*own, f"n{place}"})])[0].tobytes(), 180)
-            for template, own in enumerate(words) for place in range(70)]
-    texts = spark.createDataFrame(rows, "id long, sketch binary, chars int")
-    found = connected_components(_meeting(texts.coalesce(1), 0.8, block_rows=10)).collect()
-    assert {r["node"]: r["component"] for r in found} == {i: i % 3 for i in range(210)}
+    """Three buckets, far larger than a block, whose members only resemble the ones before and after them."""
+    rows = [(bucket, place * 3 + bucket, (1 << (place % 63)) - 1 if place < 63 else (1 << 62) - 1 - ((1 << (place % 62)) - 1))
+            for bucket in range(3) for place in range(100)]
+    shuffled = spark.createDataFrame(rows, "bucket long, id long, sketch long").repartition(5)
+    found = connected_components(links_of_near_sketches(shuffled, 1, block_rows=10)).collect()
+    assert {r["node"]: r["component"] for r in found} == {i: i % 3 for i in range(300)}
+
+
+def test_columns_with_the_names_of_results_do_no_harm(spark):
+    docs = spark.createDataFrame([(1, "same line\nother", "a", "b"), (2, "Same  line", "a", "b")], "doc_id long, text string, n_lines string, key string")
+    got = drop_repeated_lines(docs)
+    assert got.columns == ["doc_id", "text", "key", "n_lines", "dropped"]
+    assert sorted(map(tuple, got.collect())) == [(1, "same line\nother", "b", 2, []), (2, "", "b", 1, [0])]
+
+
+def test_simhash_takes_the_majority_of_each_bit():
+    rng = np.random.default_rng(9)
+    words = [rng.integers(0, 2**64, size, dtype=np.uint64) for size in (1, 2, 5, 255, 256, 700)]
+    for own, found in zip(words, simhashes(words).view(np.uint64).tolist()):
+        ones = sum(np.unpackbits(own.view(np.uint8).reshape(-1, 8), axis=1).astype(int))
+        assert found.bit_count() == sum(2 * ones > len(own))
+    assert int(simhashes(words)[:1].view(np.uint64)[0]).bit_count() == int(words[0][0]).bit_count()

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tripscore.llm import cosine_groups
+from tripscore.llm import cosine_groups, groups
 
 
 def expected(rows: list[tuple[int | None, list | None]]) -> list[tuple]:
@@ -58,4 +58,4 @@ def test_no_vectors(spark):
 
 
 def test_leading_connects_chains():
-    assert cosine_groups.leading(6, np.array([4, 1, 3]), np.array([3, 4, 5])).tolist() == [0, 1, 2, 1, 1, 1]
+    assert groups.leading(6, np.array([4, 1, 3]), np.array([3, 4, 5])).tolist() == [0, 1, 2, 1, 1, 1]

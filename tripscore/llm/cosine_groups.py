@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from tripscore.llm.groups import block_pairs, connected_components, local_components, stored, whole_groups
+from tripscore.llm.groups import block_pairs, connected_components, links_of_near_sketches, local_components, stored, whole_groups
 
 #: Hyperplanes; a vector's sketch has one bit for each, telling on which side it lies.
 PLANES = 128
@@ -99,40 +99,8 @@ def _candidates(vectors: DataFrame, similarity: float, tables: int, key_bits: in
                     keys = bits[:, places] @ (1 << np.arange(key_bits, dtype=np.int64)) + (table << key_bits)
                     yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("id"), batch.column("sketch")], ["bucket", "id", "sketch"])
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, bounds in whole_groups(frames, ["bucket", "low", "high"]):
-            sketches = np.frombuffer(b"".join(frame["sketch"]), np.uint64).reshape(len(frame), -1)
-            ids, own = frame["id"].to_numpy(), frame["own"].to_numpy()
-            across = (frame["low"] != frame["high"]).to_numpy()
-            ends = np.repeat(bounds[1:], np.diff(bounds))
-            rows, ones, others = np.arange(len(frame)), [], []
-            for step in range(1, int(np.diff(bounds).max())):
-                rows = rows[rows + step < ends[rows]]
-                differing = np.bitwise_count(sketches[rows] ^ sketches[rows + step]).sum(axis=1)
-                near = rows[(differing <= most) & (~across[rows] | (own[rows] != own[rows + step]))]
-                ones.append(near)
-                others.append(near + step)
-            if ones:
-                leaders = ids[leading(len(ids), np.concatenate(ones), np.concatenate(others))]
-                yield pd.DataFrame({"a": ids, "b": leaders})[ids != leaders].drop_duplicates()
-
     dealt = vectors.select("id", "sketch").mapInArrow(deal, "bucket long, id long, sketch binary")
-    # there are at most tables * 2**key_bits buckets, so the table of large ones can be broadcast
-    large = dealt.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > block_rows)
-    rows = dealt.join(F.broadcast(large), "bucket", "left")
-    return block_pairs(rows, "bucket", "id", block_rows, F.coalesce("size", F.lit(1))).mapInPandas(compare, "a long, b long")
-
-
-def leading(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For rows 0 to ``count`` - 1 with links between ``ones`` and ``others``, the smallest row that each is connected to."""
-    leaders = np.arange(count)
-    while True:
-        before, least = leaders.copy(), np.minimum(leaders[ones], leaders[others])
-        np.minimum.at(leaders, before[ones], least)
-        np.minimum.at(leaders, before[others], least)
-        leaders = leaders[leaders]
-        if (leaders == before).all():
-            return leaders
+    return links_of_near_sketches(dealt, most, block_rows)
 
 
 def _compare(vectors: DataFrame, different: DataFrame, near: DataFrame, similarity: float, block_rows: int) -> DataFrame:

@@ -84,6 +84,52 @@ def block_pairs(rows: DataFrame, group: str, member: str, block_rows: int, size:
     return dealt.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high")
 
 
+def links_of_near_sketches(rows: DataFrame, most: float, block_rows: int = 1000, slots: int = 1 << 18) -> DataFrame:
+    """Pairs (a, b) that connect all members (id) of each ``bucket`` whose sketches differ in ``most`` bits at most.
+
+    ``sketch`` is a long or a binary of whole 8 bytes.  Large buckets are compared in pairs of blocks.  Buckets are counted by
+    hash in ``slots`` slots, so that the table of full ones is small enough to be broadcast whatever the number of buckets;
+    a bucket that shares its slot with others is at worst cut into more blocks than it needs.
+    """
+    slot = F.pmod(F.xxhash64("bucket"), F.lit(slots))
+    sizes = rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("size"))
+    usual = sizes.agg(F.sum("size") / slots).scalar()
+    full = sizes.where(F.col("size") > block_rows + 2 * usual)
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, bounds in whole_groups(frames, ["bucket", "low", "high"]):
+            sketches = frame["sketch"].to_numpy()
+            sketches = (np.frombuffer(b"".join(sketches), np.uint64) if sketches.dtype == object else sketches.view(np.uint64)).reshape(len(frame), -1)
+            ids, own = frame["id"].to_numpy(), frame["own"].to_numpy()
+            across = (frame["low"] != frame["high"]).to_numpy()
+            ends = np.repeat(bounds[1:], np.diff(bounds))
+            places, ones, others = np.arange(len(frame)), [], []
+            for step in range(1, int(np.diff(bounds).max())):
+                places = places[places + step < ends[places]]
+                differing = np.bitwise_count(sketches[places] ^ sketches[places + step]).sum(axis=1)
+                near = places[(differing <= most) & (~across[places] | (own[places] != own[places + step]))]
+                ones.append(near)
+                others.append(near + step)
+            if ones:
+                leaders = ids[leading(len(ids), np.concatenate(ones), np.concatenate(others))]
+                yield pd.DataFrame({"a": ids, "b": leaders})[ids != leaders].drop_duplicates()
+
+    sized = rows.withColumn("slot", slot).join(F.broadcast(full), "slot", "left").drop("slot")
+    return block_pairs(sized, "bucket", "id", block_rows, F.coalesce("size", F.lit(1))).drop("size").mapInPandas(compare, "a long, b long")
+
+
+def leading(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For rows 0 to ``count`` - 1 with links between ``ones`` and ``others``, the smallest row that each is connected to."""
+    leaders = np.arange(count)
+    while True:
+        before, least = leaders.copy(), np.minimum(leaders[ones], leaders[others])
+        np.minimum.at(leaders, before[ones], least)
+        np.minimum.at(leaders, before[others], least)
+        leaders = leaders[leaders]
+        if (leaders == before).all():
+            return leaders
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node that each node of ``edges`` (a, b) is connected to, as (node, component).
 
