@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tripscore.llm.groups import sample_by_hash
+from tripscore.llm.groups import sample_by_hash, stored
 from tripscore.llm.words import WordHashes, mixed, text_slices
 from tripscore.llm.numbering import number_rows
 
@@ -58,20 +58,25 @@ def resample(docs: DataFrame, good_ids: DataFrame, share: float, seed: int = 7)
     over that in a model of all texts.  Gumbel top-k: log weight plus seeded Gumbel noise ranks the
     documents, and the first ``share`` of them is the sample.
 
-    Returns one row per document: doc_id, log_weight, rank (from 1) and selected.  A null or empty text
-    has log weight 0.  Without good documents all log weights are alike and the sample is uniform.
+    Returns one row per row of ``docs``: doc_id, log_weight, rank (from 1) and selected.  A text without words has log
+    weight 0, ranks after all others and is never selected.  Repeated rows are ranked next to each other, as they draw the same noise.
+    Rows without doc_id draw one noise, too, and are ranked like others.  Without good documents all log weights are
+    alike and the sample is uniform.
     """
     ratios = log_ratios(docs, good_ids)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in text_slices(batches):
-            weights = [float(ratios[features(hashes.of((text or "").split()))].sum()) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
+            words = [hashes.of((text or "").split()) for text in batch.column("text").to_pylist()]
+            weights = [float(ratios[features(own)].sum()) for own in words]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weights, pa.float64()), pa.array([len(own) == 0 for own in words])],
+                                             ["doc_id", "log_weight", "empty"])
 
-    weighed = docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double")
+    # the range partitions of the ranking read the weights twice
+    weighed = stored(docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double, empty boolean"), "weights")
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / 2.0**53
-    ranked = number_rows(weighed.withColumn("drawn", F.col("log_weight") - F.log(-F.log(chance))), [F.desc("drawn"), "doc_id"], "rank")
+    ranked = number_rows(weighed.withColumn("drawn", F.col("log_weight") - F.log(-F.log(chance))), ["empty", F.desc("drawn"), "doc_id"], "rank")
     total = ranked.agg(F.count("*").alias("total"))
     return ranked.select("doc_id", "log_weight", (F.col("rank") + 1).alias("rank"),
-                         (F.col("rank") < F.round(total.scalar() * share)).alias("selected"))
+                         (~F.col("empty") & (F.col("rank") < F.round(total.scalar() * share))).alias("selected"))

@@ -50,7 +50,8 @@ def manifest(leaves: DataFrame, order: str = "doc_id", group: str = "lang") -> D
     to be delivered.  A reversed sweep then hands each node the end of its descendants' proofs, down to the leaves.
     """
     columns = leaves.columns
-    placed = number_rows(leaves, [F.asc_nulls_first(group), F.asc_nulls_first(order), F.asc("leaf")], "_at")
+    # the range partitions of the numbering read the digests twice
+    placed = number_rows(stored(leaves, "leaves"), [F.asc_nulls_first(group), F.asc_nulls_first(order), F.asc("leaf")], "_at")
     trees = stored(placed.groupBy(F.col(group).alias("_group")).agg(F.min("_at").alias("_tree"), F.count("*").alias("_size")), "trees")
     nodes = placed.join(trees, placed[group].eqNullSafe(trees["_group"])).withColumn("_place", F.col("_at") - F.col("_tree"))
     layers = _sweep_up(nodes.drop("_at", "_group"), trees.agg(F.max("_size")).first()[0] or 0)

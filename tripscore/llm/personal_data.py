@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,12 @@ from tripscore.llm.tagger import BiLstmCrf
 from tripscore.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
-PATTERNS = {"email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-            "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+#: The patterns besides e-mail addresses.  An IP address can only start where a run of digits does; said so, a long run is read once.
+PATTERNS = {"ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
             "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
             "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")}
+#: An e-mail address before its @, read from right to left, and from the @ on.
+BEFORE_AT, FROM_AT = re.compile(r"[A-Za-z0-9._%+-]*"), re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Every kind of span holds a digit or an @; texts and stretches without one hold no span.
 ANCHOR = re.compile(r"[0-9@]")
 #: Characters in a window of the tagger, how far windows are apart, and how far from an anchor they reach.
@@ -32,20 +36,39 @@ def passes(kind: str, text: str) -> bool:
     """The checks on a match: parts of an IP address up to 255, 12-19 digits with a Luhn sum, 9-15 digits."""
     digits = re.sub(r"[^0-9]", "", text)
     if kind == "ip":
-        return all(int(part) <= 255 for part in text.split("."))
+        return all(_up_to_255(part) for part in text.split("."))
     if kind == "card":
+        if not 12 <= len(digits) <= 19:
+            return False
         doubled = [int(d) * 2 for d in digits[-2::-2]]
-        return 12 <= len(digits) <= 19 and (sum(map(int, digits[::-2])) + sum(d // 10 + d % 10 for d in doubled)) % 10 == 0
+        return (sum(map(int, digits[::-2])) + sum(d // 10 + d % 10 for d in doubled)) % 10 == 0
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+def _up_to_255(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
+def email_places(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses from left to right, found from each @, so that no stretch of text is read twice."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = at - BEFORE_AT.match(text[free:at][::-1]).end()
+        rest = FROM_AT.match(text, at) if start < at else None
+        if rest:
+            yield start, rest.end()
+        free = rest.end() if rest else at + 1
+        at = text.find("@", free)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, by start and kind; a match that fails its check is dropped."""
     found = []
     if ANCHOR.search(text):
-        for kind in KINDS:
-            if kind != "email" or "@" in text:
-                found += [(kind, m.start(), m.end()) for m in PATTERNS[kind].finditer(text) if passes(kind, m.group())]
+        found = [("email", *place) for place in email_places(text)]
+        for kind, pattern in PATTERNS.items():
+            found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if passes(kind, m.group())]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -157,7 +180,7 @@ def _plausible(kind: str, text: str) -> bool:
     if kind == "email":
         return re.search(r"\w\W*@\s?\w+\s?\.\s?\w", text) is not None
     if kind == "ip":
-        return len(digits) == 4 and all(int(d) <= 255 for d in digits)
+        return len(digits) == 4 and all(map(_up_to_255, digits))
     return not re.search(r"[^\W\d_]|[=@_]", text) and (passes("card", text) if kind == "card" else 10 <= len("".join(digits)) <= 15)
 
 
@@ -186,7 +209,9 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
 def merge(base: list[Span], more: list[Span]) -> list[Span]:
     """All of ``base`` and what of ``more`` overlaps none of it."""
-    added = [s for s in more if all(s[2] <= start or s[1] >= end for _, start, end in base)]
+    places = sorted((start, end) for _, start, end in base)
+    starts, reached = [start for start, _ in places], [0, *accumulate((end for _, end in places), max)]
+    added = [s for s in more if reached[bisect_left(starts, s[2])] <= s[1]]
     return sorted([*base, *added], key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -11,6 +11,7 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tripscore.llm.groups import stored
 from tripscore.llm.numbering import number_rows
 from tripscore.llm.words import text_slices
 
@@ -90,7 +91,8 @@ def sample_towards(docs: DataFrame, target: DataFrame, percent: int = 25, longes
 
     drawn = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((drawn + 0.5) / 2.0**32)))
-    weighed = docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long")
+    # the range partitions of the ranking read the weights twice
+    weighed = stored(docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long"), "weights")
     may_be_drawn = F.coalesce((F.col("n_words") >= min_words) & F.col("doc_id").isNotNull(), F.lit(False))
     placed = number_rows(weighed.withColumns({"score": F.col("weight") + noise, "_out": ~may_be_drawn}),
                          ["_out", F.desc("score"), "doc_id"], "_at")
