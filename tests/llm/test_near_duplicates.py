@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from tripscore.llm.groups import connected_components, links_of_near_sketches
+from tripscore.llm.groups import connected_components, differing, links_of_near_sketches
 from tripscore.llm.jaccard_join import jaccard_groups, keep_one_of_each_group
-from tripscore.llm.line_dedup import drop_repeated_lines, edit_similarity, simhashes
+from tripscore.llm.line_dedup import SKETCH, drop_repeated_lines, edit_similarity, shortened
 
 
 def _words(rng, count):
@@ -112,7 +112,7 @@ def test_all_blocks_of_large_buckets_meet(spark):
     """Three buckets, far larger than a block, whose members only resemble the ones before and after them."""
     rows = [(bucket, place * 3 + bucket, (1 << (place % 63)) - 1 if place < 63 else (1 << 62) - 1 - ((1 << (place % 62)) - 1))
             for bucket in range(3) for place in range(100)]
-    shuffled = spark.createDataFrame(rows, "bucket long, id long, sketch long").repartition(5)
+    shuffled = spark.createDataFrame([(*row, sketch.to_bytes(8)) for *row, sketch in rows], "bucket long, id long, sketch binary").repartition(5)
     found = connected_components(links_of_near_sketches(shuffled, 1, block_rows=10)).collect()
     assert {r["node"]: r["component"] for r in found} == {i: i % 3 for i in range(300)}
 
@@ -124,10 +124,9 @@ def test_columns_with_the_names_of_results_do_no_harm(spark):
     assert sorted(map(tuple, got.collect())) == [(1, "same line\nother", "b", 2, []), (2, "", "b", 1, [0])]
 
 
-def test_simhash_takes_the_majority_of_each_bit():
+def test_short_sketches_differ_where_sketches_do():
     rng = np.random.default_rng(9)
-    words = [rng.integers(0, 2**64, size, dtype=np.uint64) for size in (1, 2, 5, 255, 256, 700)]
-    for own, found in zip(words, simhashes(words).view(np.uint64).tolist()):
-        ones = sum(np.unpackbits(own.view(np.uint8).reshape(-1, 8), axis=1).astype(int))
-        assert found.bit_count() == sum(2 * ones > len(own))
-    assert int(simhashes(words)[:1].view(np.uint64)[0]).bit_count() == int(words[0][0]).bit_count()
+    places = rng.integers(0, 2**16, (50, SKETCH), dtype=np.uint16)
+    places[25:] = np.where(rng.random((25, SKETCH)) < 0.6, places[:25], places[25:])
+    short = np.ascontiguousarray(shortened(places)).view(np.uint64)
+    assert (differing(short[:25], short[25:], width=4) == (places[:25] % 16 != places[25:] % 16).sum(axis=1)).all()

@@ -100,7 +100,7 @@ def _candidates(vectors: DataFrame, similarity: float, tables: int, key_bits: in
                     yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("id"), batch.column("sketch")], ["bucket", "id", "sketch"])
 
     dealt = vectors.select("id", "sketch").mapInArrow(deal, "bucket long, id long, sketch binary")
-    return links_of_near_sketches(dealt, most, block_rows)
+    return links_of_near_sketches(dealt, most, block_rows=block_rows)
 
 
 def _compare(vectors: DataFrame, different: DataFrame, near: DataFrame, similarity: float, block_rows: int) -> DataFrame:

@@ -84,10 +84,19 @@ def block_pairs(rows: DataFrame, group: str, member: str, block_rows: int, size:
     return dealt.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high")
 
 
-def links_of_near_sketches(rows: DataFrame, most: float, block_rows: int = 1000, slots: int = 1 << 18) -> DataFrame:
-    """Pairs (a, b) that connect all members (id) of each ``bucket`` whose sketches differ in ``most`` bits at most.
+def differing(one: np.ndarray, other: np.ndarray, width: int = 1) -> np.ndarray:
+    """In how many places of ``width`` bits (1 or 4) sketches differ; their last axis holds whole numbers of 64 bits."""
+    bits = one ^ other
+    if width == 4:
+        bits = bits | bits >> np.uint64(1)
+        bits = (bits | bits >> np.uint64(2)) & np.uint64(0x1111111111111111)
+    return np.bitwise_count(bits).sum(axis=-1)
 
-    ``sketch`` is a long or a binary of whole 8 bytes.  Large buckets are compared in pairs of blocks.  Buckets are counted by
+
+def links_of_near_sketches(rows: DataFrame, most: float, width: int = 1, block_rows: int = 1000, slots: int = 1 << 18) -> DataFrame:
+    """Pairs (a, b) that connect all members (id) of each ``bucket`` whose sketches differ in ``most`` places at most.
+
+    ``sketch`` is a binary of 8 bytes or a multiple, in places of ``width`` bits.  Large buckets are compared in pairs of blocks.  Buckets are counted by
     hash in ``slots`` slots, so that the table of full ones is small enough to be broadcast whatever the number of buckets;
     a bucket that shares its slot with others is at worst cut into more blocks than it needs.
     """
@@ -98,16 +107,14 @@ def links_of_near_sketches(rows: DataFrame, most: float, block_rows: int = 1000,
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, bounds in whole_groups(frames, ["bucket", "low", "high"]):
-            sketches = frame["sketch"].to_numpy()
-            sketches = (np.frombuffer(b"".join(sketches), np.uint64) if sketches.dtype == object else sketches.view(np.uint64)).reshape(len(frame), -1)
+            sketches = np.frombuffer(b"".join(frame["sketch"]), np.uint64).reshape(len(frame), -1)
             ids, own = frame["id"].to_numpy(), frame["own"].to_numpy()
             across = (frame["low"] != frame["high"]).to_numpy()
             ends = np.repeat(bounds[1:], np.diff(bounds))
             places, ones, others = np.arange(len(frame)), [], []
             for step in range(1, int(np.diff(bounds).max())):
                 places = places[places + step < ends[places]]
-                differing = np.bitwise_count(sketches[places] ^ sketches[places + step]).sum(axis=1)
-                near = places[(differing <= most) & (~across[places] | (own[places] != own[places + step]))]
+                near = places[(differing(sketches[places], sketches[places + step], width) <= most) & (~across[places] | (own[places] != own[places + step]))]
                 ones.append(near)
                 others.append(near + step)
             if ones:

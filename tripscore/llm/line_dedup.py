@@ -10,16 +10,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tripscore.llm.groups import block_pairs, connected_components, links_of_near_sketches, stored, whole_groups
-from tripscore.llm.words import WordHashes, text_slices
+from tripscore.llm.groups import block_pairs, connected_components, differing, local_components, stored, whole_groups
+from tripscore.llm.words import WordHashes, mixed, text_slices
 
-#: Places in a line's draw of words; each holds the first of its words in one random order, as 16 bits.
-PLACES = 24
-_ORDERS = np.random.default_rng(7).integers(1, 2**32, PLACES, dtype=np.uint32) | np.uint32(1)
-#: Lines meet if they agree in all places of one of these rows.
-MEETINGS = np.concatenate([np.random.default_rng([8, i]).permutation(PLACES).reshape(-1, 3) for i in range(2)])[:12]
-#: Lines that meet are compared as texts if their 64-bit SimHashes differ in this many bits at most.
-DIFFERING = 21
+#: Places in a line's sketch; each holds the first of its words in one random order, as 16 bits.
+SKETCH = 64
+_ORDERS = np.random.default_rng(7).integers(1, 2**32, SKETCH, dtype=np.uint32) | np.uint32(1)
+#: Lines meet if they agree in the three places of one of these rows: 97 in 100 pairs that share 0.6 of their distinct words do, as
+#: lines have in common that differ in a fifth of their words.
+MEETINGS = np.random.default_rng(8).permutation(SKETCH)[:45].reshape(15, 3)
+#: Lines that meet are compared as texts if the short forms of their sketches differ in this many places at most.
+DIFFERING = 38
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -27,8 +28,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
 
     Lines are compared in lower case with single spaces.  Equal lines always belong together.  Lines of
     ``min_words`` words or more are also linked if their edit similarity 1 - distance / length of the
-    longer is at least ``similarity``.  Candidates are lines that have drawn the same three words in one of twelve draws and
-    have similar SimHashes: of the lines with up to a fifth of their words edited, more than 9 in 10 are found.
+    longer is at least ``similarity``.  Candidates are lines that share many words: of the lines with up to a fifth of their words edited, more than 9 in 10 are found.
     Of each connected group the occurrence with the smallest doc_id, then line number, stays.
 
     Returns the columns of ``docs`` with ``text`` made of the lines that stay, and adds ``n_lines``,
@@ -37,9 +37,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     Rows that repeat a doc_id count as one document: the same lines go from each.
     """
     lines = stored(_lines(docs, min_words), "lines")
-    texts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("draw").alias("draw"), F.min("simhash").alias("simhash"))
+    texts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("sketch").alias("sketch"),
+                                     F.min("short").alias("short"), F.min("chars").alias("chars"))
     texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "line-texts")
-    near = connected_components(_meeting(texts.where("draw is not null")))
+    near = connected_components(_meeting(texts.where("sketch is not null"), similarity))
     groups = connected_components(_similar(docs, texts, near, similarity))
     grouped = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "first", F.coalesce("component", "id").alias("component"))
@@ -60,35 +61,37 @@ def normalised(line: str) -> str:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each line with text: where it is, a 128-bit key of its normalised form and, from ``min_words`` on, its draw of words and SimHash."""
+    """Each line with text: where it is, and of its normalised form a 128-bit key, the length and, from ``min_words`` on, the sketch."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in text_slices(batches, most_bytes=1_000_000):
-            ids, places, keys, long, words = [], [], [], [], []
+            ids, places, keys, chars, long, words = [], [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 for place, line in enumerate((text or "").split("\n")):
                     if found := line.lower().split():
+                        joined = " ".join(found)
                         ids.append(doc_id)
                         places.append(place)
-                        keys.append(xxhash.xxh3_128_digest(" ".join(found)))
+                        keys.append(xxhash.xxh3_128_digest(joined))
+                        chars.append(len(joined))
                         long.append(len(found) >= min_words)
                         if long[-1]:
                             words.append(hashes.of(set(found)))
-            drawn, simhash = draws(words), iter(simhashes(words).tolist())
-            drawn = iter(drawn)
+            rows = sketches(words)
+            short, rows = iter(shortened(rows)), iter(rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()),
-                 pa.array([next(drawn).tobytes() if x else None for x in long], pa.binary()),
-                 pa.array([next(simhash) if x else None for x in long], pa.int64())],
-                ["doc_id", "line", "key", "draw", "simhash"])
+                [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), pa.array(chars, pa.int32()),
+                 pa.array([next(rows).tobytes() if x else None for x in long], pa.binary()),
+                 pa.array([next(short).tobytes() if x else None for x in long], pa.binary())],
+                ["doc_id", "line", "key", "chars", "sketch", "short"])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        lines, "doc_id long, line int, key binary, draw binary, simhash long")
+        lines, "doc_id long, line int, key binary, chars int, sketch binary, short binary")
 
 
-def draws(words: list[np.ndarray]) -> np.ndarray:
-    """One row of PLACES for each line; two lines agree in a place with a chance equal to the share of words they have in common."""
-    places = np.empty((len(words), PLACES), dtype=np.uint16)
+def sketches(words: list[np.ndarray]) -> np.ndarray:
+    """One row of SKETCH places per line; two lines agree in a place with a chance equal to the share of words they have in common."""
+    places = np.empty((len(words), SKETCH), dtype=np.uint16)
     if words:
         flat = (np.concatenate(words) >> np.uint64(32)).astype(np.uint32)
         starts = np.r_[0, np.cumsum([len(w) for w in words])[:-1]]
@@ -97,34 +100,64 @@ def draws(words: list[np.ndarray]) -> np.ndarray:
     return places
 
 
-def simhashes(words: list[np.ndarray]) -> np.ndarray:
-    """64 bits for each line, each set if it is set in more than half of the line's word hashes.
+def shortened(places: np.ndarray) -> np.ndarray:
+    """The last four bits of each place: a quarter of the size, and still enough to tell similar lines from others."""
+    halves = (places & 15).astype(np.uint8)
+    return halves[:, ::2] << 4 | halves[:, 1::2]
 
-    Eight bits are counted at once, each in a byte of its own; for that, longer lines are cut into runs of 255 words.
+
+def _meeting(texts: DataFrame, similarity: float, block_rows: int = 1000) -> DataFrame:
+    """Pairs (a, b) that connect all lines which meet in a bucket, have similar sketches and a fitting length.
+
+    Only the lines that share a bucket fetch the short forms of their sketches.  A bucket of more than ``block_rows`` lines is
+    compared in pairs of blocks, spread over tasks.
     """
-    if not words:
-        return np.empty(0, dtype=np.int64)
-    flat, sizes = np.concatenate(words), np.array([len(w) for w in words])
-    runs = -(-sizes // 255)
-    first = np.r_[0, np.cumsum(runs)[:-1]]
-    starts = np.repeat(np.r_[0, np.cumsum(sizes)[:-1]], runs) + 255 * (np.arange(runs.sum()) - np.repeat(first, runs))
-    ones = np.uint64(0x0101010101010101)
-    counts = np.stack([np.add.reduceat(flat >> np.uint64(i) & ones, starts) for i in range(8)], axis=1).view(np.uint8)
-    counts = np.add.reduceat(counts, first, axis=0, dtype=np.int64)
-    return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64)[:, 0]
-
-
-def _meeting(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) that connect all lines which meet and have similar SimHashes."""
-    place = lambda i: F.substring("draw", int(2 * i + 1), 2)
+    place = lambda i: F.substring("sketch", int(2 * i + 1), 2)
     buckets = F.array(*(F.xxhash64(F.lit(i), *map(place, places)) for i, places in enumerate(MEETINGS)))
-    return links_of_near_sketches(texts.select(F.explode(buckets).alias("bucket"), "id", F.col("simhash").alias("sketch")), DIFFERING)
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, bounds in whole_groups(frames, ["bucket", "low", "high"]):
+            short, ids, chars = _words(frame["short"]), frame["id"].to_numpy(), frame["chars"].to_numpy()
+            own, across = frame["own"].to_numpy(), (frame["low"] != frame["high"]).to_numpy()
+            leader, sizes = np.arange(len(ids)), np.diff(bounds)
+            twos = bounds[:-1][sizes == 2]
+            near = (differing(short[twos], short[twos + 1], width=4) <= DIFFERING) & _fit(chars[twos], chars[twos + 1], similarity)
+            near &= ~across[twos] | (own[twos] != own[twos + 1])
+            leader[twos[near] + 1] = twos[near]
+            for group in np.flatnonzero(sizes > 2):
+                part = slice(bounds[group], bounds[group + 1])
+                linked = _alike(short[part], chars[part], similarity)
+                if across[part.start]:
+                    linked &= own[part][:, None] != own[part]
+                leader[part] = part.start + local_components(linked)
+            pairs = pd.DataFrame({"a": ids, "b": ids[leader]})
+            yield pairs[pairs["a"] != pairs["b"]].drop_duplicates()
+
+    dealt = texts.select(F.explode(buckets).alias("bucket"), "id")
+    # buckets and the lines that meet in them grow with the corpus, so none of them is broadcast
+    shared = dealt.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    rows = dealt.join(shared.hint("merge"), "bucket").join(texts.select("id", "short", "chars").hint("merge"), "id")
+    return block_pairs(rows, "bucket", "id", block_rows, F.col("size")).drop("size").mapInPandas(compare, "a long, b long")
+
+
+def _words(short) -> np.ndarray:
+    return np.frombuffer(b"".join(short), np.uint64).reshape(len(short), -1)
+
+
+def _fit(one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines of these lengths can have the edit similarity at all."""
+    return np.minimum(one, other) >= similarity * np.maximum(one, other) - 1e-9
+
+
+def _alike(short: np.ndarray, chars: np.ndarray, similarity: float) -> np.ndarray:
+    """For each two lines, whether their sketches and lengths allow the edit similarity."""
+    return (differing(short[:, None], short, width=4) <= DIFFERING) & _fit(chars[:, None], chars, similarity)
 
 
 def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: float, block_rows: int = 200) -> DataFrame:
     """Pairs (a, b) that connect the lines of each component of ``near`` whose edit similarity suffices."""
-    wanted = (near.withColumnRenamed("node", "id").join(texts.select("id", "simhash", "first"), "id")
-              .groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.line", "id", "component", "simhash")).alias("wanted")))
+    wanted = (near.withColumnRenamed("node", "id").join(texts.select("id", "short", "chars", "first"), "id")
+              .groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.line", "id", "component", "short", "chars")).alias("wanted")))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -132,17 +165,17 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
             for text, places in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
                 parts = (text or "").split("\n")
                 rows += [{**place, "text": normalised(parts[place.pop("line")])} for place in places if place["line"] < len(parts)]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("component", pa.int64()), ("simhash", pa.int64()), ("text", pa.string())]))
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("component", pa.int64()), ("short", pa.binary()), ("chars", pa.int32()), ("text", pa.string())]))
 
     rows = (docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted")
-            .mapInArrow(pick, "id long, component long, simhash long, text string").dropDuplicates(["id"]))
+            .mapInArrow(pick, "id long, component long, short binary, chars int, text string").dropDuplicates(["id"]))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, bounds in whole_groups(frames, ["component", "low", "high"]):
             for start, end in zip(bounds[:-1], bounds[1:]):
                 part = frame.iloc[start:end]
-                own, ids, simhash = (part[c].to_numpy() for c in ("own", "id", "simhash"))
-                tried = np.triu(np.bitwise_count((simhash[:, None] ^ simhash).view(np.uint64)) <= DIFFERING, 1)
+                own, ids = part["own"].to_numpy(), part["id"].to_numpy()
+                tried = np.triu(_alike(_words(part["short"]), part["chars"].to_numpy(), similarity), 1)
                 if part["low"].iat[0] != part["high"].iat[0]:
                     tried &= own[:, None] != own
                 leaders = ids[_linked_lines(part["text"].tolist(), np.argwhere(tried), similarity)]
