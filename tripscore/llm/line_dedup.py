@@ -46,9 +46,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
         "key", "first", F.coalesce("component", "id").alias("component"))
     joined = groups.join(texts, groups["node"] == texts["id"]).groupBy("component").agg(F.min("first").alias("stays"))
     stays = grouped.join(joined, "component", "left").select("key", F.coalesce("stays", "first").alias("stays"))
-    gone = lines.join(stays, "key").groupBy("doc_id").agg(
+    # stored, so that Spark knows its size and moves the texts only if it is too large to broadcast
+    gone = stored(lines.join(stays, "key").groupBy("doc_id").agg(
         F.count_distinct("line").alias("_lines"),
-        F.sort_array(F.collect_set(F.when(F.struct("doc_id", "line") != F.col("stays"), F.col("line")))).alias("_gone"))
+        F.sort_array(F.collect_set(F.when(F.struct("doc_id", "line") != F.col("stays"), F.col("line")))).alias("_gone")), "dropped-lines")
     kept = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(_gone, i)), '\\n')")
     return (docs.drop("n_lines", "dropped").join(gone, "doc_id", "left")
             .withColumn("text", F.when(F.size("_gone") > 0, kept).otherwise(F.col("text")))
@@ -156,8 +157,8 @@ def _alike(short: np.ndarray, chars: np.ndarray, similarity: float) -> np.ndarra
 
 def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: float, block_rows: int = 200) -> DataFrame:
     """Pairs (a, b) that connect the lines of each component of ``near`` whose edit similarity suffices."""
-    wanted = (near.withColumnRenamed("node", "id").join(texts.select("id", "short", "chars", "first"), "id")
-              .groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.line", "id", "component", "short", "chars")).alias("wanted")))
+    wanted = stored(near.withColumnRenamed("node", "id").join(texts.select("id", "short", "chars", "first"), "id")
+              .groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.line", "id", "component", "short", "chars")).alias("wanted")), "wanted-lines")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -167,7 +168,8 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
                 rows += [{**place, "text": normalised(parts[place.pop("line")])} for place in places if place["line"] < len(parts)]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("component", pa.int64()), ("short", pa.binary()), ("chars", pa.int32()), ("text", pa.string())]))
 
-    rows = (docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted")
+    # documents without such lines drop out before the texts move, if the list of the others is small enough for a broadcast
+    rows = (docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi").join(wanted, "doc_id").select("text", "wanted")
             .mapInArrow(pick, "id long, component long, short binary, chars int, text string").dropDuplicates(["id"]))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
