@@ -35,8 +35,8 @@ def test_next_text_follows_descending_doc_id(spark, no_docs):
     order = sorted(ids, reverse=True)
     wanted = {str(i): str(n) for i, n in zip(order, order[1:] + order[:1])}
     for blocks in (1, 7):
-        assert {r["text"]: r["next_text"] for r in imatch.with_next(docs, blocks).collect()} == wanted
-    assert imatch.with_next(no_docs, 3).count() == 0
+        assert {r["text"]: r["next_text"] for r in imatch.with_next(docs, blocks, "text").collect()} == wanted
+    assert imatch.with_next(no_docs, 3, "text").count() == 0
 
 
 def test_equal_texts_have_equal_fingerprints_and_edits_lower_the_likeness(spark, odd_docs):

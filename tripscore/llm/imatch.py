@@ -57,8 +57,10 @@ def likeness(one: str, other: str) -> Column:
     return F.size(F.filter(filled, lambda p: p["a"] == p["b"])) / F.size(filled)
 
 
-def with_next(docs: DataFrame, blocks: int) -> DataFrame:
-    """Add ``next_text``, the text of the document with the next smaller doc_id; the last one gets the first one's.
+def with_next(docs: DataFrame, blocks: int, *columns: str) -> DataFrame:
+    """Add ``next_`` and its name for each of ``columns``: its value in the document with the next smaller doc_id.
+
+    The last document gets the first one's.
 
     Documents are dealt by doc_id into ``blocks`` ranges of about equal size, and the largest of each range
     also goes along with the range above, so that every row finds its successor within its own task and
@@ -74,5 +76,5 @@ def with_next(docs: DataFrame, blocks: int) -> DataFrame:
     places = F.array_compact(F.array(F.struct(own.alias("range"), F.lit(False).alias("guest")),
                                      F.when(guest_of.isNotNull(), F.struct(guest_of.alias("range"), F.lit(True).alias("guest")))))
     order = Window.partitionBy("_place.range").orderBy("_place.guest", F.desc_nulls_last("doc_id"))
-    return (docs.withColumn("_place", F.explode(places)).withColumn("next_text", F.lead("text").over(order))
+    return (docs.withColumn("_place", F.explode(places)).withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
             .where("not _place.guest").drop("_place"))

@@ -71,11 +71,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known, size = imatch.lexicon(docs), F.length("text")
     half = F.floor(size / 2).cast("int")
-    edited = (imatch.with_next(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    own = imatch.add_fingerprint(docs, known)
+    edited = (imatch.with_next(own, int(spark.conf.get("spark.sql.shuffle.partitions")), "text", "fingerprint")
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))))
-    for text, name in (("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next_text", "next_fingerprint")):
-        edited = imatch.add_fingerprint(edited, known, text, name)
-    return edited.select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+    return imatch.add_fingerprint(edited, known, "edited", "edited_fingerprint").select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                          "edited_fingerprint", imatch.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                          imatch.likeness("fingerprint", "next_fingerprint").alias("near_next"))
 
