@@ -51,7 +51,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, cutoff: dt.datetime
             results[which] = {"path": path, "rounds": model.booster.getNumTrees, **metrics.asDict()}
     if not results:
         return spark.createDataFrame([], RESULT)
-    better = "current" not in results or (results["new"]["n_pairs"] > 0 and results["new"]["rmse"] < results["current"]["rmse"])
+    old, new = results.get("current"), results.get("new")
+    better = not old or (new is not None and new["n_pairs"] > 0 and new["rmse"] < old["rmse"])
     promoted = "new" if better else "current"
     promote(spark, root, name, results[promoted]["path"])
     metric_rows = [(f"{run_id}-{which}", "new trips", metric, None if found[metric] is None else float(found[metric]))
