@@ -84,6 +84,27 @@ def block_pairs(rows: DataFrame, group: str, member: str, block_rows: int, size:
     return dealt.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high")
 
 
+def in_meetings(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+    """Like ``block_pairs``, with one number ``meeting`` for each pair of blocks in place of the group, its blocks and its ``size``."""
+    blocks = F.ceil(F.col("size") / block_rows).cast("int")
+    own, other = F.pmod(F.xxhash64(member), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (rows.withColumn("blocks", blocks).withColumn("other", other)
+            .withColumn("meeting", F.xxhash64(group, F.least(own, "other"), F.greatest(own, "other")))
+            .drop(group, "size", "blocks", "other").repartition("meeting"))
+
+
+def with_slot_sizes(rows: DataFrame, group: str, block_rows: int, slots: int = 1 << 18) -> DataFrame:
+    """Add a ``size`` that is at least that of the row's group if the group is large, and 1 for most others.
+
+    Groups are counted by hash in ``slots`` slots, so that the table of full ones can be broadcast whatever the number of groups.
+    """
+    slot = F.pmod(F.xxhash64(group), F.lit(slots))
+    sizes = rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("size"))
+    usual = sizes.agg(F.sum("size") / slots).scalar()
+    full = F.broadcast(sizes.where(F.col("size") > block_rows + 2 * usual))
+    return rows.withColumn("slot", slot).join(full, "slot", "left").drop("slot").withColumn("size", F.coalesce("size", F.lit(1)))
+
+
 def differing(one: np.ndarray, other: np.ndarray, width: int = 1) -> np.ndarray:
     """In how many places of ``width`` bits (1 or 4) sketches differ; their last axis holds whole numbers of 64 bits."""
     bits = one ^ other

@@ -8,19 +8,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from tripscore.llm.groups import block_pairs, connected_components, differing, local_components, stored, whole_groups
-from tripscore.llm.words import WordHashes, mixed, text_slices
+from tripscore.llm.groups import connected_components, differing, in_meetings, local_components, stored, whole_groups, with_slot_sizes
+from tripscore.llm.words import Remembered, WordHashes, text_slices
 
 #: Places in a line's sketch; each holds the first of its words in one random order, as 16 bits.
-SKETCH = 64
+SKETCH = 32
 _ORDERS = np.random.default_rng(7).integers(1, 2**32, SKETCH, dtype=np.uint32) | np.uint32(1)
-#: Lines meet if they agree in the three places of one of these rows: 97 in 100 pairs that share 0.6 of their distinct words do, as
-#: lines have in common that differ in a fifth of their words.
-MEETINGS = np.random.default_rng(8).permutation(SKETCH)[:45].reshape(15, 3)
+#: Lines meet if they agree in the three places of one of these rows; no two rows share more than one place.
+MEETINGS = np.array([(i, (i + step) % SKETCH, (i + 3 * step) % SKETCH) for step, starts in ((1, range(0, 32, 4)), (5, range(1, 29, 4))) for i in starts])
 #: Lines that meet are compared as texts if the short forms of their sketches differ in this many places at most.
-DIFFERING = 38
+DIFFERING = 20
+#: A word comes first twice as often for each letter more, up to this many times: short words are in most lines and tell little.
+DOUBLINGS = 5
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -37,17 +38,16 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     Rows that repeat a doc_id count as one document: the same lines go from each.
     """
     lines = stored(_lines(docs, min_words), "lines")
-    texts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("sketch").alias("sketch"),
-                                     F.min("short").alias("short"), F.min("chars").alias("chars"))
-    texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "line-texts")
-    near = connected_components(_meeting(texts.where("sketch is not null"), similarity))
+    texts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+                   .withColumn("id", F.monotonically_increasing_id()), "line-texts")
+    near = connected_components(_meeting(lines.where("sketch is not null"), similarity))
     groups = connected_components(_similar(docs, texts, near, similarity))
     grouped = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "first", F.coalesce("component", "id").alias("component"))
     joined = groups.join(texts, groups["node"] == texts["id"]).groupBy("component").agg(F.min("first").alias("stays"))
     stays = grouped.join(joined, "component", "left").select("key", F.coalesce("stays", "first").alias("stays"))
     # stored, so that Spark knows its size and moves the texts only if it is too large to broadcast
-    gone = stored(lines.join(stays, "key").groupBy("doc_id").agg(
+    gone = stored(lines.select("key", "doc_id", "line").join(stays, "key").groupBy("doc_id").agg(
         F.count_distinct("line").alias("_lines"),
         F.sort_array(F.collect_set(F.when(F.struct("doc_id", "line") != F.col("stays"), F.col("line")))).alias("_gone")), "dropped-lines")
     kept = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(_gone, i)), '\\n')")
@@ -62,42 +62,57 @@ def normalised(line: str) -> str:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each line with text: where it is, and of its normalised form a 128-bit key, the length and, from ``min_words`` on, the sketch."""
+    """Each line with text: where it is, and of its normalised form a 128-bit key, the length and, from ``min_words`` on, the sketch.
+
+    A task leaves out the sketches of lines that it has lately seen, so that a very frequent line has few.
+    """
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        words = WeightedWords()
+        seen = Remembered(lambda key: False)
         for batch in text_slices(batches, most_bytes=1_000_000):
-            ids, places, keys, chars, long, words = [], [], [], [], [], []
+            ids, places, keys, chars, new, found = [], [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 for place, line in enumerate((text or "").split("\n")):
-                    if found := line.lower().split():
-                        joined = " ".join(found)
+                    if parts := line.lower().split():
+                        joined = " ".join(parts)
+                        key = xxhash.xxh3_128_digest(joined)
                         ids.append(doc_id)
                         places.append(place)
-                        keys.append(xxhash.xxh3_128_digest(joined))
+                        keys.append(key)
                         chars.append(len(joined))
-                        long.append(len(found) >= min_words)
-                        if long[-1]:
-                            words.append(hashes.of(set(found)))
-            rows = sketches(words)
+                        new.append(len(parts) >= min_words and not seen[key])
+                        if new[-1]:
+                            seen[key] = True
+                            found.append(words.of(set(parts)))
+            rows = sketches(found)
             short, rows = iter(shortened(rows)), iter(rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), pa.array(chars, pa.int32()),
-                 pa.array([next(rows).tobytes() if x else None for x in long], pa.binary()),
-                 pa.array([next(short).tobytes() if x else None for x in long], pa.binary())],
+                 pa.array([next(rows).tobytes() if x else None for x in new], pa.binary()),
+                 pa.array([next(short).tobytes() if x else None for x in new], pa.binary())],
                 ["doc_id", "line", "key", "chars", "sketch", "short"])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         lines, "doc_id long, line int, key binary, chars int, sketch binary, short binary")
 
 
+class WeightedWords(WordHashes):
+    """64-bit hash of each word whose last three bits tell how often its weight is doubled."""
+
+    def __missing__(self, word):
+        self[word] = result = super().__missing__(word) & ~7 | min(len(word) - 1, DOUBLINGS)
+        return result
+
+
 def sketches(words: list[np.ndarray]) -> np.ndarray:
-    """One row of SKETCH places per line; two lines agree in a place with a chance equal to the share of words they have in common."""
+    """One row of SKETCH places per line; two lines agree in a place with a chance equal to the weight of the words they have in common."""
     places = np.empty((len(words), SKETCH), dtype=np.uint16)
     if words:
-        flat = (np.concatenate(words) >> np.uint64(32)).astype(np.uint32)
+        flat = np.concatenate(words)
+        doublings, flat = (flat & np.uint64(7)).astype(np.uint32), (flat >> np.uint64(32)).astype(np.uint32)
         starts = np.r_[0, np.cumsum([len(w) for w in words])[:-1]]
         for i, order in enumerate(_ORDERS):
-            places[:, i] = np.minimum.reduceat(flat * order, starts) * np.uint32(0x9E3779B1) >> np.uint32(16)
+            places[:, i] = np.minimum.reduceat(flat * order >> doublings, starts) * np.uint32(0x9E3779B1) >> np.uint32(16)
     return places
 
 
@@ -107,38 +122,36 @@ def shortened(places: np.ndarray) -> np.ndarray:
     return halves[:, ::2] << 4 | halves[:, 1::2]
 
 
-def _meeting(texts: DataFrame, similarity: float, block_rows: int = 1000) -> DataFrame:
-    """Pairs (a, b) that connect all lines which meet in a bucket, have similar sketches and a fitting length.
+def _meeting(lines: DataFrame, similarity: float, block_rows: int = 1000) -> DataFrame:
+    """Pairs (a, b) of hashed keys that connect all lines which meet in a bucket, have similar sketches and a fitting length.
 
-    Only the lines that share a bucket fetch the short forms of their sketches.  A bucket of more than ``block_rows`` lines is
-    compared in pairs of blocks, spread over tasks.
+    Only the lines that share a bucket fetch the short forms of their sketches.  Full buckets are compared in pairs of
+    blocks, spread over tasks.
     """
     place = lambda i: F.substring("sketch", int(2 * i + 1), 2)
     buckets = F.array(*(F.xxhash64(F.lit(i), *map(place, places)) for i, places in enumerate(MEETINGS)))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, bounds in whole_groups(frames, ["bucket", "low", "high"]):
-            short, ids, chars = _words(frame["short"]), frame["id"].to_numpy(), frame["chars"].to_numpy()
-            own, across = frame["own"].to_numpy(), (frame["low"] != frame["high"]).to_numpy()
-            leader, sizes = np.arange(len(ids)), np.diff(bounds)
+        for frame, bounds in whole_groups(frames, ["meeting"]):
+            short, codes, chars = _words(frame["short"]), frame["code"].to_numpy(), frame["chars"].to_numpy()
+            leader, sizes = np.arange(len(codes)), np.diff(bounds)
             twos = bounds[:-1][sizes == 2]
             near = (differing(short[twos], short[twos + 1], width=4) <= DIFFERING) & _fit(chars[twos], chars[twos + 1], similarity)
-            near &= ~across[twos] | (own[twos] != own[twos + 1])
             leader[twos[near] + 1] = twos[near]
             for group in np.flatnonzero(sizes > 2):
                 part = slice(bounds[group], bounds[group + 1])
-                linked = _alike(short[part], chars[part], similarity)
-                if across[part.start]:
-                    linked &= own[part][:, None] != own[part]
-                leader[part] = part.start + local_components(linked)
-            pairs = pd.DataFrame({"a": ids, "b": ids[leader]})
+                leader[part] = part.start + local_components(_alike(short[part], chars[part], similarity))
+            pairs = pd.DataFrame({"a": codes, "b": codes[leader]})
             yield pairs[pairs["a"] != pairs["b"]].drop_duplicates()
 
-    dealt = texts.select(F.explode(buckets).alias("bucket"), "id")
-    # buckets and the lines that meet in them grow with the corpus, so none of them is broadcast
-    shared = dealt.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    rows = dealt.join(shared.hint("merge"), "bucket").join(texts.select("id", "short", "chars").hint("merge"), "id")
-    return block_pairs(rows, "bucket", "id", block_rows, F.col("size")).drop("size").mapInPandas(compare, "a long, b long")
+    coded = lines.select(F.xxhash64("key").alias("code"), "sketch", "short", "chars")
+    dealt = in_meetings(with_slot_sizes(coded.select(F.explode(buckets).alias("bucket"), "code"), "bucket", block_rows), "bucket", "code", block_rows)
+    everyone = Window.partitionBy("meeting")
+    shared = (dealt.withColumns({"least": F.min("code").over(everyone), "most": F.max("code").over(everyone)})
+              .where("least < most").select("meeting", "code").distinct())
+    # the lines that meet grow with the corpus, so none of them is broadcast
+    rows = shared.join(coded.select("code", "short", "chars").dropDuplicates(["code"]).hint("merge"), "code")
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(compare, "a long, b long")
 
 
 def _words(short) -> np.ndarray:
@@ -157,8 +170,9 @@ def _alike(short: np.ndarray, chars: np.ndarray, similarity: float) -> np.ndarra
 
 def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: float, block_rows: int = 200) -> DataFrame:
     """Pairs (a, b) that connect the lines of each component of ``near`` whose edit similarity suffices."""
-    wanted = stored(near.withColumnRenamed("node", "id").join(texts.select("id", "short", "chars", "first"), "id")
-              .groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.line", "id", "component", "short", "chars")).alias("wanted")), "wanted-lines")
+    members = near.join(near.groupBy("component").agg(F.count("*").alias("size")), "component")
+    wanted = stored(members.join(texts.withColumn("node", F.xxhash64("key")), "node").groupBy(F.col("first.doc_id").alias("doc_id"))
+                    .agg(F.collect_list(F.struct("first.line", "id", "component", "size")).alias("wanted")), "wanted-lines")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -166,24 +180,26 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
             for text, places in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
                 parts = (text or "").split("\n")
                 rows += [{**place, "text": normalised(parts[place.pop("line")])} for place in places if place["line"] < len(parts)]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("component", pa.int64()), ("short", pa.binary()), ("chars", pa.int32()), ("text", pa.string())]))
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("component", pa.int64()), ("size", pa.int64()), ("text", pa.string())]))
 
     # documents without such lines drop out before the texts move, if the list of the others is small enough for a broadcast
     rows = (docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi").join(wanted, "doc_id").select("text", "wanted")
-            .mapInArrow(pick, "id long, component long, short binary, chars int, text string").dropDuplicates(["id"]))
+            .mapInArrow(pick, "id long, component long, size long, text string"))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, bounds in whole_groups(frames, ["component", "low", "high"]):
+        words = WeightedWords()
+        for frame, bounds in whole_groups(frames, ["meeting"]):
+            ids, lines = frame["id"].to_numpy(), frame["text"].tolist()
+            chars = np.fromiter(map(len, lines), np.int64, len(lines))
+            short = _words(shortened(sketches([words.of(set(line.split())) for line in lines])))
             for start, end in zip(bounds[:-1], bounds[1:]):
-                part = frame.iloc[start:end]
-                own, ids = part["own"].to_numpy(), part["id"].to_numpy()
-                tried = np.triu(_alike(_words(part["short"]), part["chars"].to_numpy(), similarity), 1)
-                if part["low"].iat[0] != part["high"].iat[0]:
-                    tried &= own[:, None] != own
-                leaders = ids[_linked_lines(part["text"].tolist(), np.argwhere(tried), similarity)]
-                yield pd.DataFrame({"a": ids, "b": leaders})[ids != leaders]
-
-    return block_pairs(rows, "component", "id", block_rows).mapInPandas(verify, "a long, b long")
+                tried = np.triu(_alike(short[start:end], chars[start:end], similarity), 1)
+                leaders = ids[start:end][_linked_lines(lines[start:end], np.argwhere(tried), similarity)]
+                yield pd.DataFrame({"a": ids[start:end], "b": leaders})[ids[start:end] != leaders]
+
+    # a document that is there twice brings its lines twice
+    return (in_meetings(rows, "component", "id", block_rows).dropDuplicates(["meeting", "id"]).sortWithinPartitions("meeting")
+            .mapInPandas(verify, "a long, b long"))
 
 
 def _linked_lines(lines: list[str], pairs: np.ndarray, similarity: float) -> np.ndarray:
