@@ -7,7 +7,7 @@ import pytest
 
 from tripscore.llm.groups import connected_components, differing, links_of_near_sketches
 from tripscore.llm.jaccard_join import jaccard_groups, keep_one_of_each_group
-from tripscore.llm.line_dedup import SKETCH, drop_repeated_lines, edit_similarity, shortened
+from tripscore.llm.line_dedup import SKETCH, drop_repeated_lines, edit_similarity, edits_by_word, shortened
 
 
 def _words(rng, count):
@@ -70,6 +70,9 @@ def test_edit_similarity_equals_the_distance_table():
         exact = 1 - distance(a, b) / max(len(a), len(b))
         assert abs(edit_similarity(a, b) - exact) < 1e-9
         assert (edit_similarity(a, b, 0.8) >= 0.8) == (exact >= 0.8 - 1e-9)
+        one, other = (" ".join(rng.choices(["a", "bc", "def", "ghij"], k=rng.randint(1, 8))) for _ in "ab")
+        assert edits_by_word(one.split(), other.split(), 99) >= distance(one, other)
+        assert edits_by_word(one.split(), one.split(), 99) == 0
 
 
 def test_repeated_and_nearly_repeated_lines_go(spark, odd_docs, no_docs):

@@ -204,14 +204,39 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
 
 def _linked_lines(lines: list[str], pairs: np.ndarray, similarity: float) -> np.ndarray:
     """The smallest line each line is connected to by similar pairs; pairs already connected aren't compared."""
-    leader = np.arange(len(lines))
+    leader, words = np.arange(len(lines)), [line.split(" ") for line in lines]
     for i, j in pairs:
-        if leader[i] != leader[j] and edit_similarity(lines[i], lines[j], similarity) >= similarity:
+        if leader[i] == leader[j]:
+            continue
+        most = (1 - similarity) * max(len(lines[i]), len(lines[j]))
+        if edits_by_word(words[i], words[j], most) <= most or edit_similarity(lines[i], lines[j], similarity) >= similarity:
             low, high = sorted((leader[i], leader[j]))
             leader[leader == high] = low
     return leader
 
 
+def edits_by_word(a: list[str], b: list[str], most: float) -> int:
+    """Letters to edit if whole words are replaced, left out or put in: never fewer than the edit distance, and quick to count.
+
+    Stops counting above ``most``.
+    """
+    i = j = edits = 0
+    while i < len(a) and j < len(b) and edits <= most:
+        if a[i] != b[j]:
+            if a[i + 1:i + 2] == [b[j]]:
+                edits += len(a[i]) + 1
+                i += 1
+                continue
+            if b[j + 1:j + 2] == [a[i]]:
+                edits += len(b[j]) + 1
+                j += 1
+                continue
+            edits += max(len(a[i]), len(b[j]))
+        i += 1
+        j += 1
+    return edits + sum(len(word) + 1 for word in a[i:] + b[j:])
+
+
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     """1 - Levenshtein distance / length of the longer; 0 as soon as ``least`` can't be reached any more.
 
