@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -194,7 +195,7 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
             short = _words(shortened(sketches([words.of(set(line.split())) for line in lines])))
             for start, end in zip(bounds[:-1], bounds[1:]):
                 tried = np.triu(_alike(short[start:end], chars[start:end], similarity), 1)
-                leaders = ids[start:end][_linked_lines(lines[start:end], np.argwhere(tried), similarity)]
+                leaders = ids[start:end][_linked_lines(lines[start:end], tried, similarity)]
                 yield pd.DataFrame({"a": ids[start:end], "b": leaders})[ids[start:end] != leaders]
 
     # a document that is there twice brings its lines twice
@@ -202,16 +203,17 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
             .mapInPandas(verify, "a long, b long"))
 
 
-def _linked_lines(lines: list[str], pairs: np.ndarray, similarity: float) -> np.ndarray:
-    """The smallest line each line is connected to by similar pairs; pairs already connected aren't compared."""
+def _linked_lines(lines: list[str], tried: np.ndarray, similarity: float) -> np.ndarray:
+    """The smallest line each line is connected to by similar pairs of those ``tried``; pairs already connected aren't compared."""
     leader, words = np.arange(len(lines)), [line.split(" ") for line in lines]
-    for i, j in pairs:
-        if leader[i] == leader[j]:
-            continue
-        most = (1 - similarity) * max(len(lines[i]), len(lines[j]))
-        if edits_by_word(words[i], words[j], most) <= most or edit_similarity(lines[i], lines[j], similarity) >= similarity:
-            low, high = sorted((leader[i], leader[j]))
-            leader[leader == high] = low
+    for i in np.flatnonzero(tried.any(axis=1)):
+        for j in np.flatnonzero(tried[i] & (leader != leader[i])):
+            if leader[i] == leader[j]:
+                continue
+            most = (1 - similarity) * max(len(lines[i]), len(lines[j]))
+            if edits_by_word(words[i], words[j], most) <= most or edit_similarity(lines[i], lines[j], similarity) >= similarity:
+                low, high = sorted((leader[i], leader[j]))
+                leader[leader == high] = low
     return leader
 
 
@@ -248,6 +250,12 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
         return 1.0
     if min(len(a), len(b)) < least * longest or not a or not b:
         return 0.0
+    start = len(commonprefix((a, b)))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix((a[::-1], b[::-1])))
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    if not a or not b:
+        return 1 - max(len(a), len(b)) / longest
     where: dict[str, int] = {}
     for place, letter in enumerate(a):
         where[letter] = where.get(letter, 0) | 1 << place
