@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tripscore.llm.groups import connected_components, differing, in_meetings, local_components, stored, whole_groups, with_slot_sizes
-from tripscore.llm.words import Remembered, WordHashes, text_slices
+from tripscore.llm.words import Remembered, mixed, text_slices
 
 #: Places in a line's sketch; each holds the first of its words in one random order, as 16 bits.
 SKETCH = 32
@@ -68,7 +68,6 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     A task leaves out the sketches of lines that it has lately seen, so that a very frequent line has few.
     """
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WeightedWords()
         seen = Remembered(lambda key: False)
         for batch in text_slices(batches, most_bytes=1_000_000):
             ids, places, keys, chars, new, found = [], [], [], [], [], []
@@ -84,7 +83,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
                         new.append(len(parts) >= min_words and not seen[key])
                         if new[-1]:
                             seen[key] = True
-                            found.append(words.of(set(parts)))
+                            found.append(joined)
             rows = sketches(found)
             short, rows = iter(shortened(rows)), iter(rows)
             yield pa.RecordBatch.from_arrays(
@@ -97,23 +96,26 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
         lines, "doc_id long, line int, key binary, chars int, sketch binary, short binary")
 
 
-class WeightedWords(WordHashes):
-    """64-bit hash of each word whose last three bits tell how often its weight is doubled."""
-
-    def __missing__(self, word):
-        self[word] = result = super().__missing__(word) & ~7 | min(len(word) - 1, DOUBLINGS)
-        return result
-
-
-def sketches(words: list[np.ndarray]) -> np.ndarray:
-    """One row of SKETCH places per line; two lines agree in a place with a chance equal to the weight of the words they have in common."""
-    places = np.empty((len(words), SKETCH), dtype=np.uint16)
-    if words:
-        flat = np.concatenate(words)
-        doublings, flat = (flat & np.uint64(7)).astype(np.uint32), (flat >> np.uint64(32)).astype(np.uint32)
-        starts = np.r_[0, np.cumsum([len(w) for w in words])[:-1]]
+def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hash and number of letters of each word of normalised lines, worked out from all their bytes at once."""
+    letters = np.frombuffer(f"{' '.join(lines)} ".encode(), np.uint8)
+    ends = np.flatnonzero(letters == ord(" ")) + 1
+    starts = np.r_[0, ends[:-1]]
+    factors = mixed(np.arange(1, (ends - starts).max() + 1, dtype=np.uint64))
+    places = np.arange(len(letters)) - np.repeat(starts, ends - starts)
+    hashes = mixed(np.add.reduceat(letters * factors[places], starts)) >> np.uint64(32)
+    return hashes.astype(np.uint32), np.add.reduceat((letters & 0xC0) != 0x80, starts, dtype=np.int64) - 1
+
+
+def sketches(lines: list[str]) -> np.ndarray:
+    """One row of SKETCH places per normalised line; two lines agree in a place with a chance equal to the weight of the words they have in common."""
+    places = np.empty((len(lines), SKETCH), dtype=np.uint16)
+    if lines:
+        hashes, letters = word_hashes(lines)
+        doublings = np.minimum(letters - 1, DOUBLINGS).astype(np.uint32)
+        starts = np.r_[0, np.cumsum([line.count(" ") + 1 for line in lines])[:-1]]
         for i, order in enumerate(_ORDERS):
-            places[:, i] = np.minimum.reduceat(flat * order >> doublings, starts) * np.uint32(0x9E3779B1) >> np.uint32(16)
+            places[:, i] = np.minimum.reduceat(hashes * order >> doublings, starts) * np.uint32(0x9E3779B1) >> np.uint32(16)
     return places
 
 
@@ -188,11 +190,10 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
             .mapInArrow(pick, "id long, component long, size long, text string"))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WeightedWords()
         for frame, bounds in whole_groups(frames, ["meeting"]):
             ids, lines = frame["id"].to_numpy(), frame["text"].tolist()
             chars = np.fromiter(map(len, lines), np.int64, len(lines))
-            short = _words(shortened(sketches([words.of(set(line.split())) for line in lines])))
+            short = _words(shortened(sketches(lines)))
             for start, end in zip(bounds[:-1], bounds[1:]):
                 tried = np.triu(_alike(short[start:end], chars[start:end], similarity), 1)
                 leaders = ids[start:end][_linked_lines(lines[start:end], tried, similarity)]
