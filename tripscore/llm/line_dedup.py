@@ -194,10 +194,11 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
             ids, lines = frame["id"].to_numpy(), frame["text"].tolist()
             chars = np.fromiter(map(len, lines), np.int64, len(lines))
             short = _words(shortened(sketches(lines)))
+            leaders = ids.copy()
             for start, end in zip(bounds[:-1], bounds[1:]):
                 tried = np.triu(_alike(short[start:end], chars[start:end], similarity), 1)
-                leaders = ids[start:end][_linked_lines(lines[start:end], tried, similarity)]
-                yield pd.DataFrame({"a": ids[start:end], "b": leaders})[ids[start:end] != leaders]
+                leaders[start:end] = ids[start:end][_linked_lines(lines[start:end], tried, similarity)]
+            yield pd.DataFrame({"a": ids, "b": leaders})[ids != leaders]
 
     # a document that is there twice brings its lines twice
     return (in_meetings(rows, "component", "id", block_rows).dropDuplicates(["meeting", "id"]).sortWithinPartitions("meeting")
