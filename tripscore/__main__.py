@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tripscore.plans import jobs, upsert
+from tripscore.plans import cleaning, jobs, upsert
 
 JOBS = {
     "trip_summary": jobs.trip_summary_table,
@@ -35,6 +35,8 @@ JOBS = {
     "orphan_brake_counts": jobs.orphan_brake_count_table,
     "shared_trip_ids": jobs.shared_trip_id_table,
     "duplicate_station_hours": jobs.duplicate_station_hour_table,
+    "clean_telemetry": cleaning.cleaned_telemetry,
+    "sampled_brake_counts": cleaning.sampled_brake_counts,
     "parse_requests": jobs.parsed_requests,
     "rejected_requests": jobs.quarantined_requests,
     "training_job": jobs.training_run,
