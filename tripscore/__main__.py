@@ -44,6 +44,7 @@ JOBS = {
     "early_stopping": jobs.early_stopping_table,
     "evaluate_model": jobs.saved_model_evaluation,
     "score_trips": jobs.scored_trips,
+    "explain_scores": jobs.explained_scores,
     "score_requests": jobs.answered_requests,
     "summary_upsert": upsert.summary_upsert,
     "incremental_scores": upsert.incremental_scores,

@@ -36,6 +36,7 @@ from tripscore.operators.telemetry import (
     trip_summary,
 )
 from tripscore.plans import model as M
+from tripscore.plans.explain import explain
 from tripscore.plans.importance import feature_importance
 from tripscore.plans.registry import load, promoted_path, save_versioned
 from tripscore.plans.scoring import json_responses, score_features, score_summary
@@ -444,6 +445,12 @@ def scored_trips(spark: SparkSession, data_dir: str, model_path: str | None = No
     return write_table(scores, output_path or work_path(spark, "scores"))
 
 
+def explained_scores(spark: SparkSession, data_dir: str, model_path: str | None = None, output_path: str | None = None) -> DataFrame:
+    """Each stored trip's prediction with what every feature adds to it, written as a table."""
+    model = load(spark, model_path or shared_model_path(spark, data_dir))
+    return write_table(explain(model, scoring_features_table(spark, data_dir), TRIP_KEYS), output_path or work_path(spark, "explained-scores"))
+
+
 def feature_importance_table(spark: SparkSession, data_dir: str, shuffles: int = 5, seed: int = 3451,
                              params: M.BoostParams | None = None) -> DataFrame:
     """How much each of the ten features lowers the fitted model's RMSE on the test rows."""
