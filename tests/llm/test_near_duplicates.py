@@ -7,7 +7,7 @@ import pytest
 
 from tripscore.llm.groups import connected_components, differing, links_of_near_sketches
 from tripscore.llm.jaccard_join import jaccard_groups, keep_one_of_each_group
-from tripscore.llm.line_dedup import SKETCH, drop_repeated_lines, edit_similarity, edits_by_word, shortened
+from tripscore.llm.line_dedup import SKETCH, drop_repeated_lines, edit_similarity, edits_by_word, shortened, sketches
 
 
 def _words(rng, count):
@@ -133,3 +133,13 @@ def test_short_sketches_differ_where_sketches_do():
     places[25:] = np.where(rng.random((25, SKETCH)) < 0.6, places[:25], places[25:])
     short = np.ascontiguousarray(shortened(places)).view(np.uint64)
     assert (differing(short[:25], short[25:], width=4) == (places[:25] % 16 != places[25:] % 16).sum(axis=1)).all()
+
+
+def test_a_line_has_the_same_sketch_alone_and_among_others():
+    rng = random.Random(3)
+    lines = [" ".join(_words(rng, count)) for count in (5, 1, 40, 7, 300)] + ["\u00e9t\u00e9 \u4e2d\u6587 a", "x" * 3000]
+    together = sketches(lines)
+    assert (sketches(lines, most_letters=200) == together).all()
+    assert (np.concatenate([sketches([line]) for line in lines]) == together).all()
+    assert (sketches([" ".join(reversed(lines[2].split()))]) == together[2]).all()
+    assert sketches([]).shape == (0, SKETCH)

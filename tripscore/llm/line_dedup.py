@@ -107,15 +107,20 @@ def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes.astype(np.uint32), np.add.reduceat((letters & 0xC0) != 0x80, starts, dtype=np.int64) - 1
 
 
-def sketches(lines: list[str]) -> np.ndarray:
-    """One row of SKETCH places per normalised line; two lines agree in a place with a chance equal to the weight of the words they have in common."""
+def sketches(lines: list[str], most_letters: int = 1_000_000) -> np.ndarray:
+    """One row of SKETCH places per normalised line; two lines agree in a place with a chance equal to the weight of the words they have in common.
+
+    Lines of about ``most_letters`` together are worked on at a time, as their words take many times the memory of the text.
+    """
     places = np.empty((len(lines), SKETCH), dtype=np.uint16)
-    if lines:
-        hashes, letters = word_hashes(lines)
+    part = np.cumsum([len(line) for line in lines]) // most_letters
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1), len(lines)] if lines else []
+    for first, end in zip(bounds, bounds[1:]):
+        hashes, letters = word_hashes(lines[first:end])
         doublings = np.minimum(letters - 1, DOUBLINGS).astype(np.uint32)
-        starts = np.r_[0, np.cumsum([line.count(" ") + 1 for line in lines])[:-1]]
+        starts = np.r_[0, np.cumsum([line.count(" ") + 1 for line in lines[first:end]])[:-1]]
         for i, order in enumerate(_ORDERS):
-            places[:, i] = np.minimum.reduceat(hashes * order >> doublings, starts) * np.uint32(0x9E3779B1) >> np.uint32(16)
+            places[first:end, i] = np.minimum.reduceat(hashes * order >> doublings, starts) * np.uint32(0x9E3779B1) >> np.uint32(16)
     return places
 
 
