@@ -93,6 +93,10 @@ def test_model_depends_on_the_rows_alone(frames, quick_model):
     assert again.booster.toDebugString.split("\n", 1)[1] == quick_model.booster.toDebugString.split("\n", 1)[1]
 
 
+def test_small_training_tables_take_few_tasks():
+    assert [M.training_tasks(rows) for rows in (0, 12_000, 120_000, 720_000, 20_000_000)] == [1, 1, 8, 12, 200]
+
+
 def test_nodes_see_the_wanted_share_of_features():
     assert M.slots_per_node(10, 0.8076) == 11
     assert M.slots_per_node(10, 1.0) == 20
