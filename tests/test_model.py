@@ -97,6 +97,13 @@ def test_small_training_tables_take_few_tasks():
     assert [M.training_tasks(rows) for rows in (0, 12_000, 120_000, 720_000, 20_000_000)] == [1, 1, 8, 12, 200]
 
 
+def test_first_rounds_are_not_fitted_again(frames, quick_model, monkeypatch):
+    monkeypatch.setattr(M, "fit", None)
+    cut = M.first_rounds(quick_model, frames[1], 3)
+    assert [t.toDebugString for t in cut.booster.trees] == [t.toDebugString for t in quick_model.booster.trees[:3]]
+    assert cut.booster.treeWeights == quick_model.booster.treeWeights[:3]
+
+
 def test_nodes_see_the_wanted_share_of_features():
     assert M.slots_per_node(10, 0.8076) == 11
     assert M.slots_per_node(10, 1.0) == 20

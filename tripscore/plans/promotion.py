@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +43,17 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     splits = {"current": stratified_split(known).checkpoint(eager=True), "new": training_frames(spark, data_dir)[1]}
     seen = early["trip"].select(*TRIP_KEYS).union(early["drive"].select(*TRIP_KEYS)).distinct()
     judged = splits["new"].where(F.col("split") == "test").join(seen, TRIP_KEYS, "left_anti").checkpoint(eager=True)
+    splits = {which: split for which, split in splits.items() if not split.isEmpty()}
+
+    def fit(split: DataFrame) -> M.TrainedModel:
+        train, valid = (split.where(F.col("split") == part) for part in ("train", "valid"))
+        return M.fit_early_stopped(train, valid, params=params, patience=patience)
+
     results = {}
-    for which, split in splits.items():
-        if not split.isEmpty():
-            train, valid = (split.where(F.col("split") == part) for part in ("train", "valid"))
-            model = M.fit_early_stopped(train, valid, params=params, patience=patience)
+    with ThreadPoolExecutor(2) as pool:  # boosting runs many short jobs, so two fits at once take little longer than one
+        models = [(which, pool.submit(inheritable_thread_target(spark)(fit), split)) for which, split in splits.items()]
+        for which, fitted in models:
+            model = fitted.result()
             path = save_versioned(spark, model, root, name, run_id=f"{run_id}-{which}")
             metrics = regression_metrics(M.predict(model, judged, keep=[LABEL]), LABEL, "prediction").first()
             results[which] = {"path": path, "rounds": model.booster.getNumTrees, **metrics.asDict()}
