@@ -7,7 +7,7 @@ import pytest
 
 from tripscore.llm.groups import connected_components, differing, links_of_near_sketches
 from tripscore.llm.jaccard_join import jaccard_groups, keep_one_of_each_group
-from tripscore.llm.line_dedup import SKETCH, drop_repeated_lines, edit_similarity, edits_by_word, shortened, sketches
+from tripscore.llm.line_dedup import SKETCH, _lines, _meeting, drop_repeated_lines, edit_similarity, edits_by_word, shortened, sketches
 
 
 def _words(rng, count):
@@ -111,6 +111,18 @@ def test_lines_with_a_fifth_of_their_words_edited_are_found(spark, kind):
     assert len(gone) >= 0.97 * len(similar)
 
 
+def test_a_long_chain_of_similar_lines_is_compared_in_small_sets(spark):
+    rng = random.Random(8)
+    line, chain = _words(rng, 20), []
+    for step in range(600):
+        line[step * 2 % 20:step * 2 % 20 + 2] = _words(rng, 2)
+        chain.append(" ".join(line))
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    sizes = [r["count"] for r in _meeting(_lines(docs, 5), 0.8).groupBy("among").count().collect()]
+    assert min(sizes) > 1 and max(sizes) < 60 and sum(sizes) < 15 * len(chain)
+    assert drop_repeated_lines(docs).where("size(dropped) > 0").count() >= 0.97 * len(chain)
+
+
 def test_all_blocks_of_large_buckets_meet(spark):
     """Three buckets, far larger than a block, whose members only resemble the ones before and after them."""
     rows = [(bucket, place * 3 + bucket, (1 << (place % 63)) - 1 if place < 63 else (1 << 62) - 1 - ((1 << (place % 62)) - 1))

@@ -41,8 +41,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     lines = stored(_lines(docs, min_words), "lines")
     texts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
                    .withColumn("id", F.monotonically_increasing_id()), "line-texts")
-    near = connected_components(_meeting(lines.where("sketch is not null"), similarity))
-    groups = connected_components(_similar(docs, texts, near, similarity))
+    groups = connected_components(_similar(docs, texts, _meeting(lines.where("sketch is not null"), similarity), similarity))
     grouped = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "first", F.coalesce("component", "id").alias("component"))
     joined = groups.join(texts, groups["node"] == texts["id"]).groupBy("component").agg(F.min("first").alias("stays"))
@@ -131,10 +130,11 @@ def shortened(places: np.ndarray) -> np.ndarray:
 
 
 def _meeting(lines: DataFrame, similarity: float, block_rows: int = 1000) -> DataFrame:
-    """Pairs (a, b) of hashed keys that connect all lines which meet in a bucket, have similar sketches and a fitting length.
+    """Sets of lines to compare as texts, as (node, among): the hashed key of a line and a number for each set that it is in.
 
-    Only the lines that share a bucket fetch the short forms of their sketches.  Full buckets are compared in pairs of
-    blocks, spread over tasks.
+    A set holds lines of one bucket that similar sketches and fitting lengths connect; lines that meet in several buckets
+    mostly form the same set again, which counts once.  Only the lines that share a bucket fetch the short forms of their
+    sketches.  Full buckets are compared in pairs of blocks, spread over tasks.
     """
     place = lambda i: F.substring("sketch", int(2 * i + 1), 2)
     buckets = F.array(*(F.xxhash64(F.lit(i), *map(place, places)) for i, places in enumerate(MEETINGS)))
@@ -149,8 +149,10 @@ def _meeting(lines: DataFrame, similarity: float, block_rows: int = 1000) -> Dat
             for group in np.flatnonzero(sizes > 2):
                 part = slice(bounds[group], bounds[group + 1])
                 leader[part] = part.start + local_components(_alike(short[part], chars[part], similarity))
-            pairs = pd.DataFrame({"a": codes, "b": codes[leader]})
-            yield pairs[pairs["a"] != pairs["b"]].drop_duplicates()
+            sets = np.zeros(len(codes), np.uint64)
+            np.add.at(sets, leader, mixed(codes.view(np.uint64)))  # the same for the same lines, in any order
+            found = np.bincount(leader, minlength=len(codes))[leader] > 1
+            yield pd.DataFrame({"node": codes, "among": sets[leader].view(np.int64)})[found]
 
     coded = lines.select(F.xxhash64("key").alias("code"), "sketch", "short", "chars")
     dealt = in_meetings(with_slot_sizes(coded.select(F.explode(buckets).alias("bucket"), "code"), "bucket", block_rows), "bucket", "code", block_rows)
@@ -159,7 +161,7 @@ def _meeting(lines: DataFrame, similarity: float, block_rows: int = 1000) -> Dat
               .where("least < most").select("meeting", "code").distinct())
     # the lines that meet grow with the corpus, so none of them is broadcast
     rows = shared.join(coded.select("code", "short", "chars").dropDuplicates(["code"]).hint("merge"), "code")
-    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(compare, "a long, b long")
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(compare, "node long, among long").distinct()
 
 
 def _words(short) -> np.ndarray:
@@ -176,11 +178,11 @@ def _alike(short: np.ndarray, chars: np.ndarray, similarity: float) -> np.ndarra
     return (differing(short[:, None], short, width=4) <= DIFFERING) & _fit(chars[:, None], chars, similarity)
 
 
-def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: float, block_rows: int = 200) -> DataFrame:
-    """Pairs (a, b) that connect the lines of each component of ``near`` whose edit similarity suffices."""
-    members = near.join(near.groupBy("component").agg(F.count("*").alias("size")), "component")
+def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that connect the lines of each set of ``near`` whose edit similarity suffices."""
+    members = near.groupBy("node").agg(F.collect_list("among").alias("among"))
     wanted = stored(members.join(texts.withColumn("node", F.xxhash64("key")), "node").groupBy(F.col("first.doc_id").alias("doc_id"))
-                    .agg(F.collect_list(F.struct("first.line", "id", "component", "size")).alias("wanted")), "wanted-lines")
+                    .agg(F.collect_list(F.struct("first.line", "id", "among")).alias("wanted")), "wanted-lines")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -188,11 +190,11 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
             for text, places in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
                 parts = (text or "").split("\n")
                 rows += [{**place, "text": normalised(parts[place.pop("line")])} for place in places if place["line"] < len(parts)]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("component", pa.int64()), ("size", pa.int64()), ("text", pa.string())]))
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("among", pa.list_(pa.int64())), ("text", pa.string())]))
 
     # documents without such lines drop out before the texts move, if the list of the others is small enough for a broadcast
     rows = (docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi").join(wanted, "doc_id").select("text", "wanted")
-            .mapInArrow(pick, "id long, component long, size long, text string"))
+            .mapInArrow(pick, "id long, among array<long>, text string"))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, bounds in whole_groups(frames, ["meeting"]):
@@ -206,7 +208,8 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
             yield pd.DataFrame({"a": ids, "b": leaders})[ids != leaders]
 
     # a document that is there twice brings its lines twice
-    return (in_meetings(rows, "component", "id", block_rows).dropDuplicates(["meeting", "id"]).sortWithinPartitions("meeting")
+    return (rows.select("id", "text", F.explode("among").alias("meeting")).repartition("meeting")
+            .dropDuplicates(["meeting", "id"]).sortWithinPartitions("meeting")
             .mapInPandas(verify, "a long, b long"))
 
 
