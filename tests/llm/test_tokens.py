@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS
 from tripscore.llm.byte_bpe import SPLIT_PATTERN, decode, encode, read_ranks
-from tripscore.llm.packing import END_ID, pack_documents, plan_fillings
+from tripscore.llm.packing import END_ID, PieceIds, pack_documents, plan_fillings
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -37,6 +37,21 @@ def test_pieces_hold_each_id_once_and_fill_sequences_without_gaps(odd_docs, no_d
     assert pack_documents(no_docs, WORDS).count() == 0
 
 
+def test_new_pieces_of_many_texts_are_looked_up_at_once():
+    tokenizer = Tokenizer.from_file(WORDS)
+    # made-up texts: contractions, signs, controls, final sigmas, letters that only compose in lower case, and every settled character
+    texts = ["", "It's 'S we'LL ''s 12\u0663", "\u03a3\u0391\u03a3 J\u030c \u0130x", "a\u00a0b\u2003c\td\x1ce\x85f", "\n\n  x  ", "\ufb01n \u00bd \u2460",
+             "\U0001f468\u200d\U0001f469", *("".join(map(chr, range(start, start + 16))) for start in (*range(0, 0x530, 16), *range(0x2000, 0x2070, 16),
+             *range(0x3000, 0xA000, 16), *range(0xAC00, 0xD7A0, 16))), *(f"x{chr(c)}\u0301 {chr(c)}\u0308y" for c in range(0x20, 0x530))]
+    known = PieceIds(tokenizer, limit=100)
+    calls, encode = [], known.pieces.encode
+    known.pieces = type("Counted", (), {"encode": lambda self, *args, **options: calls.append(args) or encode(*args, **options)})()
+    expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert known.encode(texts) == expected
+    assert len(calls) == 1
+    assert known.encode(texts[:3]) == expected[:3] and len(known) < 100
+
+
 def test_fillings_use_every_piece_and_leave_little_room():
     rng = np.random.default_rng(5)
     counts = {int(length): int(n) for length, n in zip(rng.permutation(2048)[:900] + 1, rng.integers(1, 1000, 900))}

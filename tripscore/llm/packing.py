@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import zlib
-from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +17,55 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from tripscore.llm.groups import stored
-from tripscore.llm.words import Remembered, text_slices
+from tripscore.llm.words import text_slices
 from tripscore.llm.numbering import number_rows
 
 WINDOW = 2048
-#: The tokenizer's own split: contractions, runs of letters, single digits, runs of other signs.
-_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Bytes that aren't printable characters of Latin-1 are written as the characters from number 256 on.
-_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173))}
+#: The tokenizer's own split: contractions, runs of letters, single digits, runs of other signs.  Letters come first, as most pieces are words.
+_PIECES = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+").findall
+#: The same for lower-case ASCII, in half the time.
+_ASCII_PIECES = re.compile(r"[a-z]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^ \t\n\r\f\va-z0-9]+").findall
+#: Characters that Python may not put into lower case or normal form as the tokenizer does: a capital sigma, and scripts that still grow.
+_UNSETTLED = re.compile("[^\0-\u03a2\u03a4-\u052f\u2000-\u206f\u3000-\u9fff\uac00-\ud7a3]").search
 #: Closes each document; also the only id of a document without words.
 END_ID = 1
 
 
-class WordIds(Remembered):
-    """Little-endian 32-bit ids of what stands between spaces, as the tokenizer would give for the whole text.
+class PieceIds(dict):
+    """Little-endian 32-bit ids of the pieces (words, digits, signs) that the tokenizer splits texts into.
 
-    The tokenizer drops white space, so no id reaches over a space.  Its normaliser, split and vocabulary
-    are applied one after the other, which takes a fraction of the time of its general ``encode``.
+    Texts are normalised and split as the tokenizer does it.  The new pieces of many texts are then looked up in one
+    call, so that each costs a fraction of a call of its own, and a piece seen before costs next to nothing.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__(self.encode)
-        self.normal, self.model = tokenizer.normalizer.normalize_str, tokenizer.model
-        self.split = regex.compile(_WORDS).findall
-        self.pieces = Remembered(lambda piece: array("I", [token.id for token in self.model.tokenize(_as_letters(piece))]).tobytes())
+    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000):
+        super().__init__()
+        self.normal, self.limit = tokenizer.normalizer.normalize_str, limit
+        self.pieces = Tokenizer(tokenizer.model)  # pieces are normalised already
+        self.pieces.pre_tokenizer = tokenizer.pre_tokenizer
 
-    def encode(self, word: str) -> bytes:
-        word = word.lower() if word.isascii() else self.normal(word)
-        return b"".join(map(self.pieces.__getitem__, self.split(word)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text, as the tokenizer gives them without special tokens."""
+        split = list(map(self.split, texts))
+        if len(self) > self.limit:
+            self.clear()
+        if new := list(set().union(*split).difference(self)):
+            coded = self.pieces.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+            ends = 4 * np.searchsorted(np.array(coded.word_ids), np.arange(len(new)), side="right")
+            self.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
 
+    def split(self, text: str) -> list[str]:
+        if text.isascii():
+            return _ASCII_PIECES(text.lower())
+        return _PIECES(self.normal(text) if _UNSETTLED(text) else normalize("NFC", text).lower())
 
-def _as_letters(piece: str) -> str:
-    """The UTF-8 bytes of a piece as the printable characters that stand for them in byte-level vocabularies."""
-    return piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(_LETTERS)
+
+@lru_cache(maxsize=1)
+def _piece_ids(vocabulary: str) -> PieceIds:
+    """Kept by a Python worker for its next tasks, with the pieces that it knows by then."""
+    return PieceIds(Tokenizer.from_str(vocabulary))
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, keep_ids: bool = True) -> DataFrame:
@@ -62,12 +80,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, keep_
     schema = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        known, end = WordIds(tokenizer), END_ID.to_bytes(4, "little")
+        known, end = _piece_ids(vocabulary.value), END_ID.to_bytes(4, "little")
         for batch in text_slices(batches, most_bytes=2_000_000):
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = b"".join(map(known.__getitem__, (text or "").split(" "))) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), known.encode([text or "" for text in batch.column("text").to_pylist()])):
+                ids += end
                 for start in range(0, len(ids), 4 * window):
                     piece = ids[start:start + 4 * window]
                     rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
