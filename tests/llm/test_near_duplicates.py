@@ -7,7 +7,8 @@ import pytest
 
 from tripscore.llm.groups import connected_components, differing, links_of_near_sketches
 from tripscore.llm.jaccard_join import jaccard_groups, keep_one_of_each_group
-from tripscore.llm.line_dedup import SKETCH, _lines, _meeting, drop_repeated_lines, edit_similarity, edits_by_word, shortened, sketches
+from tripscore.llm.line_dedup import (SKETCH, _candidates, _lines, _meeting, drop_repeated_lines, edit_distances, edit_similarity, edits_by_word,
+                                      shortened, sketches)
 
 
 def _words(rng, count):
@@ -54,6 +55,24 @@ def test_one_document_of_a_group_stays(spark, odd_docs, no_docs):
     assert jaccard_groups(no_docs).count() == 0
 
 
+def test_many_edit_distances_at_once_equal_those_of_single_pairs():
+    draw = random.Random(4)
+    text = lambda letters: "".join(draw.choice("abcé你😀") for _ in range(letters))
+    ones = [text(draw.choice((0, 1, 9, 60, 300))) for _ in range(80)]
+    others = [a[:len(a) // 3] + text(draw.randrange(9)) + a[len(a) // 2:] if draw.random() < 0.7 else text(50) for a in ones]
+    most = np.array([draw.randrange(80) for _ in ones], float)
+    together = edit_distances(ones, others, most, cells=500)
+    for a, b, limit, distance in zip(ones, others, most, together):
+        alone = (1 - edit_similarity(a, b)) * max(len(a), len(b))
+        assert round(alone) == distance if alone <= limit + 1e-6 else distance > limit
+
+
+def test_lines_that_meet_in_several_sets_are_compared_in_the_first():
+    lines = ["one two three four five six", "one two three four five six seven", "one two three four five six eight"]
+    ones, others = _candidates(lines * 2, [frozenset()] * 3 + [frozenset({1}), frozenset({1}), frozenset()], np.array([0, 3, 6]), 0.6)
+    assert list(zip(ones.tolist(), others.tolist())) == [(0, 1), (0, 2), (1, 2), (3, 5), (4, 5)]
+
+
 def test_edit_similarity_equals_the_distance_table():
     def distance(a, b):
         above = list(range(len(b) + 1))

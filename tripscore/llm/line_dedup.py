@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tripscore.llm.groups import connected_components, differing, in_meetings, local_components, stored, whole_groups, with_slot_sizes
+from tripscore.llm.groups import connected_components, differing, in_meetings, leading, local_components, stored, whole_groups, with_slot_sizes
 from tripscore.llm.words import Remembered, mixed, text_slices
 
 #: Places in a line's sketch; each holds the first of its words in one random order, as 16 bits.
@@ -199,32 +199,53 @@ def _similar(docs: DataFrame, texts: DataFrame, near: DataFrame, similarity: flo
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, bounds in whole_groups(frames, ["meeting"]):
             ids, lines = frame["id"].to_numpy(), frame["text"].tolist()
-            chars = np.fromiter(map(len, lines), np.int64, len(lines))
-            short = _words(shortened(sketches(lines)))
-            leaders = ids.copy()
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                tried = np.triu(_alike(short[start:end], chars[start:end], similarity), 1)
-                leaders[start:end] = ids[start:end][_linked_lines(lines[start:end], tried, similarity)]
+            ones, others = _candidates(lines, [frozenset(sets) for sets in frame["before"]], bounds, similarity)
+            leaders = ids[_linked_lines(lines, ones, others, similarity)]
             yield pd.DataFrame({"a": ids, "b": leaders})[ids != leaders]
 
-    # a document that is there twice brings its lines twice
-    return (rows.select("id", "text", F.explode("among").alias("meeting")).repartition("meeting")
+    # two lines are compared in the first of the sets that hold both; a document that is there twice brings its lines twice
+    return (rows.select("id", "text", "among", F.explode("among").alias("meeting"))
+            .select("id", "text", "meeting", F.filter("among", lambda other: other < F.col("meeting")).alias("before")).repartition("meeting")
             .dropDuplicates(["meeting", "id"]).sortWithinPartitions("meeting")
             .mapInPandas(verify, "a long, b long"))
 
 
-def _linked_lines(lines: list[str], tried: np.ndarray, similarity: float) -> np.ndarray:
-    """The smallest line each line is connected to by similar pairs of those ``tried``; pairs already connected aren't compared."""
-    leader, words = np.arange(len(lines)), [line.split(" ") for line in lines]
-    for i in np.flatnonzero(tried.any(axis=1)):
-        for j in np.flatnonzero(tried[i] & (leader != leader[i])):
-            if leader[i] == leader[j]:
-                continue
-            most = (1 - similarity) * max(len(lines[i]), len(lines[j]))
-            if edits_by_word(words[i], words[j], most) <= most or edit_similarity(lines[i], lines[j], similarity) >= similarity:
-                low, high = sorted((leader[i], leader[j]))
-                leader[leader == high] = low
-    return leader
+def _candidates(lines: list[str], before: list[frozenset], bounds: np.ndarray, similarity: float, most_pairs: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of lines of the same set whose sketches and lengths allow the edit similarity and that have no set ``before`` in common."""
+    chars = np.fromiter(map(len, lines), np.int64, len(lines))
+    short = _words(shortened(sketches(lines)))
+    later = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(lines)) - 1  # lines that follow in the set
+    part, found = np.cumsum(later) // most_pairs, [np.zeros((2, 0), int)]
+    for rows in np.split(np.arange(len(lines)), np.flatnonzero(np.diff(part)) + 1):
+        ones = np.repeat(rows, later[rows])
+        others = ones + 1 + np.arange(len(ones)) - np.repeat(np.cumsum(later[rows]) - later[rows], later[rows])
+        near = (differing(short[ones], short[others], width=4) <= DIFFERING) & _fit(chars[ones], chars[others], similarity)
+        ones, others = ones[near], others[near]
+        new = np.array([before[i].isdisjoint(before[j]) for i, j in zip(ones.tolist(), others.tolist())], bool)
+        found.append(np.stack([ones[new], others[new]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _linked_lines(lines: list[str], ones: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """The smallest line each line is connected to by similar pairs among ``ones`` and ``others``, which are sorted.
+
+    Each line is compared with one other first, then with two, four and so on; pairs already connected drop out.
+    """
+    leaders, links, share = np.arange(len(lines)), [np.zeros((2, 0), int)], 1
+    words, chars = [line.split(" ") for line in lines], np.array([len(line) for line in lines])
+    while len(ones):
+        starts = np.flatnonzero(np.r_[True, ones[1:] != ones[:-1]])
+        now = np.arange(len(ones)) - np.repeat(starts, np.diff(np.r_[starts, len(ones)])) < share
+        one, other = ones[now], others[now]
+        most = (1 - similarity) * np.maximum(chars[one], chars[other]) + 1e-9
+        near = np.array([edits_by_word(words[i], words[j], limit) <= limit for i, j, limit in zip(one.tolist(), other.tolist(), most.tolist())], bool)
+        far = np.flatnonzero(~near)
+        near[far] = edit_distances([lines[i] for i in one[far]], [lines[j] for j in other[far]], most[far]) <= most[far]
+        links.append(np.stack([one[near], other[near]]))
+        leaders = leading(len(lines), *np.concatenate(links, axis=1))
+        left = ~now & (leaders[ones] != leaders[others])
+        ones, others, share = ones[left], others[left], 2 * share
+    return leaders
 
 
 def edits_by_word(a: list[str], b: list[str], most: float) -> int:
@@ -250,35 +271,80 @@ def edits_by_word(a: list[str], b: list[str], most: float) -> int:
 
 
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
-    """1 - Levenshtein distance / length of the longer; 0 as soon as ``least`` can't be reached any more.
+    """1 - Levenshtein distance / length of the longer; 0 if that is less than ``least``."""
+    longest = max(len(a), len(b), 1)
+    most = (1 - least) * longest + 1e-9
+    distance = edit_distances([a], [b], np.array([most]))[0]
+    return 1 - distance / longest if distance <= most else 0.0
+
 
-    The columns of the distance table are kept as bits of two whole numbers (Myers 1999, Hyyro 2003), so
-    that a step costs a few operations on numbers of as many bits as the line has characters.
+def edit_distances(ones: list[str], others: list[str], most: np.ndarray, cells: int = 60_000) -> np.ndarray:
+    """Levenshtein distance of each pair of texts, or any larger number than its ``most`` if it is above that.
+
+    Pairs of about the same length are worked on together, as many as have about ``cells`` cells of the distance table in one step.
     """
-    longest = max(len(a), len(b))
-    if a == b:
-        return 1.0
-    if min(len(a), len(b)) < least * longest or not a or not b:
-        return 0.0
+    distances = np.empty(len(ones))
+    pairs = [_differing_parts(a, b) for a, b in zip(ones, others)]
+    chars = np.array([(len(a), len(b)) for a, b in pairs]).reshape(-1, 2)
+    # edits that leave the middle of the table for more cells than this can't come back in time
+    off = np.abs(chars[:, 0] - chars[:, 1])
+    reach = (np.minimum(most, chars.max(axis=1)) + off) // 2 + 1
+    distances[off > most] = np.inf
+    order = np.lexsort((reach, chars.sum(axis=1)))
+    order = order[off[order] <= most[order]]
+    while len(order):
+        widths = np.maximum.accumulate(reach[order])
+        count = max(1, int(np.count_nonzero((widths + 1) * np.arange(1, len(order) + 1) <= cells)))
+        part, order = order[:count], order[count:]
+        distances[part] = _table_ends([pairs[i] for i in part], chars[part], most[part], int(widths[count - 1]))
+    return distances
+
+
+def _differing_parts(a: str, b: str) -> tuple[str, str]:
+    """Both texts without their common start and end."""
     start = len(commonprefix((a, b)))
     a, b = a[start:], b[start:]
     end = len(commonprefix((a[::-1], b[::-1])))
-    a, b = a[:len(a) - end], b[:len(b) - end]
-    if not a or not b:
-        return 1 - max(len(a), len(b)) / longest
-    where: dict[str, int] = {}
-    for place, letter in enumerate(a):
-        where[letter] = where.get(letter, 0) | 1 << place
-    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
-    up, down, distance = full, 0, len(a)
-    most = (1 - least) * longest + 1e-9
-    for ahead, letter in zip(range(len(b) - 1, -1, -1), b):
-        match = where.get(letter, 0)
-        diagonal = (((match & up) + up) ^ up) | match | down
-        right, left = down | (full & ~(diagonal | up)), up & diagonal
-        distance += bool(right & last) - bool(left & last)
-        right, left = (right << 1 | 1) & full, (left << 1) & full
-        up, down = left | (full & ~(diagonal | right)), right & diagonal
-        if distance - ahead > most:  # each letter ahead lowers the distance by one at most
-            return 0.0
-    return 1 - distance / longest
+    return a[:len(a) - end], b[:len(b) - end]
+
+
+def _table_ends(pairs: list[tuple[str, str]], chars: np.ndarray, most: np.ndarray, width: int) -> np.ndarray:
+    """The last cell of each pair's distance table, worked out along its diagonals i + j, up to ``width`` cells off the middle i = j."""
+    width += width % 2
+    half, last = width // 2, int(chars.sum(axis=1).max())
+    rows = max((last + width) // 2, int(chars.max())) + half + 3
+    letters = np.zeros((2, len(pairs), rows), np.uint32)
+    letters[1] = 1  # no letter of a text, and another one than in the first texts
+    for place, (a, b) in enumerate(pairs):
+        letters[0, place, half + 1:half + 1 + len(a)] = np.frombuffer(a.encode("utf-32-le", "surrogatepass"), np.uint32) + 2
+        letters[1, place, half + 1:half + 1 + len(b)] = np.frombuffer(b.encode("utf-32-le", "surrogatepass"), np.uint32) + 2
+    kind = np.uint16 if last < 30_000 and letters.max() < 2**16 else np.uint32
+    letters, far = letters.astype(kind), np.iinfo(kind).max // 2
+    down, back = np.ascontiguousarray(letters[0].T), np.ascontiguousarray(letters[1].T[::-1])
+    # cells of even diagonals, and of odd ones with a border on both sides
+    even, odd = np.full((width + 1, len(pairs)), far, kind), np.full((width + 2, len(pairs)), far, kind)
+    even[half] = 0
+    spare, one = np.empty_like(even), np.ones_like(even)  # whole arrays, as numpy is slower with single numbers
+    ends, found, places = chars.sum(axis=1), np.full(len(pairs), float(far)), np.arange(len(pairs))
+    found[ends == 0] = 0
+    done = np.count_nonzero(ends == 0)  # pairs come in the order of their ends
+    for step in range(1, last + 1):
+        cells, beside, unlike = (odd[1:-1], even, spare[1:]) if step % 2 else (even, odd, spare)
+        i, j = (step - width + step % 2) // 2, (step + width - step % 2) // 2
+        np.bitwise_xor(down[i + half:i + half + len(cells)], back[rows - 1 - j - half:rows - 1 - j - half + len(cells)], out=unlike)
+        np.minimum(unlike, one[:len(cells)], out=unlike)
+        cells += unlike
+        np.minimum(beside[:-1], beside[1:], out=unlike)
+        unlike += one[:len(cells)]
+        np.minimum(cells, unlike, out=cells)
+        while done < len(ends) and ends[done] == step:
+            found[places[done]] = cells[(chars[done, 0] - chars[done, 1] + width - step % 2) // 2, done]
+            done += 1
+        if step % 64 == 0:
+            open_ = (ends > step) & (np.minimum(even.min(axis=0), odd.min(axis=0)) <= most)
+            if not open_.any():
+                break
+            if 2 * np.count_nonzero(open_) < len(open_):
+                down, back, even, odd, spare, one = (np.ascontiguousarray(each[:, open_]) for each in (down, back, even, odd, spare, one))
+                ends, chars, most, places, done = ends[open_], chars[open_], most[open_], places[open_], 0
+    return found
