@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.frames import assert_same_rows, library_sql, oracle
-from tripscore.operators.cleaning import brake_counts, clean_samples
+from tripscore.operators.cleaning import _owners, brake_counts, clean_samples
 from tripscore.plans import jobs
 from tripscore.plans.cleaning import cleaned_telemetry, sampled_brake_counts
 from tripscore.schemas import COUNT_COLUMNS, DRIVE_SCHEMA, TRIP_SCHEMA
@@ -41,6 +41,12 @@ def test_latest_usable_value_and_one_vehicle(spark):
     assert cleaned(spark, []).count() == 0
 
 
+def test_only_trips_of_several_vehicles_need_an_owner(spark):
+    trip = spark.createDataFrame([(1, "a", at(0), 1.0, at(1)), (2, "b", at(0), 1.0, at(1)), (3, "b", at(1), 1.0, at(1)), (3, "b", at(2), 1.0, at(2))], TRIP_SCHEMA)
+    drive = spark.createDataFrame([(1, "a", at(3), 80.0, None, None, None, None, at(3)), (2, "b", at(0.5), 80.0, None, None, None, None, at(3))], DRIVE_SCHEMA)
+    assert [(r["trip_id"], r["owner"]["vehicle_id"]) for r in _owners(trip, drive).collect()] == [("b", 3)]
+
+
 def plain_counts(points, strict=10.0, loose=3.0):
     counts = [0.0] * 8
     for (t0, v0), (t1, v1) in zip(points, points[1:]):

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.time import epoch_ntz, epoch_seconds_to_ntz, seconds_between
 from tripscore.schemas import COUNT_COLUMNS, ENGINE_COLUMNS
+from tripscore.session import work_path
+from tripscore.sources.sinks import write_table
 
 #: What the speed sensor reports when it has failed.
 FAULT_VELOCITY = 655.35
@@ -28,18 +30,31 @@ def clean_samples(trip: DataFrame, drive: DataFrame) -> DataFrame:
     usable one received last, then the highest; null, NaN, infinite values and the speed sensor's fault reading are not
     usable.  Samples without a trip id or time are left out.
     """
-    keys = ["trip_id", "vehicle_id", _second()]
     keyed = F.col("trip_id").isNotNull() & F.col("datetime").isNotNull()
     trip, drive = trip.where(keyed), drive.where(keyed)
 
-    covered = trip.select(*keys).union(drive.select(*keys)).distinct().groupBy("trip_id", "vehicle_id").agg(F.count("*").alias("seconds"))
-    owners = covered.groupBy("trip_id").agg(F.min(F.struct(-F.col("seconds"), "vehicle_id"))["vehicle_id"].alias("vehicle_id"))
-
     values = ["velocity", *ENGINE_COLUMNS]
-    sides = [side.select("trip_id", _second(), *[_usable(c) if c in side.columns else F.lit(None).cast(_RANKED).alias(c) for c in values])
+    sides = [side.select("trip_id", "vehicle_id", _second(), *[_usable(c) if c in side.columns else F.lit(None).cast(_RANKED).alias(c) for c in values])
              for side in (trip, drive)]
-    latest = sides[0].union(sides[1]).groupBy("trip_id", "second").agg(*[F.max(c)["value"].alias(c) for c in values])
-    return latest.join(owners, "trip_id").select("vehicle_id", "trip_id", epoch_seconds_to_ntz("second").alias("datetime"), *values)
+    latest = sides[0].union(sides[1]).groupBy("trip_id", "second").agg(
+        F.min("vehicle_id").alias("vehicle_id"), *[F.max(c)["value"].alias(c) for c in values])
+    vehicle = F.when(F.col("owner").isNull(), F.col("vehicle_id")).otherwise(F.col("owner.vehicle_id")).alias("vehicle_id")
+    return latest.join(_owners(trip, drive), "trip_id", "left").select(vehicle, "trip_id", epoch_seconds_to_ntz("second").alias("datetime"), *values)
+
+
+def _owners(trip: DataFrame, drive: DataFrame) -> DataFrame:
+    """The vehicle (``owner.vehicle_id``) of each trip whose samples are filed under several.
+
+    These are few, and written to work tables so that Spark knows it: the samples of all trips then needn't move to be joined.
+    """
+    spark = trip.sparkSession
+    filed = trip.select("trip_id", "vehicle_id", "datetime").union(drive.select("trip_id", "vehicle_id", "datetime"))
+    several = write_table(filed.groupBy("trip_id").agg(F.min("vehicle_id").alias("low"), F.max("vehicle_id").alias("high"), F.count_if(F.col("vehicle_id").isNull()).alias("none"))
+                          .where("low < high or none > 0").select("trip_id"), work_path(spark, "trips-of-several-vehicles"))
+    covered = (filed.join(several, "trip_id", "left_semi").select("trip_id", "vehicle_id", _second()).distinct()
+               .groupBy("trip_id", "vehicle_id").agg(F.count("*").alias("seconds")))
+    owners = covered.groupBy("trip_id").agg(F.min(F.struct(-F.col("seconds"), "vehicle_id")).alias("owner"))
+    return write_table(owners, work_path(spark, "trip-owners"))
 
 
 _RANKED = "struct<received_at: timestamp_ntz, value: double>"
