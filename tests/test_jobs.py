@@ -94,3 +94,22 @@ def test_audits_read_each_sample_table_once(spark, sf0001, tmp_path, monkeypatch
     monkeypatch.setattr(jobs, "write_table", lambda df, path: written.append(df) or df)
     jobs.orphan_brake_count_table(spark, sf0001)
     assert {file.rsplit("/", 1)[-1] for file in written[0].inputFiles()} == {"accel.parquet"}  # trips come from the checkpoint
+
+
+def test_scoring_pairs_the_samples_only_once(spark, sf001, tmp_path, monkeypatch):
+    """Trips are scored from the aggregates that training has stored, with the same result as from the samples."""
+    from tripscore.plans import model as M, training
+    from tripscore.plans.registry import save_versioned
+
+    model = training.fitted_model(spark, sf001, params=M.BoostParams(rounds=2))
+    path = save_versioned(spark, model, str(tmp_path / "models"), "m")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    with monkeypatch.context() as patched:
+        patched.setattr(training, "trip_aggregates", None)
+        patched.setattr(jobs, "trip_summary", None)
+        stored = [rows(jobs.scored_trips(spark, sf001, path)), rows(jobs.scored_vehicle_trips(spark, sf001, path)),
+                  rows(jobs.scored_single_trip(spark, sf001, path))]
+    monkeypatch.setattr(training, "_AGGREGATES", {})
+    assert stored == [rows(jobs.scored_trips(spark, sf001, path)), rows(jobs.scored_vehicle_trips(spark, sf001, path)),
+                      rows(jobs.scored_single_trip(spark, sf001, path))]
+    assert len(stored[0]) > len(stored[1]) > 0 and len(stored[2]) > 0

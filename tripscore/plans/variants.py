@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tripscore.operators.features import apply_label_mapping, encode_label_mapping
 from tripscore.operators.metrics import metrics_by_split
-from tripscore.operators.telemetry import moving_trips, trip_aggregates
+from tripscore.operators.telemetry import moving_trips
 from tripscore.operators.weather import weather_at_departure
 from tripscore.plans import model as M
 from tripscore.plans.encoding import logical_code, nearest_label, text_codes
 from tripscore.plans.registry import load, save_versioned
 from tripscore.plans.tables import Sources
-from tripscore.plans.training import append_run_metrics, training_frames
+from tripscore.plans.training import append_run_metrics, known_aggregates, training_frames
 from tripscore.schemas import FEATURES, LABEL, TRIP_KEYS, WEATHER_COLUMNS
 from tripscore.session import work_path
 from tripscore.sources.sinks import write_table
@@ -29,7 +29,7 @@ WITH_WEATHER = [*FEATURES, "temperature_c", "precipitation_mm", "wind_kph", "has
 def trip_weather(spark: SparkSession, data_dir: str, hours: float = 6.0, output_path: str | None = None) -> DataFrame:
     """Each moving trip with the weather at its departure, written as a table; logs how many trips had which outcome."""
     src = Sources(spark, data_dir)
-    trips = moving_trips(trip_aggregates(src.trip(), src.drive()))
+    trips = moving_trips(known_aggregates(spark, data_dir))
     found = write_table(weather_at_departure(trips, src.trip_station(), src.weather(), hours), output_path or work_path(spark, "trip_weather"))
     for row in found.groupBy("outcome").count().orderBy("outcome").collect():
         log.info("weather at departure: %s, %d trips", row["outcome"], row["count"])
@@ -82,5 +82,4 @@ def train_text_target(rows: DataFrame, label: str, order: list[str], run_id: str
 
 def with_start(trips: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of trips with the time of their first paired sample, ``min_time``."""
-    src = Sources(spark, data_dir)
-    return trips.join(trip_aggregates(src.trip(), src.drive()).select(*TRIP_KEYS, "min_time"), TRIP_KEYS)
+    return trips.join(known_aggregates(spark, data_dir).select(*TRIP_KEYS, "min_time"), TRIP_KEYS)
